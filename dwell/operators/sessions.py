@@ -30,13 +30,15 @@ SESSION_GAP_SECONDS = 300
 SESSION_KEYS = ["category", "userId"]
 
 
-def second_timeline(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-                    keys: list[str] | None = None, time_col: str = "eventTime") -> DataFrame:
+def second_timeline(events: DataFrame, gap_seconds: int | None = SESSION_GAP_SECONDS,
+                    keys: list[str] | None = None, time_col: str = "eventTime",
+                    extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per (keys, whole second) with events, and the session it opens into.
 
     Columns: keys, ``sec``, ``firstTime``/``lastTime`` (full-precision bounds of
     the second), ``events`` (rows in the second) and ``startSec``, the first
-    second of the session holding this second.
+    second of the session holding this second (left out when ``gap_seconds``
+    is None). ``extra`` adds aggregate columns computed per second.
     """
     keys = keys or SESSION_KEYS
     per_second = (
@@ -44,8 +46,11 @@ def second_timeline(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
         .groupBy(*keys, epoch_seconds(time_col).alias("sec"))
         .agg(F.min(time_col).alias("firstTime"),
              F.max(time_col).alias("lastTime"),
-             F.count(F.lit(1)).alias("events"))
+             F.count(F.lit(1)).alias("events"),
+             *[agg.alias(name) for name, agg in (extra or {}).items()])
     )
+    if gap_seconds is None:
+        return per_second
     w = Window.partitionBy(*keys).orderBy("sec")
     prev = F.lag("sec").over(w)
     opens = prev.isNull() | ((F.col("sec") - prev) >= gap_seconds)
@@ -134,19 +139,27 @@ def order_sessionized(sessionized: DataFrame) -> DataFrame:
 
 
 def session_table(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-                  keys: list[str] | None = None) -> DataFrame:
+                  keys: list[str] | None = None,
+                  extra: dict[str, tuple[Column, str]] | None = None) -> DataFrame:
     """One row per session: keys, sessionId, bounds, duration, event count, start date.
 
-    Works from the timeline alone; rows are never joined back.
+    Works from the timeline alone; rows are never joined back. ``extra`` adds
+    per-session columns: ``name -> (row expression, "sum" | "min" | "max")``,
+    combined over the session's rows in two steps (per second, then per
+    session), so they stay partial aggregates.
     """
     keys = keys or SESSION_KEYS
-    timeline = second_timeline(events, gap_seconds, keys)
+    extra = extra or {}
+    combine = {"sum": F.sum, "min": F.min, "max": F.max}
+    timeline = second_timeline(events, gap_seconds, keys,
+                               extra={n: combine[how](e) for n, (e, how) in extra.items()})
     timed = (
         timeline.groupBy(*keys, "startSec")
         .agg(F.min("firstTime").alias("sessionStartTime"),
              F.max("lastTime").alias("sessionEndTime"),
              (F.max("sec") - F.col("startSec")).alias("sessionDurationSec"),
-             F.sum("events").alias("events"))
+             F.sum("events").alias("events"),
+             *[combine[how](n).alias(n) for n, (_, how) in extra.items()])
         .withColumn("sessionId", timed_session_id(keys))
         .withColumn("startDate", utc_date("sessionStartTime"))
     )
@@ -158,10 +171,11 @@ def session_table(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                 F.lit(None).cast("timestamp").alias("sessionEndTime"),
                 F.lit(None).cast("bigint").alias("sessionDurationSec"),
                 F.lit(1).cast("bigint").alias("events"),
-                F.lit(None).cast("date").alias("startDate"))
+                F.lit(None).cast("date").alias("startDate"),
+                *[e.alias(n) for n, (e, _) in extra.items()])
     )
     out_cols = [*keys, "sessionId", "sessionStartTime", "sessionEndTime",
-                "sessionDurationSec", "events", "startDate"]
+                "sessionDurationSec", "events", "startDate", *extra]
     return timed.select(*out_cols).unionByName(untimed.select(*out_cols))
 
 

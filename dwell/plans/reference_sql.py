@@ -18,7 +18,7 @@ marked AS (
 ),
 numbered AS (
   SELECT *, sum(brk) OVER (PARTITION BY category, userId ORDER BY sec
-                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ord
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ord
   FROM marked
 ),
 sessions AS (
@@ -145,3 +145,310 @@ SELECT category, product, rank FROM (
          CAST(rank() OVER (PARTITION BY category ORDER BY t DESC NULLS LAST) AS INTEGER) AS rank
   FROM rep_totals) WHERE rank <= 10
 """
+
+# --- wider reports ------------------------------------------------------------
+
+# Session rows with the extra per-session facts some reports need.
+_SESSIONS_FULL = """
+WITH ev AS (
+  SELECT *, CAST(floor(epoch(eventTime)) AS BIGINT) AS sec FROM shop_events
+),
+marked AS (
+  SELECT *, CASE WHEN lag(sec) OVER w IS NULL OR sec - lag(sec) OVER w >= 300 THEN 1 ELSE 0 END AS brk
+  FROM ev WHERE sec IS NOT NULL
+  WINDOW w AS (PARTITION BY category, userId ORDER BY sec)
+),
+numbered AS (
+  SELECT *, sum(brk) OVER (PARTITION BY category, userId ORDER BY sec
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ord
+  FROM marked
+),
+edged AS (
+  SELECT *,
+    first_value(product) OVER (PARTITION BY category, userId, ord ORDER BY eventTime, product NULLS FIRST
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS entryProduct,
+    last_value(product) OVER (PARTITION BY category, userId, ord ORDER BY eventTime, product NULLS FIRST
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS exitProduct
+  FROM numbered
+),
+sessions AS (
+  SELECT category, userId, min(eventTime) AS sessionStartTime, max(eventTime) AS sessionEndTime,
+         max(sec) - min(sec) AS sessionDurationSec, count(*) AS events,
+         CAST(timezone('UTC', min(eventTime)) AS DATE) AS startDate,
+         count(*) FILTER (WHERE eventType = 'purchase') AS purchases,
+         any_value(entryProduct) AS entryProduct, any_value(exitProduct) AS exitProduct
+  FROM edged GROUP BY category, userId, ord
+  UNION ALL
+  SELECT category, userId, NULL, NULL, NULL, 1, NULL,
+         CASE WHEN eventType = 'purchase' THEN 1 ELSE 0 END, product, product
+  FROM shop_events WHERE eventTime IS NULL
+)
+"""
+
+# Run rows with run starts and the previous row's product.
+_RUN_ROWS = """
+WITH ev AS (
+  SELECT *, CAST(floor(epoch(eventTime)) AS BIGINT) AS sec FROM shop_events
+),
+flagged AS (
+  SELECT *, lag(product) OVER w AS prevProduct,
+         row_number() OVER w AS pos,
+         CASE WHEN product = lag(product) OVER w THEN NULL ELSE sec END AS firstTS,
+         CASE WHEN product = lag(product) OVER w THEN 0 ELSE 1 END AS isStart
+  FROM ev
+  WINDOW w AS (PARTITION BY userId ORDER BY eventTime NULLS FIRST, product NULLS FIRST,
+               category NULLS FIRST, eventType NULLS FIRST)
+),
+started AS (
+  SELECT *, last_value(firstTS IGNORE NULLS) OVER (
+      PARTITION BY userId ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sessionStart,
+      sum(isStart) OVER (PARTITION BY userId ORDER BY pos
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS runNo
+  FROM flagged
+),
+runs AS (
+  SELECT *, max(sec) OVER (PARTITION BY userId, sessionStart) AS sessionEnd FROM started
+),
+durations AS (
+  SELECT DISTINCT category, product, userId, sessionEnd - sessionStart AS sessionDurationSec FROM runs
+),
+totals AS (
+  SELECT category, product, CAST(sum(sessionDurationSec) AS BIGINT) AS totalTimeSpent
+  FROM durations GROUP BY category, product
+)
+"""
+
+DEDUPE_SHOP_EVENTS_SQL = "SELECT DISTINCT * FROM shop_events"
+
+EVENT_NULL_AUDIT_SQL = """
+SELECT 'category' AS columnName, count(*) AS totalRows, count(*) FILTER (WHERE category IS NULL) AS nullRows,
+       count(*) FILTER (WHERE length(category) = 0) AS emptyRows FROM shop_events
+UNION ALL SELECT 'product', count(*), count(*) FILTER (WHERE product IS NULL),
+       count(*) FILTER (WHERE length(product) = 0) FROM shop_events
+UNION ALL SELECT 'userId', count(*), count(*) FILTER (WHERE userId IS NULL),
+       count(*) FILTER (WHERE length(userId) = 0) FROM shop_events
+UNION ALL SELECT 'eventTime', count(*), count(*) FILTER (WHERE eventTime IS NULL), 0 FROM shop_events
+UNION ALL SELECT 'eventType', count(*), count(*) FILTER (WHERE eventType IS NULL),
+       count(*) FILTER (WHERE length(eventType) = 0) FROM shop_events
+UNION ALL SELECT 'ingestTime', count(*), count(*) FILTER (WHERE ingestTime IS NULL), 0 FROM shop_events
+"""
+
+CATALOG_MISMATCH_EVENTS_SQL = """
+SELECT e.*, CASE WHEN e.product IS NULL OR e.category IS NULL THEN 'missing_value'
+                 WHEN NOT EXISTS (SELECT 1 FROM product_catalog c WHERE c.product = e.product) THEN 'unknown_product'
+                 ELSE 'category_mismatch' END AS reason
+FROM shop_events e
+WHERE NOT EXISTS (SELECT 1 FROM product_catalog c WHERE c.product = e.product AND c.category = e.category)
+"""
+
+UNVIEWED_CATALOG_PRODUCTS_SQL = """
+SELECT productId, product, category, listedOn FROM product_catalog c
+WHERE NOT EXISTS (SELECT 1 FROM shop_events e WHERE e.product = c.product AND e.category = c.category)
+"""
+
+LATE_EVENT_AUDIT_SQL = """
+SELECT CAST(timezone('UTC', ingestTime) AS DATE) AS ingestDate, category, count(*) AS rows,
+       count(*) FILTER (WHERE eventTime IS NULL) AS noTimeRows,
+       count(*) FILTER (WHERE epoch_us(ingestTime) - epoch_us(eventTime) > 7200000000) AS lateRows,
+       CAST(floor(max(epoch_us(ingestTime) - epoch_us(eventTime)) / 1000000) AS BIGINT) AS maxDelaySec
+FROM shop_events GROUP BY 1, 2
+"""
+
+HOURLY_ACTIVE_USERS_SQL = """
+SELECT date_trunc('hour', eventTime) AS hour, count(*) AS events, count(DISTINCT userId) AS users
+FROM shop_events WHERE eventTime IS NOT NULL GROUP BY 1
+"""
+
+USER_ACTIVITY_SPAN_SQL = """
+SELECT userId, count(*) AS events, min(eventTime) AS firstEvent, max(eventTime) AS lastEvent,
+       count(DISTINCT CAST(timezone('UTC', eventTime) AS DATE)) AS activeDays,
+       count(DISTINCT category) AS categories
+FROM shop_events WHERE userId IS NOT NULL GROUP BY userId
+"""
+
+HEAVY_USER_DETECTION_SQL = """
+WITH t AS (SELECT count(*) AS n FROM shop_events)
+SELECT userId, count(*) AS events, count(*) / any_value(t.n) AS share, count(DISTINCT category) AS categories
+FROM shop_events, t WHERE userId IS NOT NULL GROUP BY userId HAVING count(*) >= 0.01 * any_value(t.n)
+"""
+
+CATEGORY_CROSS_VISITS_SQL = """
+WITH uc AS (SELECT DISTINCT userId, category FROM shop_events
+            WHERE userId IS NOT NULL AND category IS NOT NULL)
+SELECT a.category AS categoryA, b.category AS categoryB, count(*) AS users
+FROM uc a JOIN uc b ON a.userId = b.userId AND a.category < b.category
+GROUP BY 1, 2
+"""
+
+RETURNING_USERS_BY_CATEGORY_SQL = _SESSIONS_FULL + """
+, pu AS (SELECT category, userId, count(DISTINCT startDate) AS days FROM sessions
+         WHERE userId IS NOT NULL AND startDate IS NOT NULL GROUP BY 1, 2)
+SELECT category, count(*) AS users, count(*) FILTER (WHERE days >= 2) AS returningUsers,
+       count(*) FILTER (WHERE days >= 2) / count(*) AS returningRate
+FROM pu GROUP BY category
+"""
+
+SESSIONS_PER_USER_SQL = _SESSIONS_FULL + """
+SELECT category, userId, count(*) AS sessions, CAST(sum(events) AS BIGINT) AS events,
+       CAST(sum(sessionDurationSec) AS BIGINT) AS totalSec,
+       min(sessionStartTime) AS firstStart, max(sessionEndTime) AS lastEnd
+FROM sessions GROUP BY 1, 2
+"""
+
+TOP_USERS_BY_TIME_SQL = _SESSIONS + """
+, usage AS (
+  SELECT category, userId, CAST(sum(sessionDurationSec) / 60.0 AS DECIMAL(32,2)) AS userSpentMin
+  FROM sessions GROUP BY category, userId
+)
+SELECT * FROM (
+  SELECT category, userId, userSpentMin,
+         CAST(rank() OVER (PARTITION BY category ORDER BY userSpentMin DESC) AS INTEGER) AS rank
+  FROM usage WHERE userId IS NOT NULL AND userSpentMin IS NOT NULL) WHERE rank <= 10
+"""
+
+SESSION_DURATION_PERCENTILES_SQL = _SESSIONS + """
+SELECT category, count(*) AS sessions,
+       quantile_cont(sessionDurationSec, 0.5) AS p50, quantile_cont(sessionDurationSec, 0.9) AS p90,
+       quantile_cont(sessionDurationSec, 0.99) AS p99
+FROM sessions WHERE sessionDurationSec IS NOT NULL GROUP BY category
+"""
+
+SESSION_LENGTH_HISTOGRAM_SQL = _SESSIONS + """
+SELECT category, CAST(least(floor(sessionDurationSec / 60), 60) AS INTEGER) AS bin, count(*) AS sessions
+FROM sessions WHERE sessionDurationSec IS NOT NULL GROUP BY 1, 2
+"""
+
+INTER_EVENT_GAP_PERCENTILES_SQL = """
+WITH ev AS (SELECT category, userId, CAST(floor(epoch(eventTime)) AS BIGINT) AS sec
+            FROM shop_events WHERE eventTime IS NOT NULL),
+g AS (SELECT category, sec - lag(sec) OVER (PARTITION BY category, userId ORDER BY sec) AS gap FROM ev)
+SELECT category, count(*) AS gaps, count(*) FILTER (WHERE gap < 300) AS underGap,
+       quantile_cont(gap, 0.5) AS p50, quantile_cont(gap, 0.9) AS p90, quantile_cont(gap, 0.99) AS p99
+FROM g WHERE gap IS NOT NULL GROUP BY category
+"""
+
+GAP_SENSITIVITY_SQL = """
+WITH gaps(g) AS (VALUES (60), (300), (900), (1800), (3600)),
+ev AS (SELECT category, userId, CAST(floor(epoch(eventTime)) AS BIGINT) AS sec FROM shop_events),
+marked AS (
+  SELECT g, category, userId, sec,
+         CASE WHEN lag(sec) OVER w IS NULL OR sec - lag(sec) OVER w >= g THEN 1 ELSE 0 END AS brk
+  FROM ev, gaps WHERE sec IS NOT NULL
+  WINDOW w AS (PARTITION BY g, category, userId ORDER BY sec)
+),
+numbered AS (
+  SELECT *, sum(brk) OVER (PARTITION BY g, category, userId ORDER BY sec
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ord FROM marked
+),
+s AS (
+  SELECT g, category, max(sec) - min(sec) AS d FROM numbered GROUP BY g, category, userId, ord
+  UNION ALL
+  SELECT g, category, NULL FROM shop_events, gaps WHERE eventTime IS NULL
+)
+SELECT CAST(g AS INTEGER) AS gapSec, category, count(*) AS sessions, avg(d) AS meanDurationSec
+FROM s GROUP BY 1, 2
+"""
+
+BOUNCE_RATE_BY_CATEGORY_SQL = _SESSIONS + """
+SELECT category, count(*) AS sessions, count(*) FILTER (WHERE sessionDurationSec = 0) AS bounces,
+       count(*) FILTER (WHERE sessionDurationSec = 0) / count(*) AS bounceRate
+FROM sessions WHERE sessionDurationSec IS NOT NULL GROUP BY category
+"""
+
+PURCHASE_SESSIONS_BY_CATEGORY_SQL = _SESSIONS_FULL + """
+SELECT category, count(*) AS sessions, count(*) FILTER (WHERE purchases > 0) AS purchaseSessions,
+       count(*) FILTER (WHERE purchases > 0) / count(*) AS purchaseRate
+FROM sessions GROUP BY category
+"""
+
+SESSION_ENTRY_PRODUCTS_SQL = _SESSIONS_FULL + """
+, ends AS (SELECT category, entryProduct AS product, 1 AS en, 0 AS ex FROM sessions
+           UNION ALL SELECT category, exitProduct, 0, 1 FROM sessions)
+SELECT category, product, CAST(sum(en) AS BIGINT) AS entries, CAST(sum(ex) AS BIGINT) AS exits
+FROM ends GROUP BY 1, 2
+"""
+
+DAILY_CATEGORY_DURATION_SQL = _SESSIONS_FULL + """
+SELECT startDate, category, CAST(avg(sessionDurationSec) AS DECIMAL(32,0)) AS medianDurationSec
+FROM sessions WHERE startDate IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_CATEGORY_ROLLUP_SQL = _SESSIONS_FULL + """
+SELECT startDate, category, count(*) AS sessions, count(DISTINCT userId) AS users,
+       CAST(sum(sessionDurationSec) AS BIGINT) AS totalDurationSec,
+       CAST(avg(sessionDurationSec) AS DECIMAL(32,0)) AS meanDurationSec
+FROM sessions WHERE startDate IS NOT NULL GROUP BY 1, 2
+"""
+
+WEEKLY_USER_BUCKET_COUNTS_SQL = _SESSIONS_FULL + """
+, usage AS (
+  SELECT CAST(date_trunc('week', startDate) AS DATE) AS weekStart, category, userId,
+         CAST(sum(sessionDurationSec) / 60.0 AS DECIMAL(32,2)) AS m
+  FROM sessions WHERE startDate IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT weekStart, category,
+       count(CASE WHEN m < 1 THEN userId END) AS less_than_1,
+       count(CASE WHEN m >= 1 AND m <= 5 THEN userId END) AS from_1_to_5,
+       count(CASE WHEN m > 5 THEN userId END) AS more_than_5
+FROM usage GROUP BY 1, 2
+"""
+
+PRODUCT_TRANSITIONS_SQL = _RUN_ROWS + """
+SELECT prevProduct AS fromProduct, product AS toProduct, count(*) AS transitions,
+       count(DISTINCT userId) AS users
+FROM runs WHERE userId IS NOT NULL AND isStart = 1 AND product IS NOT NULL AND prevProduct IS NOT NULL
+GROUP BY 1, 2
+"""
+
+NEXT_PRODUCT_TOP_SQL = _RUN_ROWS + """
+, t AS (
+  SELECT prevProduct AS fromProduct, product AS toProduct, count(*) AS transitions
+  FROM runs WHERE userId IS NOT NULL AND isStart = 1 AND product IS NOT NULL AND prevProduct IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT * FROM (
+  SELECT fromProduct, toProduct, transitions,
+         CAST(rank() OVER (PARTITION BY fromProduct ORDER BY transitions DESC) AS INTEGER) AS rank
+  FROM t) WHERE rank <= 3
+"""
+
+PRODUCT_RUN_SEQUENCES_SQL = _RUN_ROWS + """
+SELECT userId, CAST(to_timestamp(sessionStart) AT TIME ZONE 'UTC' AS DATE) AS runDate,
+       list(product ORDER BY pos) AS products, count(*) AS runs
+FROM runs WHERE isStart = 1 AND sessionStart IS NOT NULL AND userId IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CROSS_CATEGORY_RUNS_SQL = _RUN_ROWS + """
+, per_run AS (
+  SELECT userId, runNo, any_value(product) AS product, count(DISTINCT category) AS ncat
+  FROM runs WHERE product IS NOT NULL GROUP BY userId, runNo
+), mixed AS (SELECT * FROM per_run WHERE ncat >= 2)
+SELECT m.product, count(DISTINCT m.userId || '/' || m.runNo) + count(DISTINCT CASE WHEN m.userId IS NULL THEN m.runNo END) AS runs,
+       count(DISTINCT coalesce(m.userId, chr(0))) AS users,
+       (SELECT count(DISTINCT r.category) FROM runs r JOIN mixed x
+          ON r.userId IS NOT DISTINCT FROM x.userId AND r.runNo = x.runNo
+        WHERE x.product = m.product) AS categories
+FROM mixed m GROUP BY m.product
+"""
+
+PRODUCT_TIME_BY_BRAND_SQL = _RUN_ROWS + """
+SELECT t.category, c.brand, count(*) AS products, CAST(sum(t.totalTimeSpent) AS BIGINT) AS totalTimeSpent,
+       count(*) FILTER (WHERE c.product IS NULL) AS unmatched
+FROM totals t LEFT JOIN product_catalog c ON c.product = t.product AND c.category = t.category
+GROUP BY 1, 2
+"""
+
+TOP_PRODUCTS_PER_DAY_SQL = _RUN_ROWS + """
+, d AS (
+  SELECT DISTINCT CAST(to_timestamp(sessionStart) AT TIME ZONE 'UTC' AS DATE) AS runDate, category, product,
+         userId, sessionEnd - sessionStart AS dur
+  FROM runs WHERE sessionStart IS NOT NULL
+), t AS (
+  SELECT runDate, category, product, CAST(sum(dur) AS BIGINT) AS totalTimeSpent FROM d GROUP BY 1, 2, 3
+)
+SELECT * FROM (
+  SELECT runDate, category, product, totalTimeSpent,
+         CAST(rank() OVER (PARTITION BY runDate, category ORDER BY totalTimeSpent DESC NULLS LAST) AS INTEGER) AS rank
+  FROM t) WHERE rank <= 10
+"""
