@@ -204,3 +204,32 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten products per category with the largest run time, ties cut by name."""
     totals = P.product_time_spent(P.product_run_durations(P.product_runs(_events(spark, tables_dir))))
     return N.approx_top(totals)
+
+
+# --- models -------------------------------------------------------------------
+
+def product_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stationary rank of each product in the navigation graph."""
+    from dwell.operators import models as M
+    return M.transition_rank(product_transitions(spark, tables_dir))
+
+
+def user_time_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users grouped into engagement clusters by minutes per category."""
+    from dwell.operators import models as M
+    return M.user_time_clusters(E.user_time_spent(S.session_durations(_events(spark, tables_dir))))
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out sessions scored for purchase from their first three events."""
+    from dwell.operators import models as M
+    return M.purchase_propensity(M.propensity_features(_events(spark, tables_dir)))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten recommended products per user from the time spent on products."""
+    from dwell.operators import models as M
+    spent = (P.product_run_durations(P.product_runs(_events(spark, tables_dir)))
+             .groupBy("userId", "product").agg(F.sum("sessionDurationSec").alias("seconds"))
+             .where(F.col("seconds").isNotNull()))
+    return M.recommend_products(spent)
