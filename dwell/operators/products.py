@@ -97,12 +97,15 @@ def run_rows(events: DataFrame) -> DataFrame:
         .withColumn("lastStartKey", F.coalesce(
             F.col("lastInnerKey"), F.when(F.col("startsFirst"), F.col("firstKey"))))
     )
-    following = w_user.rowsBetween(1, Window.unboundedFollowing)
-    next_start = F.first(
+    # The next second holding a run start, found with a growing frame over the
+    # seconds in descending order: Spark updates such a frame row by row,
+    # whereas a frame reaching to the partition's end is recomputed per row.
+    w_back = Window.partitionBy("userId").orderBy(F.col("__sec").desc_nulls_last())
+    next_start = F.last(
         F.when(F.col("hasStart"),
                F.struct(F.col("__sec").alias("s"), F.col("startsFirst").alias("f"),
                         F.col("prevSec").alias("p"))),
-        ignorenulls=True).over(following)
+        ignorenulls=True).over(w_back.rowsBetween(Window.unboundedPreceding, -1))
     last_sec = F.max("__sec").over(w_user.rowsBetween(unb, Window.unboundedFollowing))
     before = w_user.rowsBetween(unb, -1)
     timeline = (

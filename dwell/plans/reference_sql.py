@@ -452,3 +452,55 @@ SELECT * FROM (
          CAST(rank() OVER (PARTITION BY runDate, category ORDER BY totalTimeSpent DESC NULLS LAST) AS INTEGER) AS rank
   FROM t) WHERE rank <= 10
 """
+
+# --- landed lines ---------------------------------------------------------------
+
+_CLASSIFIED_LINES = r"""
+WITH d AS (
+  SELECT path, lineNo, line, string_split(line, chr(9)) AS f FROM event_lines WHERE lineNo > 1
+),
+t AS (
+  SELECT *, f[4] AS tf,
+         CASE WHEN len(f) = 5 AND regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+              THEN try_strptime(substr(f[4], 1, 19), '%Y-%m-%d %H:%M:%S') END AS base
+  FROM d
+),
+c AS (
+  SELECT *, CASE WHEN base IS NULL THEN NULL
+                 ELSE timezone('UTC', base) + to_microseconds(
+                        CAST(rpad(coalesce(nullif(regexp_extract(tf, '\.([0-9]+)$', 1), ''), '0'), 6, '0') AS BIGINT))
+            END AS ts,
+         CASE WHEN line = '' THEN 'empty_line'
+              WHEN len(f) <> 5 THEN 'field_count'
+              WHEN f[1] = '' OR f[2] = '' OR f[3] = '' THEN 'missing_key'
+              WHEN base IS NULL THEN 'bad_time' END AS reason
+  FROM t
+)
+"""
+
+INGEST_EVENT_LINES_SQL = _CLASSIFIED_LINES + """
+SELECT path, lineNo, f[1] AS category, f[2] AS product, f[3] AS userId, ts AS eventTime,
+       nullif(f[5], '') AS eventType
+FROM c WHERE reason IS NULL
+"""
+
+QUARANTINE_EVENT_LINES_SQL = _CLASSIFIED_LINES + """
+SELECT path, lineNo, line, reason FROM c WHERE reason IS NOT NULL
+"""
+
+EVENT_FILE_AUDIT_SQL = _CLASSIFIED_LINES + """
+, per AS (
+  SELECT path, count(*) AS dataLines, count(*) FILTER (WHERE reason IS NULL) AS validRows,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS rejectedRows,
+         min(ts) FILTER (WHERE reason IS NULL) AS firstEventTime,
+         max(ts) FILTER (WHERE reason IS NULL) AS lastEventTime
+  FROM c GROUP BY path
+)
+SELECT l.path, count(*) AS lines,
+       coalesce(bool_or(l.lineNo = 1 AND l.line = 'category' || chr(9) || 'product' || chr(9) || 'userId'
+                        || chr(9) || 'eventTime' || chr(9) || 'eventType'), false) AS headerExact,
+       coalesce(any_value(p.dataLines), 0) AS dataLines, coalesce(any_value(p.validRows), 0) AS validRows,
+       coalesce(any_value(p.rejectedRows), 0) AS rejectedRows,
+       any_value(p.firstEventTime) AS firstEventTime, any_value(p.lastEventTime) AS lastEventTime
+FROM event_lines l LEFT JOIN per p ON p.path = l.path GROUP BY l.path
+"""
