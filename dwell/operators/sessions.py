@@ -99,16 +99,18 @@ def session_bounds_by_second(timeline: DataFrame, keys: list[str] | None = None)
 
 
 def sessionize_events(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-                      keys: list[str] | None = None) -> DataFrame:
+                      keys: list[str] | None = None, bounds: DataFrame | None = None) -> DataFrame:
     """Every input row with ``sessionId``, ``sessionStartTime`` and ``sessionEndTime``.
 
     Repeated rows stay repeated. Rows with equal whole-second time in one group
-    always share a session. Null keys form a group of their own.
+    always share a session. Null keys form a group of their own. ``bounds`` may
+    pass in an already computed ``session_bounds_by_second`` of the same events.
     """
     keys = keys or SESSION_KEYS
     cols = events.columns
-    timeline = session_bounds_by_second(second_timeline(events, gap_seconds, keys), keys)
-    by_second = timeline.select(*keys, "sec", "sessionId", "sessionStartTime", "sessionEndTime")
+    if bounds is None:
+        bounds = session_bounds_by_second(second_timeline(events, gap_seconds, keys), keys)
+    by_second = bounds.select(*keys, "sec", "sessionId", "sessionStartTime", "sessionEndTime")
     timed = (
         null_safe_join(events.where(F.col("eventTime").isNotNull())
                        .withColumn("sec", epoch_seconds("eventTime")),
@@ -125,6 +127,19 @@ def sessionize_events(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     return timed.unionByName(untimed)
 
 
+def durations_from_bounds(events: DataFrame, bounds: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``session_durations`` from precomputed per-second bounds: the first second
+    of each session carries its row, so no aggregation is needed."""
+    keys = keys or SESSION_KEYS
+    timed = (bounds.where(F.col("sec") == F.col("startSec"))
+             .select(*keys, "sessionId", "sessionDurationSec"))
+    untimed = (_untimed_rows(events.select(*keys, *[c for c in ("product", "eventType", "eventTime", "ingestTime")
+                                                    if c not in keys]), keys)
+               .select(*keys, untimed_session_id(keys).alias("sessionId"),
+                       F.lit(None).cast("bigint").alias("sessionDurationSec")))
+    return timed.unionByName(untimed)
+
+
 def assign_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                     keys: list[str] | None = None) -> DataFrame:
     """Every input row with its ``sessionId`` only."""
