@@ -45,7 +45,7 @@ started AS (
   SELECT *, last_value(firstTS IGNORE NULLS) OVER (
       PARTITION BY userId ORDER BY eventTime NULLS FIRST, product NULLS FIRST,
       category NULLS FIRST, eventType NULLS FIRST
-      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sessionStart
+      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sessionStart
   FROM flagged
 ),
 runs AS (
