@@ -49,13 +49,15 @@ def _differs(a: Column, b: Column) -> Column:
     return a.isNull() | b.isNull() | (a != b)
 
 
-def run_rows(events: DataFrame) -> DataFrame:
+def run_rows(events: DataFrame, with_run_key: bool = True) -> DataFrame:
     """Rows with their run data, for the run-based reports.
 
     Adds ``sessionStart``, ``sessionEnd``, ``prevProduct`` (product of the
     previous row in the user's order, null for the first row), ``isStart``
     (the row opens a run) and ``runKey`` (the ordering key of the row that
-    opened the row's run; unique per run of a non-null product).
+    opened the row's run; unique per run of a non-null product). The run key
+    needs struct-valued aggregates, which Spark evaluates with a sort-based
+    aggregate, so ``with_run_key=False`` leaves it out where it is not used.
     """
     cols = events.columns
     unb = Window.unboundedPreceding
@@ -70,18 +72,20 @@ def run_rows(events: DataFrame) -> DataFrame:
         .withColumn("__inner", (F.col("__rn") > 1) & _differs(F.col("product"), F.col("__prev")))
         .withColumn("__afterStart",
                     F.max(F.col("__inner").cast("int")).over(w_sec.rowsBetween(unb, 0)) == 1)
-        .withColumn("__innerKey",
-                    F.max(F.when(F.col("__inner"), F.col("__key"))).over(w_sec.rowsBetween(unb, 0)))
     )
+    if with_run_key:
+        rows = rows.withColumn(
+            "__innerKey", F.max(F.when(F.col("__inner"), F.col("__key"))).over(w_sec.rowsBetween(unb, 0)))
     # One summary row per (userId, second); rows are already partitioned this way.
+    key_aggs = [F.max(F.when(F.col("__rn") == 1, F.col("__key"))).alias("firstKey"),
+                F.max(F.when(F.col("__inner"), F.col("__key"))).alias("lastInnerKey")] if with_run_key else []
     seconds = rows.groupBy("userId", "__sec").agg(
         F.max(F.when(F.col("__rn") == 1, F.col("product"))).alias("firstProduct"),
         F.max(F.when(F.col("__rn") == 1, F.col("product").isNull())).alias("firstNull"),
-        F.max(F.when(F.col("__rn") == 1, F.col("__key"))).alias("firstKey"),
         F.max(F.when(F.col("__isLast"), F.col("product"))).alias("lastProduct"),
         F.max(F.when(F.col("__isLast"), F.col("product").isNull())).alias("lastNull"),
         F.max(F.col("__inner")).alias("innerStart"),
-        F.max(F.when(F.col("__inner"), F.col("__key"))).alias("lastInnerKey"),
+        *key_aggs,
     )
     w_user = Window.partitionBy("userId").orderBy(F.col("__sec").asc_nulls_first())
     prev_exists = F.lag(F.lit(1)).over(w_user).isNotNull()
@@ -94,9 +98,10 @@ def run_rows(events: DataFrame) -> DataFrame:
         .withColumn("prevLast", prev_last)
         .withColumn("hasStart", F.col("startsFirst") | F.col("innerStart"))
         .withColumn("prevSec", F.lag("__sec").over(w_user))
-        .withColumn("lastStartKey", F.coalesce(
-            F.col("lastInnerKey"), F.when(F.col("startsFirst"), F.col("firstKey"))))
     )
+    if with_run_key:
+        timeline = timeline.withColumn("lastStartKey", F.coalesce(
+            F.col("lastInnerKey"), F.when(F.col("startsFirst"), F.col("firstKey"))))
     # The next second holding a run start, found with a growing frame over the
     # seconds in descending order: Spark updates such a frame row by row,
     # whereas a frame reaching to the partition's end is recomputed per row.
@@ -108,18 +113,19 @@ def run_rows(events: DataFrame) -> DataFrame:
         ignorenulls=True).over(w_back.rowsBetween(Window.unboundedPreceding, -1))
     last_sec = F.max("__sec").over(w_user.rowsBetween(unb, Window.unboundedFollowing))
     before = w_user.rowsBetween(unb, -1)
+    if with_run_key:
+        timeline = timeline.withColumn("leadKey", F.max("lastStartKey").over(before))
     timeline = (
         timeline
         .withColumn("leadStart", F.max(F.when(F.col("hasStart"), F.col("__sec"))).over(before))
-        .withColumn("leadKey", F.max("lastStartKey").over(before))
         .withColumn("__next", next_start)
         # End of the run group that is open at the end of this second.
         .withColumn("openEnd",
                     F.when(F.col("__next").isNull(), last_sec)
                     .when(~F.col("__next.f"), F.col("__next.s"))
                     .otherwise(F.col("__next.p")))
-        .select("userId", "__sec", "startsFirst", "hasStart", "leadStart", "openEnd",
-                "prevLast", "firstKey", "leadKey")
+        .select("userId", "__sec", "startsFirst", "hasStart", "leadStart", "openEnd", "prevLast",
+                *(["firstKey", "leadKey"] if with_run_key else []))
     )
     own = F.col("startsFirst") | F.col("__afterStart")
     joined = rows.join(
@@ -127,21 +133,22 @@ def run_rows(events: DataFrame) -> DataFrame:
         on=[F.col("userId").eqNullSafe(F.col("__u")), F.col("__sec").eqNullSafe(F.col("__s"))],
     )
     first_row = F.col("__rn") == 1
+    run_key = [F.when(F.col("__afterStart"), F.col("__innerKey"))
+               .when(F.col("startsFirst"), F.col("firstKey"))
+               .otherwise(F.col("leadKey")).alias("runKey")] if with_run_key else []
     return joined.select(
         *cols,
         F.when(own, F.col("__sec")).otherwise(F.col("leadStart")).alias("sessionStart"),
         F.when(own | ~F.col("hasStart"), F.col("openEnd")).otherwise(F.col("__sec")).alias("sessionEnd"),
         F.when(first_row, F.col("prevLast")).otherwise(F.col("__prev")).alias("prevProduct"),
         (F.col("__inner") | (first_row & F.col("startsFirst"))).alias("isStart"),
-        F.when(F.col("__afterStart"), F.col("__innerKey"))
-        .when(F.col("startsFirst"), F.col("firstKey"))
-        .otherwise(F.col("leadKey")).alias("runKey"),
+        *run_key,
     )
 
 
 def product_runs(events: DataFrame) -> DataFrame:
     """Every input row plus ``sessionStart`` and ``sessionEnd`` (bigint epoch seconds)."""
-    return run_rows(events).select(*events.columns, "sessionStart", "sessionEnd")
+    return run_rows(events, with_run_key=False).select(*events.columns, "sessionStart", "sessionEnd")
 
 
 def product_run_durations(runs: DataFrame, count_repeats: bool = False) -> DataFrame:

@@ -171,7 +171,7 @@ def _run_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves between consecutive product runs."""
-    return N.product_transitions(_run_rows(spark, tables_dir))
+    return N.product_transitions(P.run_rows(_events(spark, tables_dir), with_run_key=False))
 
 
 def next_product_top(spark: SparkSession, tables_dir: str) -> DataFrame:
