@@ -36,12 +36,13 @@ from pyspark.sql import functions as F
 from dwell.functions.measures import rank_desc
 from dwell.functions.timecols import epoch_seconds
 
-RUN_ORDER = ["eventTime", "product", "category", "eventType"]
+# Equal event times are ordered by these columns (ascending, nulls first).
+DEFAULT_TIE_BREAK = ("product", "category", "eventType")
 DEFAULT_TOP = 10
 
 
-def _order_cols() -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in RUN_ORDER]
+def _order(tie_break) -> list[str]:
+    return ["eventTime", *tie_break]
 
 
 def _differs(a: Column, b: Column) -> Column:
@@ -49,7 +50,8 @@ def _differs(a: Column, b: Column) -> Column:
     return a.isNull() | b.isNull() | (a != b)
 
 
-def run_rows(events: DataFrame, with_run_key: bool = True) -> DataFrame:
+def run_rows(events: DataFrame, with_run_key: bool = True,
+             tie_break: tuple[str, ...] = DEFAULT_TIE_BREAK) -> DataFrame:
     """Rows with their run data, for the run-based reports.
 
     Adds ``sessionStart``, ``sessionEnd``, ``prevProduct`` (product of the
@@ -61,8 +63,9 @@ def run_rows(events: DataFrame, with_run_key: bool = True) -> DataFrame:
     """
     cols = events.columns
     unb = Window.unboundedPreceding
-    key = F.struct(*[F.col(c).alias(c) for c in RUN_ORDER])
-    w_sec = Window.partitionBy("userId", "__sec").orderBy(*_order_cols())
+    order = _order(tie_break)
+    key = F.struct(*[F.col(c).alias(c) for c in order])
+    w_sec = Window.partitionBy("userId", "__sec").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     rows = (
         events.withColumn("__sec", epoch_seconds("eventTime"))
         .withColumn("__key", key)
@@ -146,9 +149,13 @@ def run_rows(events: DataFrame, with_run_key: bool = True) -> DataFrame:
     )
 
 
-def product_runs(events: DataFrame) -> DataFrame:
-    """Every input row plus ``sessionStart`` and ``sessionEnd`` (bigint epoch seconds)."""
-    return run_rows(events, with_run_key=False).select(*events.columns, "sessionStart", "sessionEnd")
+def product_runs(events: DataFrame, tie_break: tuple[str, ...] = DEFAULT_TIE_BREAK) -> DataFrame:
+    """Every input row plus ``sessionStart`` and ``sessionEnd`` (bigint epoch seconds).
+
+    ``tie_break`` orders events with equal ``eventTime`` within a user.
+    """
+    return run_rows(events, with_run_key=False, tie_break=tie_break).select(
+        *events.columns, "sessionStart", "sessionEnd")
 
 
 def product_run_durations(runs: DataFrame, count_repeats: bool = False) -> DataFrame:

@@ -89,19 +89,20 @@ def file_audit(lines: DataFrame) -> DataFrame:
         "firstEventTime", "lastEventTime")
 
 
-def read_event_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Typed rows from landed tab-separated files with the fixed five-field schema.
-
-    The first line of every file is skipped whatever it holds; fields bind by
-    position; quoting is off, so quotes stay in the text; empty fields are null;
-    missing trailing fields are null and extra ones are dropped; empty lines
-    give no row. ``eventTime`` is null unless the text is a valid UTC time, and
-    the row's other fields are kept. Nothing is trimmed, case-folded or
-    deduplicated.
+def read_event_files(spark: SparkSession, paths: str | list[str], delimiter: str = "\t",
+                     header: bool = True) -> DataFrame:
+    """Typed rows from landed delimited files with the fixed five-field schema.
+
+    With ``header`` the first line of every file is skipped whatever it holds;
+    fields bind by position; quoting is off, so quotes stay in the text; empty
+    fields are null; missing trailing fields are null and extra ones are
+    dropped; empty lines give no row. ``eventTime`` is null unless the text is a
+    valid UTC time, and the row's other fields are kept. Nothing is trimmed,
+    case-folded or deduplicated.
     """
     text_schema = ", ".join(f"{c} string" for c in EVENT_COLUMNS)
     raw = (spark.read.schema(text_schema)
-           .option("sep", "\t").option("header", True).option("quote", "\u0000")
+           .option("sep", delimiter).option("header", header).option("quote", "\u0000")
            .option("escape", "\u0000").option("mode", "PERMISSIVE")
            .option("enforceSchema", True)
            .csv(paths))

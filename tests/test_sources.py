@@ -74,3 +74,24 @@ def test_rollup_rebuilds_one_day(spark, data_root, tmp_path):
     T.rebuild_daily_rollup(events, target, [dt.date(2024, 3, 5)])
     after = rows_of_spark(T.read_daily_rollup(spark, target))
     assert before == after
+
+
+def test_file_reader_binds_by_position(spark, tmp_path):
+    # Made-up landed files for the test; the second has header names that do not match.
+    (tmp_path / "a.tsv").write_text(
+        "category\tproduct\tuserId\teventTime\teventType\n"
+        "garden\t\"Rake, big\tU1\t2024-03-05 10:00:00.25\tview\n"
+        "\n"
+        "garden\tRake\t\tn/a\tclick\n", encoding="utf-8")
+    (tmp_path / "b.tsv").write_text(
+        "cat\tproduct_name\tuser\tts\ttype\n"
+        "audio\tEarbuds\tU2\n"
+        "audio\tEarbuds\tU2\t2024-03-06 11:00:00\tview\textra\n", encoding="utf-8")
+    rows = sorted(L.read_event_files(spark, str(tmp_path / "*.tsv")).collect(), key=repr)
+    got = [(r.category, r.product, r.userId, r.eventTime and r.eventTime.isoformat(), r.eventType) for r in rows]
+    assert sorted(got, key=repr) == sorted([
+        ("garden", '"Rake, big', "U1", "2024-03-05T10:00:00.250000", "view"),
+        ("garden", "Rake", None, None, "click"),
+        ("audio", "Earbuds", "U2", None, None),
+        ("audio", "Earbuds", "U2", "2024-03-06T11:00:00", "view"),
+    ], key=repr)
