@@ -147,6 +147,21 @@ def assign_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     return out.select(*events.columns, "sessionId")
 
 
+def add_session_bounds(sessions: DataFrame, ordered: bool = False,
+                       keys: list[str] | None = None) -> DataFrame:
+    """Rows that carry a ``sessionId`` plus the session's first and last event time.
+
+    The window partitions by the session keys *and* the id, so a partitioning
+    by the keys upstream is reused and an id shared by two users never merges
+    their bounds. ``ordered=True`` sorts by session start, id and event time.
+    """
+    keys = keys or SESSION_KEYS
+    w = Window.partitionBy(*keys, "sessionId")
+    out = (sessions.withColumn("sessionStartTime", F.min("eventTime").over(w))
+           .withColumn("sessionEndTime", F.max("eventTime").over(w)))
+    return order_sessionized(out) if ordered else out
+
+
 def order_sessionized(sessionized: DataFrame) -> DataFrame:
     """The display order of sessionized events: session start, id, event time."""
     return sessionized.orderBy(F.col("sessionStartTime").asc_nulls_first(),

@@ -203,3 +203,12 @@ def test_untimed_copies_are_separate_sessions(spark):
     rows = [("c", "A", "u", None)] * 3
     ids = [r.sessionId for r in S.sessionize_events(events(spark, rows)).collect()]
     assert len(set(ids)) == 3
+
+
+def test_bounds_from_ids_match_sessionize(spark, scenario):
+    ids = S.assign_sessions(scenario)
+    a = sorted((r.sessionId, r.sessionStartTime, r.sessionEndTime) for r in S.add_session_bounds(ids).collect())
+    b = sorted((r.sessionId, r.sessionStartTime, r.sessionEndTime) for r in S.sessionize_events(scenario).collect())
+    assert a == b
+    first = S.add_session_bounds(ids, ordered=True).first()
+    assert int((first.sessionStartTime - T0.replace(tzinfo=None)).total_seconds()) == 2
