@@ -69,7 +69,7 @@ def untimed_session_id(keys: list[str]) -> Column:
                      F.unix_micros(F.col("ingestTime")), F.col("__copy"))
 
 
-def _untimed_rows(events: DataFrame, keys: list[str]) -> DataFrame:
+def untimed_rows(events: DataFrame, keys: list[str]) -> DataFrame:
     """Rows without ``eventTime``, numbered within sets of equal rows.
 
     Equal rows are separate sessions, so each needs its own id; numbering them
@@ -118,7 +118,7 @@ def sessionize_events(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
         .select(*cols, "sessionId", "sessionStartTime", "sessionEndTime")
     )
     untimed = (
-        _untimed_rows(events, keys)
+        untimed_rows(events, keys)
         .withColumn("sessionId", untimed_session_id(keys))
         .withColumn("sessionStartTime", F.lit(None).cast("timestamp"))
         .withColumn("sessionEndTime", F.lit(None).cast("timestamp"))
@@ -133,7 +133,7 @@ def durations_from_bounds(events: DataFrame, bounds: DataFrame, keys: list[str]
     keys = keys or SESSION_KEYS
     timed = (bounds.where(F.col("sec") == F.col("startSec"))
              .select(*keys, "sessionId", "sessionDurationSec"))
-    untimed = (_untimed_rows(events.select(*keys, *[c for c in ("product", "eventType", "eventTime", "ingestTime")
+    untimed = (untimed_rows(events.select(*keys, *[c for c in ("product", "eventType", "eventTime", "ingestTime")
                                                     if c not in keys]), keys)
                .select(*keys, untimed_session_id(keys).alias("sessionId"),
                        F.lit(None).cast("bigint").alias("sessionDurationSec")))
@@ -194,7 +194,7 @@ def session_table(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
         .withColumn("startDate", utc_date("sessionStartTime"))
     )
     untimed = (
-        _untimed_rows(events.select(*keys, *[c for c in ("product", "eventType", "eventTime", "ingestTime")
+        untimed_rows(events.select(*keys, *[c for c in ("product", "eventType", "eventTime", "ingestTime")
                                               if c not in keys]), keys)
         .select(*keys, untimed_session_id(keys).alias("sessionId"),
                 F.lit(None).cast("timestamp").alias("sessionStartTime"),

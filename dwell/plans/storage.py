@@ -22,9 +22,14 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+# Bumped whenever the layout or meaning of stored tables changes, so jobs never
+# resume from state written by an incompatible version.
+LAYOUT = "layout-2"
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's tables under the shared checkpoint folder."""
-    return "/".join([shared_dir(spark), "dwell", *parts])
+    return "/".join([shared_dir(spark), "dwell", LAYOUT, *parts])
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -39,8 +39,14 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
-def new_version() -> str:
-    return f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+def new_version(tag: str | None = None) -> str:
+    """A version folder name that sorts by time; ``tag`` names the batch it holds."""
+    return f"v={int(time.time() * 1000):013d}-{tag or uuid.uuid4().hex[:8]}"
+
+
+def has_tagged_version(spark: SparkSession, table_dir: str, tag: str) -> bool:
+    """Whether a committed version holds the batch named ``tag``."""
+    return any(v.endswith(f"-{tag}") for v in committed_versions(spark, table_dir))
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
@@ -49,9 +55,10 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
             if v.startswith("v=") and exists(spark, f"{table_dir}/{v}/{SUCCESS}")]
 
 
-def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
+def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
+                  tag: str | None = None) -> str:
     """Write ``df`` as a new version of the table; returns the version's folder."""
-    path = f"{table_dir}/{new_version()}"
+    path = f"{table_dir}/{new_version(tag)}"
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
