@@ -207,3 +207,20 @@ def sample_users(sessions: DataFrame, fraction: float = 0.01, seed: str = "dwell
     """
     h = F.pmod(F.xxhash64(F.lit(seed), F.col("userId")), F.lit(1_000_000_007))
     return sessions.where(F.col("userId").isNotNull() & (h < F.lit(fraction * 1_000_000_007)))
+
+
+# Funnel steps of a shop visit, as event types exactly as the tracker sends them.
+FUNNEL_STEPS = ["view", "click", "add_to_cart", "purchase"]
+
+
+def funnel_extras() -> dict:
+    """Per-session counters of each funnel step, for ``session_table(extra=...)``."""
+    return {f"n_{s}": (F.when(F.col("eventType") == s, 1).otherwise(0), "sum") for s in FUNNEL_STEPS}
+
+
+def category_funnel(sessions_with_steps: DataFrame) -> DataFrame:
+    """Per category: sessions, and sessions holding each funnel step at least once."""
+    names = {"view": "withView", "click": "withClick", "add_to_cart": "withCart", "purchase": "withPurchase"}
+    return sessions_with_steps.groupBy("category").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count(F.when(F.col(f"n_{s}") > 0, 1)).alias(names[s]) for s in FUNNEL_STEPS])

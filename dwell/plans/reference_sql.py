@@ -504,3 +504,31 @@ SELECT l.path, count(*) AS lines,
        any_value(p.firstEventTime) AS firstEventTime, any_value(p.lastEventTime) AS lastEventTime
 FROM event_lines l LEFT JOIN per p ON p.path = l.path GROUP BY l.path
 """
+
+CATEGORY_FUNNEL_SQL = """
+WITH ev AS (
+  SELECT *, CAST(floor(epoch(eventTime)) AS BIGINT) AS sec FROM shop_events
+),
+marked AS (
+  SELECT *, CASE WHEN lag(sec) OVER w IS NULL OR sec - lag(sec) OVER w >= 300 THEN 1 ELSE 0 END AS brk
+  FROM ev WHERE sec IS NOT NULL
+  WINDOW w AS (PARTITION BY category, userId ORDER BY sec)
+),
+numbered AS (
+  SELECT *, sum(brk) OVER (PARTITION BY category, userId ORDER BY sec
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ord
+  FROM marked
+),
+s AS (
+  SELECT category, bool_or(eventType = 'view') AS v, bool_or(eventType = 'click') AS c,
+         bool_or(eventType = 'add_to_cart') AS a, bool_or(eventType = 'purchase') AS p
+  FROM numbered GROUP BY category, userId, ord
+  UNION ALL
+  SELECT category, eventType = 'view', eventType = 'click', eventType = 'add_to_cart', eventType = 'purchase'
+  FROM shop_events WHERE eventTime IS NULL
+)
+SELECT category, count(*) AS sessions, count(*) FILTER (WHERE v) AS withView,
+       count(*) FILTER (WHERE c) AS withClick, count(*) FILTER (WHERE a) AS withCart,
+       count(*) FILTER (WHERE p) AS withPurchase
+FROM s GROUP BY category
+"""

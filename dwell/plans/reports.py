@@ -233,3 +233,8 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
              .groupBy("userId", "product").agg(F.sum("sessionDurationSec").alias("seconds"))
              .where(F.col("seconds").isNotNull()))
     return M.recommend_products(spent)
+
+
+def category_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per category that reach a view, a click, a cart and a purchase."""
+    return D.category_funnel(_sessions(spark, tables_dir, extra=D.funnel_extras()))

@@ -13,7 +13,7 @@ NAMES = [
     "session_duration_percentiles", "session_length_histogram", "inter_event_gap_percentiles",
     "gap_sensitivity", "bounce_rate_by_category", "purchase_sessions_by_category",
     "session_entry_products", "daily_category_duration", "weekly_user_bucket_counts",
-    "product_transitions", "next_product_top", "product_run_sequences", "cross_category_runs",
+    "product_transitions", "next_product_top", "product_run_sequences", "cross_category_runs", "category_funnel",
     "product_time_by_brand", "top_products_per_day",
 ]
 
