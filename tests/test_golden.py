@@ -25,7 +25,7 @@ def events(spark, rows):
     return spark.createDataFrame(data, LANDED_SCHEMA)
 
 
-# The shop scenario: one row per event, offsets in seconds after T0.
+# A small shop scenario made up for the test: one row per event, offsets in seconds after T0.
 SCENARIO = (
     [("books", "Scala for Dummies", "user 100", s) for s in (2, 100, 110)]
     + [("books", "Java for Dummies", "user 100", s) for s in (134, 165, 170)]
