@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from dwell.functions.measures import HIGH_MINUTES, LOW_MINUTES
 from dwell.operators import engagement as E
@@ -60,8 +61,10 @@ def preview(outputs: ReportOutputs, rows: int = PREVIEW_ROWS) -> dict[str, list[
     """
     outputs.previews = {
         "sessions": S.order_sessionized(outputs.sessions).limit(rows).collect(),
-        "category_duration": outputs.category_duration.limit(rows).collect(),
-        "bucket_counts": outputs.bucket_counts.limit(rows).collect(),
+        "category_duration": outputs.category_duration.orderBy(F.col("category").asc_nulls_first())
+        .limit(rows).collect(),
+        "bucket_counts": outputs.bucket_counts.orderBy(F.col("category").asc_nulls_first())
+        .limit(rows).collect(),
         "top_products": P.order_top_products(outputs.top_products).limit(rows).collect(),
     }
     return outputs.previews

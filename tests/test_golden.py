@@ -212,3 +212,13 @@ def test_bounds_from_ids_match_sessionize(spark, scenario):
     assert a == b
     first = S.add_session_bounds(ids, ordered=True).first()
     assert int((first.sessionStartTime - T0.replace(tzinfo=None)).total_seconds()) == 2
+
+
+def test_report_previews_are_ordered(spark, data_root):
+    from dwell.plans.report import run_session_report
+    out = run_session_report(spark, f"{data_root}/sf0.001", preview_rows=5)
+    cats = [r.category for r in out.previews["category_duration"]]
+    assert len(cats) == 5 and cats == sorted(cats, key=lambda c: (c is not None, c))
+    starts = [r.sessionStartTime for r in out.previews["sessions"]]
+    assert starts == sorted(starts, key=lambda t: (t is not None, t))
+    assert out.top_products.count() > 0
