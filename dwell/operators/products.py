@@ -50,6 +50,19 @@ def _differs(a: Column, b: Column) -> Column:
     return a.isNull() | b.isNull() | (a != b)
 
 
+# Non-null stand-ins for the grouping keys, so that the window, the per-second
+# aggregate and the join back all partition on the same plain columns (a
+# null-safe join would hash other expressions and shuffle the rows again).
+# The user key prefixes a null flag to the text, which keeps it one-to-one;
+# seconds of rows without time map below every real second.
+NO_SECOND = -(2 ** 63)
+
+
+def _user_key() -> Column:
+    return F.concat(F.when(F.col("userId").isNull(), F.lit("N")).otherwise(F.lit("V")),
+                    F.coalesce(F.col("userId"), F.lit("")))
+
+
 def run_rows(events: DataFrame, with_run_key: bool = True,
              tie_break: tuple[str, ...] = DEFAULT_TIE_BREAK) -> DataFrame:
     """Rows with their run data, for the run-based reports.
@@ -65,9 +78,11 @@ def run_rows(events: DataFrame, with_run_key: bool = True,
     unb = Window.unboundedPreceding
     order = _order(tie_break)
     key = F.struct(*[F.col(c).alias(c) for c in order])
-    w_sec = Window.partitionBy("userId", "__sec").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    w_sec = Window.partitionBy("__uk", "__sk").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     rows = (
         events.withColumn("__sec", epoch_seconds("eventTime"))
+        .withColumn("__uk", _user_key())
+        .withColumn("__sk", F.coalesce(F.col("__sec"), F.lit(NO_SECOND).cast("bigint")))
         .withColumn("__key", key)
         .withColumn("__rn", F.row_number().over(w_sec))
         .withColumn("__prev", F.lag("product").over(w_sec))
@@ -82,7 +97,8 @@ def run_rows(events: DataFrame, with_run_key: bool = True,
     # One summary row per (userId, second); rows are already partitioned this way.
     key_aggs = [F.max(F.when(F.col("__rn") == 1, F.col("__key"))).alias("firstKey"),
                 F.max(F.when(F.col("__inner"), F.col("__key"))).alias("lastInnerKey")] if with_run_key else []
-    seconds = rows.groupBy("userId", "__sec").agg(
+    seconds = rows.groupBy("__uk", "__sk").agg(
+        F.max("__sec").alias("__sec"),
         F.max(F.when(F.col("__rn") == 1, F.col("product"))).alias("firstProduct"),
         F.max(F.when(F.col("__rn") == 1, F.col("product").isNull())).alias("firstNull"),
         F.max(F.when(F.col("__isLast"), F.col("product"))).alias("lastProduct"),
@@ -90,7 +106,7 @@ def run_rows(events: DataFrame, with_run_key: bool = True,
         F.max(F.col("__inner")).alias("innerStart"),
         *key_aggs,
     )
-    w_user = Window.partitionBy("userId").orderBy(F.col("__sec").asc_nulls_first())
+    w_user = Window.partitionBy("__uk").orderBy("__sk")
     prev_exists = F.lag(F.lit(1)).over(w_user).isNotNull()
     prev_last = F.lag("lastProduct").over(w_user)
     prev_null = F.lag("lastNull").over(w_user)
@@ -108,7 +124,7 @@ def run_rows(events: DataFrame, with_run_key: bool = True,
     # The next second holding a run start, found with a growing frame over the
     # seconds in descending order: Spark updates such a frame row by row,
     # whereas a frame reaching to the partition's end is recomputed per row.
-    w_back = Window.partitionBy("userId").orderBy(F.col("__sec").desc_nulls_last())
+    w_back = Window.partitionBy("__uk").orderBy(F.col("__sk").desc())
     next_start = F.last(
         F.when(F.col("hasStart"),
                F.struct(F.col("__sec").alias("s"), F.col("startsFirst").alias("f"),
@@ -127,14 +143,12 @@ def run_rows(events: DataFrame, with_run_key: bool = True,
                     F.when(F.col("__next").isNull(), last_sec)
                     .when(~F.col("__next.f"), F.col("__next.s"))
                     .otherwise(F.col("__next.p")))
-        .select("userId", "__sec", "startsFirst", "hasStart", "leadStart", "openEnd", "prevLast",
+        .select(F.col("__uk").alias("__tu"), F.col("__sk").alias("__ts"),
+                "startsFirst", "hasStart", "leadStart", "openEnd", "prevLast",
                 *(["firstKey", "leadKey"] if with_run_key else []))
     )
     own = F.col("startsFirst") | F.col("__afterStart")
-    joined = rows.join(
-        timeline.withColumnRenamed("userId", "__u").withColumnRenamed("__sec", "__s"),
-        on=[F.col("userId").eqNullSafe(F.col("__u")), F.col("__sec").eqNullSafe(F.col("__s"))],
-    )
+    joined = rows.join(timeline, on=[F.col("__uk") == F.col("__tu"), F.col("__sk") == F.col("__ts")])
     first_row = F.col("__rn") == 1
     run_key = [F.when(F.col("__afterStart"), F.col("__innerKey"))
                .when(F.col("startsFirst"), F.col("firstKey"))
