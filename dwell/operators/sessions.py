@@ -59,6 +59,7 @@ def second_timeline(events: DataFrame, gap_seconds: int | None = SESSION_GAP_SEC
 
 
 def timed_session_id(keys: list[str], start_sec: str | Column = "startSec") -> Column:
+    """Id of a timed session: its keys and its first whole second."""
     return stable_id(*keys, F.lit("t"), start_sec)
 
 
@@ -75,7 +76,8 @@ def untimed_rows(events: DataFrame, keys: list[str]) -> DataFrame:
     Equal rows are separate sessions, so each needs its own id; numbering them
     within their set keeps the ids the same however the input is partitioned.
     """
-    w = Window.partitionBy(*events.columns).orderBy(F.lit(1))
+    cols = [*keys, *[c for c in ("product", "eventType", "eventTime", "ingestTime") if c not in keys]]
+    w = Window.partitionBy(*cols).orderBy(F.lit(1))
     return (events.where(F.col("eventTime").isNull())
             .withColumn("__copy", F.row_number().over(w)))
 
