@@ -75,11 +75,23 @@ def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None)
     return reader.parquet(f"{table_dir}/{versions[-1]}")
 
 
+FULL = "full"
+COMPACT_EVERY = 16
+
+
+def _since_full(versions: list[str]) -> list[str]:
+    """Versions from the newest full one on: a full version holds every partition."""
+    for i in range(len(versions) - 1, -1, -1):
+        if versions[i].endswith(f"-{FULL}"):
+            return versions[i:]
+    return versions
+
+
 def read_latest_partitions(spark: SparkSession, table_dir: str, partition_col: str,
                            schema: str | None = None) -> DataFrame | None:
     """For each value of ``partition_col``, its rows from the newest version holding it."""
     newest: dict[str, str] = {}
-    for v in committed_versions(spark, table_dir):
+    for v in _since_full(committed_versions(spark, table_dir)):
         for part in child_dirs(spark, f"{table_dir}/{v}"):
             if part.startswith(f"{partition_col}="):
                 newest[part] = v
@@ -99,3 +111,19 @@ def read_all(spark: SparkSession, table_dir: str) -> DataFrame | None:
         return None
     return (spark.read.option("basePath", table_dir)
             .parquet(*[f"{table_dir}/{v}" for v in versions]).drop("v"))
+
+
+def compact_partitions(spark: SparkSession, table_dir: str, partition_col: str,
+                       every: int = COMPACT_EVERY) -> bool:
+    """Write the current state as one full version once ``every`` versions piled up.
+
+    Readers then start from that version, so listing work stays bounded
+    however many batches the table has seen. Older versions stay on disk.
+    """
+    if len(_since_full(committed_versions(spark, table_dir))) <= every:
+        return False
+    current = read_latest_partitions(spark, table_dir, partition_col)
+    if current is None:
+        return False
+    write_version(current, table_dir, [partition_col], tag=FULL)
+    return True

@@ -95,3 +95,15 @@ def test_file_reader_binds_by_position(spark, tmp_path):
         ("audio", "Earbuds", "U2", None, None),
         ("audio", "Earbuds", "U2", "2024-03-06T11:00:00", "view"),
     ], key=repr)
+
+
+def test_compaction_keeps_the_latest_rows(spark, tmp_path):
+    target = str(tmp_path / "state")
+    for i in range(5):
+        df = spark.createDataFrame([(b, f"v{i}") for b in ([i % 3] if i else [0, 1, 2])], "bucket int, value string")
+        V.write_version(df, target, ["bucket"], tag=f"b{i}")
+    before = sorted((r.bucket, r.value) for r in V.read_latest_partitions(spark, target, "bucket").collect())
+    assert V.compact_partitions(spark, target, "bucket", every=3)
+    after = sorted((r.bucket, r.value) for r in V.read_latest_partitions(spark, target, "bucket").collect())
+    assert before == after == [(0, "v3"), (1, "v4"), (2, "v2")]
+    assert V.has_tagged_version(spark, target, "b1")
