@@ -120,3 +120,17 @@ def test_scans_read_only_needed_columns(spark, data_root):
     text = buf.getvalue()
     assert "ReadSchema: struct<userId:string,eventTime:timestamp>" in text
     assert "PushedFilters: [IsNotNull(eventTime)]" in text
+
+
+def test_run_join_reuses_the_first_shuffle(spark, data_root):
+    # With broadcasting off, as for large tables: rows are shuffled once by
+    # (user, second), the per-user timeline once more, and the join back only
+    # moves the timeline.
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(core.product_runs(spark, f"{data_root}/sf0.001")).split("\n\n")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange") <= 4
