@@ -1,0 +1,43 @@
+import random
+
+import numpy as np
+import pytest
+
+from dwell.llm import quality, toxicity
+
+WORDS = "the a of house river walks green slowly under stone bridge morning light and then they speak about old songs".split()
+
+
+def corpus(spark, bad, label, n=900):
+    """Made-up texts, a third of them spoilt by ``bad``, and their labels."""
+    rng, rows = random.Random(6), []
+    for i in range(n):
+        words = [rng.choice(WORDS) for _ in range(rng.randrange(20, 200))]
+        spoilt = i % 3 == 0
+        rows.append((i, " ".join(bad(rng, words) if spoilt else words), int(spoilt)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
+    return docs, docs.selectExpr("doc_id", f"{'1 - ' if label == 'quality' else ''}score as {label}")
+
+
+@pytest.mark.parametrize("run,label,bad", [
+    (quality.quality, "quality", lambda rng, words: [w + "%%%" for w in words]),
+    (toxicity.toxicity, "toxic", lambda rng, words: [*words, rng.choice(["idiot", "moron", "grumpfel"])])])
+def test_held_out_accuracy(spark, odd_documents, run, label, bad):
+    docs, labels = corpus(spark, bad, label)
+    truth = {r["doc_id"]: r[label] for r in labels.collect()}
+    held = run(docs, labels).where("held_out").collect()
+    assert len(held) > 100 and np.mean([r["predicted"] == truth[r["doc_id"]] for r in held]) > 0.95
+    odd = run(odd_documents, labels.where("false"))
+    assert odd.count() == odd_documents.count() and odd.where("score between 0 and 1").count() == odd_documents.count()
+    assert run(docs.where("false"), labels).count() == 0
+
+
+def test_scores_see_the_whole_text(spark):
+    docs, labels = corpus(spark, lambda rng, words: [w + "%%%" for w in words], "quality", 300)
+    truth = {r["doc_id"]: r["quality"] for r in labels.collect()}
+    rows = docs.collect()
+    model = quality.fit_quality([r["text"] for r in rows], np.array([truth[r["doc_id"]] for r in rows]))
+    import pyarrow as pa
+    good = " ".join(WORDS * 400)
+    whole, spoilt = model.scores(pa.array([good, good + " house%%% river%%% walks%%%" * 20]))
+    assert spoilt < whole
