@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from dwell.llm.tables import components, written
 from dwell.llm.text import mix, shingle_sets, slices
 
-BITS = 1024
+BITS = 512
 _SKETCH_BITS = 20
 _SKETCH_BLOCKS = 64
 _LIST_ROWS = 2048  # longer lists of classes that share a shingle are compared block by block
@@ -36,6 +36,11 @@ def least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * n // 100)
 
 
+def shared_firsts(n: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """How many of their first shingles two similar sets share at least, if the prefixes are as much longer."""
+    return 1 + (n - least_overlap(n, percent)) // 2
+
+
 def _parity_bits(sets: list[np.ndarray]) -> list[bytes]:
     """For each set, whether an odd number of its members falls on each of ``BITS`` places."""
     sizes = np.array([len(s) for s in sets])
@@ -81,23 +86,28 @@ def _shingle_counts(found: DataFrame) -> np.ndarray:
 
 
 def rare_prefixes(documents: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``(shingle, print)``: the first shingles of every document's set, rare ones first."""
+    """``(shingle, print, need)``: the first shingles of every document's set, rare ones first.
+
+    A set shares at least ``need`` of them with any set that is similar enough.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            shingles, prints = [], []
+            shingles, prints, needs = [], [], []
             for s in shingle_sets(batch.column("text"), width):
                 if len(s):
                     rank = shared.value[s >> np.uint64(64 - _SKETCH_BITS)].astype(np.uint64) << np.uint64(40) | mix(s) >> np.uint64(24)
-                    first = len(s) - least_overlap(len(s), percent) + 1
+                    first = len(s) - least_overlap(len(s), percent) + shared_firsts(len(s), percent)
                     shingles.append(s[np.argpartition(rank, first - 1)[:first]] if first < len(s) else s)
                     prints.append(np.full(len(shingles[-1]), (mix(s).sum(dtype=np.uint64) ^ np.uint64(len(s))).astype(np.int64)))
+                    # the other set may be smaller, and its prefix shorter
+                    needs.append(np.full(len(shingles[-1]), shared_firsts(least_overlap(len(s), percent), percent), np.int32))
             if shingles:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(prints))],
-                                                 ["shingle", "print"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(prints)),
+                                                  pa.array(np.concatenate(needs))], ["shingle", "print", "need"])
 
-    return documents.select("text").mapInArrow(run, "shingle long, print long")
+    return documents.select("text").mapInArrow(run, "shingle long, print long, need int")
 
 
 def whole_lists(batches: Iterator[pa.RecordBatch], column: str = "list") -> Iterator[pa.Table]:
@@ -202,7 +212,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     entries = (rare_prefixes(documents, counts, width, percent)
                .withColumn("rows", F.count("*").over(on_list))
                .withColumn("more", F.min("print").over(on_list) < F.max("print").over(on_list))
-               .where("more").select("shingle", "print", "rows").distinct())
+               .where("more").select("shingle", "print", "need", "rows").distinct()
+               .withColumn("found", F.count("*").over(Window.partitionBy("print"))).where("found >= need"))
     blocks, own = F.ceil(F.col("rows") / _LIST_ROWS).cast("int"), F.pmod(F.xxhash64("print"), F.ceil(F.col("rows") / _LIST_ROWS)).cast("int")
     lists = written(entries.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                     .select("print", F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("list"))
@@ -211,10 +222,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     first = _verified(written(_candidates(lists.withColumn("component", F.col("rep")), percent, True), "first-pairs"), documents, width, percent)
     first = written(first, "first-links")
     joined = components(first)
-    apart = Window.partitionBy("list")
-    rest = (lists.join(joined.withColumnRenamed("id", "rep"), "rep", "left")
-            .withColumn("component", F.coalesce("component", "rep"))
-            .withColumn("split", F.min("component").over(apart) < F.max("component").over(apart)).where("split").drop("split"))
+    rest = lists.join(joined.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     tried = written(_candidates(rest, percent, False), "second-pairs")
     links = first.union(_verified(tried, documents, width, percent))
     joined = components(links).withColumnRenamed("id", "rep")
