@@ -25,7 +25,7 @@ from dwell.llm.text import mix, slices, utf8
 SEED = 16  # bytes that an anchor is hashed over
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _BASE = np.uint64(0x100000001B3)
-_BUCKET_BYTES, _GROUP_BYTES = 32 << 20, 16 << 20
+_BUCKET_BYTES, _GROUP_BYTES = 32 << 20, 16 << 20  # text behind a bucket of anchors, and in a group of documents
 
 
 def _slide(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -172,6 +172,13 @@ def repeated_strings(seed: np.ndarray, doc: np.ndarray, context: np.ndarray, lef
     return out
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Unsigned numbers with their first bytes together, then their second: high bytes compress to nothing."""
+    if values.dtype.kind == "u" and values.dtype.itemsize > 1:
+        values = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T
+    return values.tobytes()
+
+
 def _packed(groups: np.ndarray, columns: dict[str, np.ndarray], name: str) -> pa.RecordBatch:
     """One row for each group, with its part of every column as bytes."""
     order = np.argsort(groups, kind="stable")
@@ -180,12 +187,16 @@ def _packed(groups: np.ndarray, columns: dict[str, np.ndarray], name: str) -> pa
     ends = np.append(opens[1:], len(groups))
     columns = {k: v[order] for k, v in columns.items()}
     return pa.RecordBatch.from_arrays(
-        [pa.array(groups[opens].astype(np.int32)), *(pa.array([v[i:j].tobytes() for i, j in zip(opens, ends)], pa.binary()) for v in columns.values())],
+        [pa.array(groups[opens].astype(np.int32)), *(pa.array([_planes(v[i:j]) for i, j in zip(opens, ends)], pa.binary()) for v in columns.values())],
         [name, *columns])
 
 
 def _unpacked(table: pa.Table, name: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    parts = [np.frombuffer(part, np.uint8) for part in table[name].to_pylist()]
+    size = np.dtype(kind).itemsize
+    if kind[0] == "u" and size > 1:
+        parts = [np.ascontiguousarray(part.reshape(size, -1).T).ravel() for part in parts]
+    return np.concatenate([np.zeros(0, np.uint8), *parts]).view(kind)
 
 
 _NO_ID = 2**63 - 1
@@ -207,7 +218,7 @@ def repeated_spans(documents: DataFrame, width: int = 50) -> DataFrame:
     sized = written(sized, "sizes")
     total = sized.agg(F.sum("size")).first()[0] or 0
     groups = max(1, -(-total // _GROUP_BYTES))
-    buckets = max(1, -(-total // _BUCKET_BYTES) * 4)
+    buckets = max(1, -(-total // _BUCKET_BYTES))
     # whole copies of an earlier document go at once and lend nothing that it doesn't
     first = sized.groupBy("x", "y", "size").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = (sized.join(first, ["x", "y", "size"]).where("doc > first")
@@ -221,26 +232,28 @@ def repeated_spans(documents: DataFrame, width: int = 50) -> DataFrame:
                 data, bounds = utf8(batch.column("text"))
                 at, seed = anchors(data, bounds, width)
                 own = np.searchsorted(bounds, at, side="right") - 1
-                doc = batch.column("doc_id").fill_null(_NO_ID).to_numpy()
-                held.append((seed, doc[own], batch.column("row").to_numpy()[own], (at - bounds[own]).astype(np.uint32)))
+                held.append((seed, batch.column("row").to_numpy()[own], (at - bounds[own]).astype(np.uint32)))
                 size += len(at)
             if held and (batch is None or size > 1 << 20):
-                seed, doc, row, at = (np.concatenate(x) for x in zip(*held))
-                yield _packed(seed % np.uint64(buckets), {"seed": seed, "doc": doc, "row": row, "at": at}, "bucket")
+                seed, row, at = (np.concatenate(x) for x in zip(*held))
+                # half a hash is enough to tell anchors apart within a bucket
+                yield _packed(seed % np.uint64(buckets), {"seed": (seed >> np.uint64(32)).astype(np.uint32), "row": row, "at": at}, "bucket")
                 held, size = [], 0
 
     def shared(key: tuple, table: pa.Table) -> pa.Table:
-        seed, doc, row, at = (_unpacked(table, c, k) for c, k in (("seed", "u8"), ("doc", "i8"), ("row", "i8"), ("at", "u4")))
+        seed, row, at = (_unpacked(table, c, k) for c, k in (("seed", "u4"), ("row", "i8"), ("at", "u4")))
         order = np.argsort(seed, kind="stable")
-        seed, doc, row, at = seed[order], doc[order], row[order], at[order]
+        seed, row, at = seed[order], row[order], at[order]
         opens = np.flatnonzero(np.append(True, seed[1:] != seed[:-1])) if len(seed) else np.zeros(0, int)
         several = np.zeros(0, bool)
         if len(opens):
-            several = np.repeat(np.minimum.reduceat(doc, opens) < np.maximum.reduceat(doc, opens), np.diff(np.append(opens, len(seed))))
+            several = np.repeat(np.minimum.reduceat(row, opens) < np.maximum.reduceat(row, opens), np.diff(np.append(opens, len(seed))))
         seed, row, at = seed[several], row[several], at[several]
+        order = np.lexsort((at, row))  # a document's anchors together
+        seed, row, at = seed[order], row[order], at[order]
         return pa.Table.from_batches([_packed(row % groups, {"row": row, "at": at, "seed": seed}, "part")])
 
-    found = (texts.select("doc_id", "row", "text").mapInArrow(sample, "bucket int, seed binary, doc binary, row binary, at binary")
+    found = (texts.select("row", "text").mapInArrow(sample, "bucket int, seed binary, row binary, at binary")
              .groupBy("bucket").applyInArrow(shared, "part int, row binary, at binary, seed binary"))
     whole = F.lit(None).cast("binary")
     marks = found.unionByName(copies.groupBy("part").agg(F.collect_list("row").alias("rows")).select(
@@ -250,14 +263,14 @@ def repeated_spans(documents: DataFrame, width: int = 50) -> DataFrame:
         """The text around every shared anchor of documents that are no copies."""
         copied = set(marks["rows"].combine_chunks().flatten().to_pylist()) if marks.num_rows else set()
         marks = marks.filter(marks["row"].is_valid())
-        row, at, seed = (_unpacked(marks, c, k) for c, k in (("row", "i8"), ("at", "u4"), ("seed", "u8")))
+        row, at, seed = (_unpacked(marks, c, k) for c, k in (("row", "i8"), ("at", "u4"), ("seed", "u4")))
         data, bounds = utf8(table["text"])
         own_rows = table["row"].to_numpy()
         by_row = np.argsort(own_rows, kind="stable")
         keep = ~np.isin(row, np.fromiter(copied, np.int64, len(copied)))
         row, at, seed = row[keep], at[keep].astype(np.int64), seed[keep]
         if not len(row):
-            return pa.Table.from_batches([_packed(row, {c: row for c in ("seed", "doc", "row", "at", "context", "left", "right")}, "bucket")])
+            return pa.Table.from_batches([_packed(row, dict.fromkeys(("seed", "doc", "row", "at", "context", "left", "right", "known_row", "known_at"), row), "bucket")])
         own = by_row[np.searchsorted(own_rows[by_row], row)]
         padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(width, np.uint8)])
         windows = np.lib.stride_tricks.sliding_window_view(padded, before + width)
@@ -265,22 +278,42 @@ def repeated_spans(documents: DataFrame, width: int = 50) -> DataFrame:
         left = np.minimum(at, before).astype(np.uint8)
         right = np.minimum(bounds[own + 1] - place, width).astype(np.uint8)
         doc = table["doc_id"].combine_chunks().fill_null(_NO_ID).to_numpy()[own]
-        return pa.Table.from_batches([_packed(seed % np.uint64(4 * buckets), {
-            "seed": seed, "doc": doc, "row": row, "at": at.astype(np.uint32), "context": windows[place], "left": left, "right": right}, "bucket")])
+        context = windows[place]
+        # of equal surroundings within this group only the first document's are sent on
+        sums = np.zeros(len(row), np.uint64)
+        for j in range(before + width):
+            sums = sums * _BASE + context[:, j]
+        order = np.lexsort((doc, sums))
+        opens = np.flatnonzero(np.append(True, sums[order][1:] != sums[order][:-1]))
+        first = np.empty(len(row), np.int64)
+        first[order] = np.repeat(order[opens], np.diff(np.append(opens, len(order))))
+        known = (doc > doc[first]) & (left == before) & (right == width) & (left[first] == before) & (right[first] == width)
+        known[known] = (context[known] == context[first[known]]).all(axis=1)
+        bucket = (seed % np.uint32(8 * buckets)).astype(np.int64)
+        sent = ~known
+        new = _packed(bucket[sent], {"seed": seed[sent], "doc": doc[sent].view(np.uint64), "row": row[sent], "at": at[sent].astype(np.uint32),
+                                     "context": context[sent], "left": left[sent], "right": right[sent]}, "bucket")
+        old = _packed(bucket[known], {"known_row": row[known], "known_at": at[known].astype(np.uint32)}, "bucket")
+        return pa.concat_tables([pa.Table.from_batches([new]), pa.Table.from_batches([old])], promote_options="default")
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
+        known = table.filter(table["known_row"].is_valid())
+        known_row, known_at = _unpacked(known, "known_row", "i8"), _unpacked(known, "known_at", "u4")
+        table = table.filter(table["row"].is_valid())
         seed, doc, row, at, context, left, right = (_unpacked(table, c, k) for c, k in (
-            ("seed", "u8"), ("doc", "i8"), ("row", "i8"), ("at", "u4"), ("context", "u1"), ("left", "u1"), ("right", "u1")))
-        hits = repeated_strings(seed, doc, context.reshape(-1, before + width), left, right, width)
+            ("seed", "u4"), ("doc", "u8"), ("row", "i8"), ("at", "u4"), ("context", "u1"), ("left", "u1"), ("right", "u1")))
+        hits = repeated_strings(seed, doc.view(np.int64), context.reshape(-1, before + width), left, right, width)
         edges = np.diff(np.pad(hits, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         own, low = np.nonzero(edges == 1)
         high = np.nonzero(edges == -1)[1] - 1
-        return pa.Table.from_batches([_packed(row[own] % groups, {
-            "row": row[own], "start": (at[own] - high).astype(np.uint32), "end": (at[own] - low + width).astype(np.uint32)}, "part")])
+        row = np.append(row[own], known_row)
+        return pa.Table.from_batches([_packed(row % groups, {
+            "row": row, "start": np.append(at[own] - high, known_at - before).astype(np.uint32),
+            "end": np.append(at[own] - low + width, known_at + width).astype(np.uint32)}, "part")])
 
     by_part = texts.groupBy("part")
     spans = (by_part.cogroup(marks.groupBy("part"))
-             .applyInArrow(around, "bucket int, seed binary, doc binary, row binary, at binary, context binary, left binary, right binary")
+             .applyInArrow(around, "bucket int, seed binary, doc binary, row binary, at binary, context binary, left binary, right binary, known_row binary, known_at binary")
              .groupBy("bucket").applyInArrow(compare, "part int, row binary, start binary, end binary"))
     spans = spans.unionByName(copies.groupBy("part").agg(F.collect_list("row").alias("rows")), allowMissingColumns=True)
 
