@@ -1,4 +1,4 @@
-"""Hand-computed results on small event sets: a 27-event shop scenario and edge cases."""
+"""Hand-computed results on small event sets: a small shop scenario and edge cases."""
 
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
@@ -25,20 +25,14 @@ def events(spark, rows):
     return spark.createDataFrame(data, LANDED_SCHEMA)
 
 
-# A small shop scenario made up for the test: one row per event, offsets in seconds after T0.
-SCENARIO = (
-    [("books", "Scala for Dummies", "user 100", s) for s in (2, 100, 110)]
-    + [("books", "Java for Dummies", "user 100", s) for s in (134, 165, 170)]
-    + [("books", "Scala for Dummies", "user 100", s) for s in (270, 375)]
-    + [("books", "Sherlock Holmes, full collection", "user 200", s) for s in (685, 735, 795)]
-    + [("books", "Romeo and Juliet", "user 200", 910)] * 3
-    + [("mobile phones", "iPhone X", "user 300", s) for s in (303, 320)]
-    + [("mobile phones", "iPhone 8 Plus", "user 100", s) for s in (409, 434)]
-    + [("mobile phones", "iPhone 8", "user 100", s) for s in (481, 790)]
-    + [("notebooks", "MacBook Pro 15", "user 100", s) for s in (908, 970)]
-    + [("notebooks", "MacBook Pro 13", "user 200", s) for s in (933, 1045, 1076)]
-    + [("notebooks", "MacBook Air", "user 300", s) for s in (898, 1210)]
-)
+# Visits made up for the test: one row per event, offsets in seconds after T0.
+SCENARIO = [
+    ("garden", "rake", "ana", 0), ("garden", "rake", "ana", 40), ("garden", "hose", "ana", 100),
+    ("garden", "hose", "ana", 130), ("garden", "rake", "ana", 200), ("garden", "rake", "ana", 600),
+    ("toys", "kite", "ana", 700), ("toys", "kite", "ana", 720), ("toys", "ball", "ana", 750),
+    ("garden", "hose", "ben", 50), ("garden", "hose", "ben", 110),
+    ("toys", "ball", "cem", 10), ("toys", "ball", "cem", 400), ("toys", "ball", "cem", 410),
+]
 
 
 @pytest.fixture(scope="module")
@@ -48,53 +42,38 @@ def scenario(spark):
 
 def test_scenario_sessions(scenario):
     out = S.sessionize_events(scenario)
-    assert out.count() == 27
-    rows = S.session_table(scenario).collect()
-    assert len(rows) == 9
-    got = sorted((r.category, r.userId, r.sessionDurationSec, r.events) for r in rows)
-    assert got == sorted([
-        ("books", "user 100", 373, 8), ("books", "user 200", 225, 6),
-        ("mobile phones", "user 100", 72, 3), ("mobile phones", "user 100", 0, 1),
-        ("mobile phones", "user 300", 17, 2), ("notebooks", "user 100", 62, 2),
-        ("notebooks", "user 200", 143, 3), ("notebooks", "user 300", 0, 1),
-        ("notebooks", "user 300", 0, 1)])
+    assert out.count() == 14
+    got = sorted((r.category, r.userId, r.sessionDurationSec, r.events) for r in S.session_table(scenario).collect())
+    assert got == [("garden", "ana", 0, 1), ("garden", "ana", 200, 5), ("garden", "ben", 60, 2),
+                   ("toys", "ana", 50, 3), ("toys", "cem", 0, 1), ("toys", "cem", 10, 2)]
     starts = [r.sessionStartTime for r in S.order_sessionized(out).collect()]
     firsts = sorted({int((s - T0.replace(tzinfo=None)).total_seconds()) for s in starts})
-    assert firsts == [2, 303, 409, 685, 790, 898, 908, 933, 1210]
+    assert firsts == [0, 10, 50, 400, 600, 700]
 
 
 def test_scenario_category_reports(scenario):
     d = S.session_durations(scenario)
     mean = {r.category: r.medianDurationSec for r in E.category_session_duration(d).collect()}
-    assert mean == {"books": Decimal(299), "mobile phones": Decimal(30), "notebooks": Decimal(51)}
+    assert mean == {"garden": Decimal(87), "toys": Decimal(20)}
     med = {r.category: r.medianDurationSec for r in E.category_session_duration(d, "median").collect()}
-    assert med == {"books": Decimal(299), "mobile phones": Decimal(17), "notebooks": Decimal(31)}
+    assert med == {"garden": Decimal(60), "toys": Decimal(10)}
     usage = {(r.category, r.userId): (float(r.userSpentMin), r.bucket)
              for r in E.user_time_buckets(E.user_time_spent(d)).collect()}
-    assert usage == {
-        ("books", "user 100"): (6.22, 3), ("books", "user 200"): (3.75, 2),
-        ("mobile phones", "user 100"): (1.2, 2), ("mobile phones", "user 300"): (0.28, 1),
-        ("notebooks", "user 100"): (1.03, 2), ("notebooks", "user 200"): (2.38, 2),
-        ("notebooks", "user 300"): (0.0, 1)}
+    assert usage == {("garden", "ana"): (3.33, 2), ("garden", "ben"): (1.0, 2), ("toys", "ana"): (0.83, 1), ("toys", "cem"): (0.17, 1)}
     counts = {r.category: (r.less_than_1, r.from_1_to_5, r.more_than_5)
               for r in E.user_bucket_counts(E.user_time_buckets(E.user_time_spent(d))).collect()}
-    assert counts == {"books": (0, 1, 1), "mobile phones": (1, 1, 0), "notebooks": (1, 2, 0)}
+    assert counts == {"garden": (0, 2, 0), "toys": (2, 0, 0)}
 
 
 def test_scenario_ranking(scenario):
-    totals = {(r.category, r.product): r.totalTimeSpent
-              for r in P.product_time_spent(P.product_run_durations(P.product_runs(scenario))).collect()}
-    assert totals == {
-        ("books", "Scala for Dummies"): 213, ("books", "Sherlock Holmes, full collection"): 110,
-        ("books", "Java for Dummies"): 36, ("books", "Romeo and Juliet"): 0,
-        ("mobile phones", "iPhone 8"): 309, ("mobile phones", "iPhone 8 Plus"): 25,
-        ("mobile phones", "iPhone X"): 17, ("notebooks", "MacBook Air"): 312,
-        ("notebooks", "MacBook Pro 13"): 143, ("notebooks", "MacBook Pro 15"): 62}
-    ranked = P.rank_products(P.product_time_spent(P.product_run_durations(P.product_runs(scenario))))
-    assert P.top_products(ranked, 10).count() == 10
-    assert P.top_products(ranked, 2).count() == 6
+    totals = P.product_time_spent(P.product_run_durations(P.product_runs(scenario)))
+    assert {(r.category, r.product): r.totalTimeSpent for r in totals.collect()} == {
+        ("garden", "rake"): 440, ("garden", "hose"): 90, ("toys", "ball"): 400, ("toys", "kite"): 20}
+    ranked = P.rank_products(totals)
+    assert P.top_products(ranked, 10).count() == 4
+    assert P.top_products(ranked, 1).count() == 2
     order = [(r.category, r.product) for r in P.order_top_products(P.top_products(ranked, 2)).collect()]
-    assert order[:2] == [("books", "Scala for Dummies"), ("books", "Sherlock Holmes, full collection")]
+    assert order == [("garden", "rake"), ("garden", "hose"), ("toys", "ball"), ("toys", "kite")]
 
 
 def durations_of(spark, rows, **kw):
@@ -196,7 +175,7 @@ def test_ids_are_stable_across_calls_and_partitioning(spark, scenario):
     b = {(r.category, r.userId, r.eventTime, r.sessionId)
          for r in S.sessionize_events(scenario.repartition(5)).collect()}
     assert a == b
-    assert len({x[3] for x in a}) == 9
+    assert len({x[3] for x in a}) == 6
 
 
 def test_untimed_copies_are_separate_sessions(spark):
@@ -211,7 +190,7 @@ def test_bounds_from_ids_match_sessionize(spark, scenario):
     b = sorted((r.sessionId, r.sessionStartTime, r.sessionEndTime) for r in S.sessionize_events(scenario).collect())
     assert a == b
     first = S.add_session_bounds(ids, ordered=True).first()
-    assert int((first.sessionStartTime - T0.replace(tzinfo=None)).total_seconds()) == 2
+    assert int((first.sessionStartTime - T0.replace(tzinfo=None)).total_seconds()) == 0
 
 
 def test_report_previews_are_ordered(spark, data_root):
