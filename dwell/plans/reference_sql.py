@@ -30,28 +30,37 @@ sessions AS (
 )
 """
 
-# Product runs per user, ties ordered by product, category, eventType.
+# Product runs: a user's rows in order (time, then product, category and event type; unknown values
+# first) fall into islands of one product. Within an island the row's place among all rows and its
+# place among the product's rows grow alike, so their difference names the island. A row without a
+# product is an island of its own. Islands that open in one second end together.
 _RUNS = """
-WITH ev AS (
-  SELECT *, CAST(floor(epoch(eventTime)) AS BIGINT) AS sec FROM shop_events
+WITH placed AS (
+  SELECT *, CAST(floor(epoch(eventTime)) AS BIGINT) AS sec,
+         row_number() OVER (PARTITION BY userId ORDER BY eventTime NULLS FIRST, product NULLS FIRST,
+                            category NULLS FIRST, eventType NULLS FIRST) AS pos
+  FROM shop_events
+),
+named AS (
+  SELECT *, lag(product) OVER (PARTITION BY userId ORDER BY pos) AS prevProduct,
+         CASE WHEN product IS NULL THEN pos
+              ELSE pos - row_number() OVER (PARTITION BY userId, product ORDER BY pos) END AS island
+  FROM placed
 ),
-flagged AS (
-  SELECT *, CASE WHEN product = lag(product) OVER w THEN NULL ELSE sec END AS firstTS
-  FROM ev
-  WINDOW w AS (PARTITION BY userId ORDER BY eventTime NULLS FIRST, product NULLS FIRST,
-               category NULLS FIRST, eventType NULLS FIRST)
+islands AS (
+  SELECT userId, product, island, min(pos) AS opens, max(sec) AS lastSec,
+         CASE WHEN count(sec) = count(*) THEN min(sec) END AS sessionStart
+  FROM named GROUP BY userId, product, island
 ),
-started AS (
-  SELECT *, last_value(firstTS IGNORE NULLS) OVER (
-      PARTITION BY userId ORDER BY eventTime NULLS FIRST, product NULLS FIRST,
-      category NULLS FIRST, eventType NULLS FIRST
-      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sessionStart
-  FROM flagged
+closed AS (
+  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY opens) AS runNo,
+         max(lastSec) OVER (PARTITION BY userId, sessionStart) AS sessionEnd
+  FROM islands
 ),
 runs AS (
-  SELECT category, product, userId, eventTime, eventType, ingestTime, sessionStart,
-         max(sec) OVER (PARTITION BY userId, sessionStart) AS sessionEnd
-  FROM started
+  SELECT n.*, c.sessionStart, c.sessionEnd, c.runNo, CASE WHEN n.pos = c.opens THEN 1 ELSE 0 END AS isStart
+  FROM named n JOIN closed c ON n.userId IS NOT DISTINCT FROM c.userId
+    AND n.product IS NOT DISTINCT FROM c.product AND n.island = c.island
 ),
 durations AS (
   SELECT DISTINCT category, product, userId, sessionEnd - sessionStart AS sessionDurationSec FROM runs
@@ -185,39 +194,6 @@ sessions AS (
 )
 """
 
-# Run rows with run starts and the previous row's product.
-_RUN_ROWS = """
-WITH ev AS (
-  SELECT *, CAST(floor(epoch(eventTime)) AS BIGINT) AS sec FROM shop_events
-),
-flagged AS (
-  SELECT *, lag(product) OVER w AS prevProduct,
-         row_number() OVER w AS pos,
-         CASE WHEN product = lag(product) OVER w THEN NULL ELSE sec END AS firstTS,
-         CASE WHEN product = lag(product) OVER w THEN 0 ELSE 1 END AS isStart
-  FROM ev
-  WINDOW w AS (PARTITION BY userId ORDER BY eventTime NULLS FIRST, product NULLS FIRST,
-               category NULLS FIRST, eventType NULLS FIRST)
-),
-started AS (
-  SELECT *, last_value(firstTS IGNORE NULLS) OVER (
-      PARTITION BY userId ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sessionStart,
-      sum(isStart) OVER (PARTITION BY userId ORDER BY pos
-                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS runNo
-  FROM flagged
-),
-runs AS (
-  SELECT *, max(sec) OVER (PARTITION BY userId, sessionStart) AS sessionEnd FROM started
-),
-durations AS (
-  SELECT DISTINCT category, product, userId, sessionEnd - sessionStart AS sessionDurationSec FROM runs
-),
-totals AS (
-  SELECT category, product, CAST(sum(sessionDurationSec) AS BIGINT) AS totalTimeSpent
-  FROM durations GROUP BY category, product
-)
-"""
-
 DEDUPE_SHOP_EVENTS_SQL = "SELECT DISTINCT * FROM shop_events"
 
 EVENT_NULL_AUDIT_SQL = """
@@ -393,14 +369,14 @@ SELECT weekStart, category,
 FROM usage GROUP BY 1, 2
 """
 
-PRODUCT_TRANSITIONS_SQL = _RUN_ROWS + """
+PRODUCT_TRANSITIONS_SQL = _RUNS + """
 SELECT prevProduct AS fromProduct, product AS toProduct, count(*) AS transitions,
        count(DISTINCT userId) AS users
 FROM runs WHERE userId IS NOT NULL AND isStart = 1 AND product IS NOT NULL AND prevProduct IS NOT NULL
 GROUP BY 1, 2
 """
 
-NEXT_PRODUCT_TOP_SQL = _RUN_ROWS + """
+NEXT_PRODUCT_TOP_SQL = _RUNS + """
 , t AS (
   SELECT prevProduct AS fromProduct, product AS toProduct, count(*) AS transitions
   FROM runs WHERE userId IS NOT NULL AND isStart = 1 AND product IS NOT NULL AND prevProduct IS NOT NULL
@@ -412,14 +388,14 @@ SELECT * FROM (
   FROM t) WHERE rank <= 3
 """
 
-PRODUCT_RUN_SEQUENCES_SQL = _RUN_ROWS + """
+PRODUCT_RUN_SEQUENCES_SQL = _RUNS + """
 SELECT userId, CAST(to_timestamp(sessionStart) AT TIME ZONE 'UTC' AS DATE) AS runDate,
        list(product ORDER BY pos) AS products, count(*) AS runs
 FROM runs WHERE isStart = 1 AND sessionStart IS NOT NULL AND userId IS NOT NULL
 GROUP BY 1, 2
 """
 
-CROSS_CATEGORY_RUNS_SQL = _RUN_ROWS + """
+CROSS_CATEGORY_RUNS_SQL = _RUNS + """
 , per_run AS (
   SELECT userId, runNo, any_value(product) AS product, count(DISTINCT category) AS ncat
   FROM runs WHERE product IS NOT NULL GROUP BY userId, runNo
@@ -432,14 +408,14 @@ SELECT m.product, count(DISTINCT m.userId || '/' || m.runNo) + count(DISTINCT CA
 FROM mixed m GROUP BY m.product
 """
 
-PRODUCT_TIME_BY_BRAND_SQL = _RUN_ROWS + """
+PRODUCT_TIME_BY_BRAND_SQL = _RUNS + """
 SELECT t.category, c.brand, count(*) AS products, CAST(sum(t.totalTimeSpent) AS BIGINT) AS totalTimeSpent,
        count(*) FILTER (WHERE c.product IS NULL) AS unmatched
 FROM totals t LEFT JOIN product_catalog c ON c.product = t.product AND c.category = t.category
 GROUP BY 1, 2
 """
 
-TOP_PRODUCTS_PER_DAY_SQL = _RUN_ROWS + """
+TOP_PRODUCTS_PER_DAY_SQL = _RUNS + """
 , d AS (
   SELECT DISTINCT CAST(to_timestamp(sessionStart) AT TIME ZONE 'UTC' AS DATE) AS runDate, category, product,
          userId, sessionEnd - sessionStart AS dur
