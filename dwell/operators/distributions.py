@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwell.functions.measures import (HIGH_MINUTES, LOW_MINUTES, bucket_counts, null_safe_join,
+from dwell.functions.measures import (HIGH_MINUTES, LOW_MINUTES, bucket_counts,
                                       rounded_seconds, seconds_to_minutes, time_bucket)
 from dwell.functions.timecols import week_start
 from dwell.operators.sessions import SESSION_GAP_SECONDS, SESSION_KEYS, second_timeline
@@ -175,27 +175,13 @@ def weekly_bucket_counts(sessions: DataFrame, low: float = LOW_MINUTES,
     return bucket_counts(usage, ["weekStart", "category"])
 
 
-# Below this estimate a group's distinct users are counted exactly: one hash
-# collision in the sketch is already more than 5 % of a dozen users.
-EXACT_BELOW = 2000
+def approx_distinct_users(events: DataFrame, by: list[str], log2_size: int = 14) -> DataFrame:
+    """Distinct non-null users per group, from one mergeable sketch of ``2 ** log2_size`` cells each.
 
-
-def approx_distinct_users(events: DataFrame, by: list[str], rsd: float = 0.01,
-                          exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct non-null users per group: a HyperLogLog++ estimate for large groups.
-
-    Groups the sketch puts below ``exact_below`` users are recounted exactly
-    from their own rows only; for larger groups the sketch's relative standard
-    deviation ``rsd`` keeps the estimate within a few percent.
+    Small groups come out exact and large ones within a few percent, in a single scan.
     """
-    est = (events.groupBy(*by)
-           .agg(F.count("userId").alias("__n"),
-                F.approx_count_distinct("userId", rsd).cast("double").alias("approxUsers"))
-           .where(F.col("__n") > 0).drop("__n"))
-    small = est.where(F.col("approxUsers") < exact_below).select(*by)
-    exact = (null_safe_join(events.where(F.col("userId").isNotNull()), small, by, "left_semi")
-             .groupBy(*by).agg(F.countDistinct("userId").cast("double").alias("approxUsers")))
-    return est.where(F.col("approxUsers") >= exact_below).unionByName(exact)
+    return (events.where(F.col("userId").isNotNull()).groupBy(*by)
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", F.lit(log2_size))).cast("double").alias("approxUsers")))
 
 
 def sample_users(sessions: DataFrame, fraction: float = 0.01, seed: str = "dwell") -> DataFrame:
