@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwell.llm.tables import written
+
 BUCKET_ROWS = 4096
 
 
@@ -64,30 +66,38 @@ def mixed(documents: DataFrame, levels: Sequence[Column], weights: Mapping[tuple
     spark = documents.sparkSession
     keys = [f"__level{i}" for i in range(len(levels))]
     rows = documents.withColumns({k: F.coalesce(c.cast("string"), F.lit("")) for k, c in zip(keys, levels)}).withColumn("__tokens", estimated_tokens() if tokens is None else tokens)
-    slim = rows.select(*keys, "__tokens")
+    # the choice is made on ids and sizes; texts are only read again, never moved
+    slim = written(rows.select(*keys, "__tokens", _row_id().alias("__id")), "mix")
     # one row for each leaf of the tree
     leaves = {tuple(r[k] for k in keys): (r["n"], r["total"]) for r in slim.groupBy(*keys).agg(
         F.count("*").alias("n"), F.sum("__tokens").alias("total")).collect()}
     total = sum(t for _, t in leaves.values())
     budgets = leaf_budgets(total if budget is None else budget, {k: t * max_epochs for k, (_, t) in leaves.items()}, weights or {})
-    plan = [(*k, int(b // leaves[k][1]), float(b % leaves[k][1]), max(1, leaves[k][0] // BUCKET_ROWS)) for k, b in budgets.items()]
-    schema = ", ".join([*(f"{k} string" for k in keys), "__whole int", "__rest double", "__buckets int"])
-    order = F.xxhash64(F.lit(seed), "__whole", "doc_id", F.xxhash64("text"))
-    rows = (rows.join(spark.createDataFrame(plan, schema), keys).withColumn("__order", order)
+    plan = spark.createDataFrame(
+        [(*k, int(b // leaves[k][1]), float(b % leaves[k][1]), max(1, leaves[k][0] // BUCKET_ROWS)) for k, b in budgets.items()],
+        ", ".join([*(f"{k} string" for k in keys), "__whole int", "__rest double", "__buckets int"]))
+    order = F.xxhash64(F.lit(seed), "__whole", "__id")
+    slim = (slim.join(plan, keys).withColumn("__order", order)
             .withColumn("__bucket", F.floor((F.shiftright("__order", 33) + F.lit(2**30)) * F.col("__buckets") / F.lit(2**31)).cast("int")))
-    # where each range of the seeded order lies in the leaf's pass decides for nearly all rows
-    sums = rows.groupBy(*keys, "__bucket").agg(F.sum("__tokens").alias("__sum"))
-    before = F.sum("__sum").over(Window.partitionBy(*keys).orderBy("__bucket")) - F.col("__sum")
-    rows = rows.join(sums.withColumn("__before", before), [*keys, "__bucket"])
-    cut = (F.col("__before") < F.col("__rest")) & (F.col("__before") + F.col("__sum") > F.col("__rest"))
-    running = F.sum("__tokens").over(Window.partitionBy(*keys, "__bucket").orderBy("__order").rowsBetween(Window.unboundedPreceding, 0))
-    some = rows.where(cut).withColumn("__in", F.col("__before") + running <= F.col("__rest"))
-    every = rows.where(~cut).withColumn("__in", F.col("__before") + F.col("__sum") <= F.col("__rest")).unionByName(some)
-    uses = F.col("__whole") + F.col("__in").cast("int")
-    return (every.where(uses > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), uses - 1)))
+    # whole ranges of the seeded order first, then single documents in the range where the budget ends
+    sums = slim.groupBy(*keys, "__bucket").agg(F.sum("__tokens").alias("__sum"), F.max("__order").alias("__last"))
+    sums = sums.join(plan, keys).withColumn("__before", F.sum("__sum").over(Window.partitionBy(*keys).orderBy("__bucket")) - F.col("__sum"))
+    full = sums.where(F.col("__before") + F.col("__sum") <= F.col("__rest")).select(*keys, "__last")
+    ends = sums.where((F.col("__before") < F.col("__rest")) & (F.col("__before") + F.col("__sum") > F.col("__rest")))
+    running = F.sum("__tokens").over(Window.partitionBy(*keys, "__bucket").orderBy("__order"))
+    part = (slim.join(ends.select(*keys, "__bucket", "__before"), [*keys, "__bucket"]).withColumn("__upto", F.col("__before") + running)
+            .where(F.col("__upto") <= F.col("__rest")).select(*keys, F.col("__order").alias("__last")))
+    cuts = full.unionByName(part).groupBy(*keys).agg(F.max("__last").alias("__cut"))
+    rows = rows.withColumn("__id", _row_id()).join(written(plan.join(cuts, keys, "left"), "mix-cuts"), keys)
+    uses = F.col("__whole") + F.coalesce(order <= F.col("__cut"), F.lit(False)).cast("int")
+    return (rows.where(uses > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), uses - 1)))
             .select(*[F.col(f"`{c}`") for c in documents.columns if c != "epoch"], "epoch"))
 
 
+def _row_id() -> Column:
+    return F.xxhash64("doc_id", F.xxhash64("text"))
+
+
 def text_kind() -> Column:
     """A coarse domain by length: notes, articles and books."""
     size = F.coalesce(F.octet_length("text"), F.lit(0))
