@@ -11,17 +11,14 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dwell.llm.tables import written
 from dwell.llm.text import slices
@@ -39,7 +36,7 @@ def encoder(ranks_path: str) -> Callable[[str], bytes]:
     with open(ranks_path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
     bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: array("I", bpe.encode_ordinary(text)).tobytes()
+    return lambda text: bpe.encode_to_numpy(text).astype("<u4").tobytes()
 
 
 def tokenized_pieces(documents: DataFrame, sequence_length: int = 1024, end_id: int = 2,
@@ -201,20 +198,9 @@ def pack(pieces: DataFrame, sequence_length: int = 1024) -> DataFrame:
     Every row has a ``length`` from 1 to ``sequence_length``; other columns are kept.
     """
     spark = pieces.sparkSession
-    schema = T.StructType([*pieces.schema.fields, T.StructField("__part", T.IntegerType()), T.StructField("__nth", T.LongType())])
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), np.zeros(sequence_length + 1, np.int64)
-        for batch in batches:
-            length = batch.column("length").to_numpy()
-            order = np.argsort(length, kind="stable")
-            ranked = length[order]
-            nth = np.empty(len(length), np.int64)
-            nth[order] = seen[ranked] + np.arange(len(ranked)) - np.searchsorted(ranked, ranked)
-            seen += np.bincount(length, minlength=sequence_length + 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(length), part, np.int32)), pa.array(nth)], schema.names)
-
-    numbered = written(pieces.mapInArrow(number, schema), "pieces")
+    # places are found on ids and lengths, so the tokens move only once, to meet them
+    rows = written(pieces.withColumn("__id", F.monotonically_increasing_id()), "pieces")
+    numbered = rows.select("__id", "length", F.shiftright("__id", 33).alias("__part"))  # the id's upper bits name the writing task
     by_part = numbered.groupBy("length", "__part").count()
     before = by_part.select("length", "__part", (F.sum("count").over(
         Window.partitionBy("length").orderBy("__part")) - F.col("count")).alias("__before"))
@@ -229,9 +215,11 @@ def pack(pieces: DataFrame, sequence_length: int = 1024) -> DataFrame:
         base += times
     # one row for each item of each filling: bounded by the sequence length, not by the corpus
     places = F.broadcast(spark.createDataFrame(slots, "length long, `from` long, until long, shift long, offset long"))
-    ranked = numbered.join(before, ["length", "__part"]).withColumn("__rank", F.col("__before") + F.col("__nth"))
+    nth = F.row_number().over(Window.partitionBy("length", "__part").orderBy("__id")) - 1
+    ranked = numbered.withColumn("__nth", nth).join(before, ["length", "__part"]).withColumn("__rank", F.col("__before") + F.col("__nth"))
     placed = ranked.join(places, (ranked["length"] == places["length"]) & (F.col("__rank") >= F.col("from")) & (F.col("__rank") < F.col("until")))
-    return placed.select(*[ranked[f"`{c}`"] for c in pieces.columns], (F.col("shift") + F.col("__rank")).alias("sequence_id"), "offset")
+    placed = placed.select("__id", (F.col("shift") + F.col("__rank")).alias("sequence_id"), "offset")
+    return rows.join(placed, "__id").drop("__id")
 
 
 def packed_digests(documents: DataFrame, sequence_length: int = 1024) -> DataFrame:
