@@ -35,13 +35,12 @@ def chunk_starts(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, counts
 
 
-def chunk_bytes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An array with one row of byte codes per chunk, ended by code 256, and the counts."""
-    starts, counts = chunk_starts(bounds)
-    ends = np.repeat(bounds[1:], counts)
+def chunk_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One row of byte codes per chunk; code 256 fills it up after the end of its text."""
+    if not len(data):
+        return np.full((len(starts), CHUNK), 256, np.int16)
     at = starts[:, None] + np.arange(CHUNK)
-    padded = np.append(data, np.uint8(0)).astype(np.int16)
-    return np.where(at < ends[:, None], padded[np.minimum(at, len(data))], np.int16(256)), counts
+    return np.where(at < ends[:, None], data[np.minimum(at, len(data) - 1)], np.int16(256))
 
 
 @dataclass
@@ -66,8 +65,10 @@ class QualityModel:
 
     def scores(self, column: pa.Array) -> np.ndarray:
         data, bounds = utf8(column)
-        chunks, counts = chunk_bytes(data, bounds)
-        top = np.concatenate([self.responses(chunks[i:i + 256]).max(axis=1) for i in range(0, len(chunks), 256)])
+        starts, counts = chunk_starts(bounds)
+        ends = np.repeat(bounds[1:], counts)
+        top = np.concatenate([self.responses(chunk_bytes(data, starts[i:i + 256], ends[i:i + 256])).max(axis=1)
+                              for i in range(0, len(starts), 256)])
         logit = self.features(top, counts) @ self.weights + self.bias
         return 1 / (1 + np.exp(-np.clip(logit.astype(np.float64), -30, 30)))
 
@@ -97,10 +98,10 @@ def fit_quality(texts: list[str], labels: np.ndarray, seed: int = 5, epochs: int
             batch = order[i:i + 64]
             pieces, counts = [], []
             for j in batch:
-                own, _ = chunk_bytes(encoded[j], np.array([0, len(encoded[j])]))
+                own, _ = chunk_starts(np.array([0, len(encoded[j])]))
                 if len(own) > chunks_per_text:
                     own = own[rng.choice(len(own), chunks_per_text, replace=False)]
-                pieces.append(own)
+                pieces.append(chunk_bytes(encoded[j], own, np.full(len(own), len(encoded[j]))))
                 counts.append(len(own))
             chunks, counts = np.concatenate(pieces), np.array(counts)
             response = model.responses(chunks)
