@@ -64,16 +64,27 @@ def test_session_table_rerun_replaces(spark, data_root, tmp_path):
     assert T.publish_session_table(events, target).count() == first
 
 
-def test_rollup_rebuilds_one_day(spark, data_root, tmp_path):
-    import datetime as dt
-    from dwell.sources.events import read_shop_events
-    events = read_shop_events(spark, f"{data_root}/sf0.001")
-    target = str(tmp_path / "rollup")
-    T.rebuild_daily_rollup(events, target)
-    before = rows_of_spark(T.read_daily_rollup(spark, target))
-    T.rebuild_daily_rollup(events, target, [dt.date(2024, 3, 5)])
-    after = rows_of_spark(T.read_daily_rollup(spark, target))
-    assert before == after
+def test_rollup_rebuilds_only_the_chosen_days(spark, tmp_path):
+    from datetime import date, datetime, timezone
+    from dwell.sources.events import LANDED_SCHEMA
+
+    def events(*days):  # made up for the test: on each day one user with one session of 60 s
+        times = [datetime(2024, 3, d, 10, m, tzinfo=timezone.utc) for d in days for m in (0, 1)]
+        return spark.createDataFrame([("garden", "Rake", "U1", t, "view", t) for t in times], LANDED_SCHEMA)
+
+    def days():
+        return {r.startDate.day: (r.sessions, r.users, r.totalDurationSec, int(r.meanDurationSec))
+                for r in T.read_daily_rollup(spark, target).collect()}
+
+    target, one = str(tmp_path / "rollup"), (1, 1, 60, 60)
+    T.rebuild_daily_rollup(events(5, 6, 7), target)
+    assert days() == {5: one, 6: one, 7: one}
+    # The 5th has no sessions any more, the 6th twice as many users; the 7th and 8th are not rebuilt.
+    changed = events(6, 8).unionByName(events(6).replace("U1", "U2", "userId"))
+    T.rebuild_daily_rollup(changed, target, [date(2024, 3, 5), date(2024, 3, 6)])
+    assert days() == {6: (2, 2, 120, 60), 7: one}
+    T.rebuild_daily_rollup(changed, target)
+    assert days() == {6: (2, 2, 120, 60), 8: one}
 
 
 def test_file_reader_binds_by_position(spark, tmp_path):
