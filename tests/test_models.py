@@ -57,12 +57,21 @@ def auc(labels, scores):
 
 
 def test_purchase_propensity_beats_chance_on_held_out_sessions(spark, data_root):
-    rows = reports.purchase_propensity(spark, f"{data_root}/sf0.01").collect()
+    scored = reports.purchase_propensity(spark, f"{data_root}/sf0.01").collect()
+    rows = [r for r in scored if r.heldOut]
+    assert 0 < len(rows) < len(scored)
     labels = [int(r.label) for r in rows]
     assert 0 < sum(labels) < len(labels)
     assert auc(labels, [r.probability for r in rows]) > 0.6
 
 
+def test_dense_ids_number_every_value_once(spark):
+    values = spark.createDataFrame([(f"v{i % 50}",) for i in range(200)] + [(None,)], "v string")
+    ids = M.dense_ids(values, "v", "n")
+    assert sorted(r.n for r in ids.collect()) == list(range(50))
+    assert ids.join(ids.withColumnRenamed("n", "m"), "v").where("n <> m").count() == 0
+
+
 def test_recommendations_are_ten_known_products_per_user(spark):
     # Made-up implicit feedback: two taste groups.
     rows = ([(f"a{u}", f"p{p}", 100 + p) for u in range(12) for p in range(0, 8)]
