@@ -17,7 +17,6 @@ from dwell.operators.sessions import SESSION_GAP_SECONDS, SESSION_KEYS, second_t
 PERCENTILES = [0.5, 0.9, 0.99]
 GAP_CANDIDATES = [60, 300, 900, 1800, 3600]
 HISTOGRAM_OPEN_BIN = 60
-APPROX_ACCURACY = 10000
 
 
 def duration_percentiles(sessions: DataFrame) -> DataFrame:
@@ -35,14 +34,20 @@ def duration_percentiles(sessions: DataFrame) -> DataFrame:
                                               enumerate(["p50", "p90", "p99"])]))
 
 
-def approx_duration_quantiles(sessions: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Approximate p50, p90, p99 per category with rank error about 1/accuracy of n."""
-    p = F.percentile_approx("sessionDurationSec", [float(x) for x in PERCENTILES], accuracy)
-    return (sessions.where(F.col("sessionDurationSec").isNotNull())
-            .groupBy("category")
-            .agg(F.count(F.lit(1)).alias("sessions"), p.alias("__p"))
-            .select("category", "sessions", *[F.col("__p")[i].cast("bigint").alias(n) for i, n in
-                                              enumerate(["p50", "p90", "p99"])]))
+def approx_duration_quantiles(sessions: DataFrame) -> DataFrame:
+    """p50, p90, p99 per category as durations that occur: those at the whole positions nearest p(n-1).
+
+    Sessions are counted per distinct duration first. A category has no more of those
+    than seconds in its time span, so its sessions are never sorted as a whole.
+    """
+    counts = (sessions.where(F.col("sessionDurationSec").isNotNull())
+              .groupBy("category", "sessionDurationSec").agg(F.count(F.lit(1)).alias("__n")))
+    upto = Window.partitionBy("category").orderBy("sessionDurationSec").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (counts.withColumn("__upto", F.sum("__n").over(upto))
+              .withColumn("sessions", F.sum("__n").over(Window.partitionBy("category"))))
+    return placed.groupBy("category", "sessions").agg(*[
+        F.min(F.when(F.col("__upto") > F.round((F.col("sessions") - 1) * p), F.col("sessionDurationSec"))).alias(n)
+        for p, n in zip(PERCENTILES, ["p50", "p90", "p99"])])
 
 
 def duration_histogram(sessions: DataFrame, open_bin: int = HISTOGRAM_OPEN_BIN) -> DataFrame:
@@ -81,27 +86,22 @@ def inter_event_gaps(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
 def gap_sensitivity(events: DataFrame, gaps: list[int] | None = None) -> DataFrame:
     """Sessions and mean duration per category for several inactivity gaps.
 
-    The per-second timeline is built once; one window pass computes the session
-    start for every candidate gap, and each gap's sessions are then grouped.
-    Rows without time are one session each under every gap.
+    A session starts at every step of the per-second timeline that reaches the gap,
+    and the other steps add up to the time inside sessions, so one pass over the steps
+    answers every gap. Rows without time are one session each under every gap.
     """
     gaps = gaps or GAP_CANDIDATES
-    timeline = second_timeline(events, None, SESSION_KEYS)
     w = Window.partitionBy(*SESSION_KEYS).orderBy("sec")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    marked = timeline.withColumn("__prev", F.lag("sec").over(w))
-    for g in gaps:
-        opens = F.col("__prev").isNull() | ((F.col("sec") - F.col("__prev")) >= g)
-        marked = marked.withColumn(f"__s{g}", F.max(F.when(opens, F.col("sec"))).over(upto))
-    starts = F.array(*[F.struct(F.lit(g).alias("gapSec"), F.col(f"__s{g}").alias("startSec"))
-                       for g in gaps])
-    per_gap = (marked.select(*SESSION_KEYS, "sec", F.explode(starts).alias("s"))
-               .select(*SESSION_KEYS, "sec", "s.gapSec", "s.startSec"))
-    timed = (per_gap.groupBy("gapSec", *SESSION_KEYS, "startSec")
-             .agg((F.max("sec") - F.col("startSec")).alias("d"))
-             .groupBy("gapSec", "category")
-             .agg(F.count(F.lit(1)).alias("sessions"), F.sum("d").alias("dsum"),
-                  F.count("d").alias("dn")))
+    steps = second_timeline(events, None, SESSION_KEYS).select(
+        "category", (F.col("sec") - F.lag("sec").over(w)).alias("step"))
+    inside = {g: F.coalesce(F.col("step") < g, F.lit(False)) for g in gaps}
+    per_category = steps.groupBy("category").agg(
+        *[F.count(F.when(~inside[g], 1)).alias(f"n{g}") for g in gaps],
+        *[F.sum(F.when(inside[g], F.col("step")).otherwise(0)).alias(f"d{g}") for g in gaps])
+    timed = (per_category.select("category", F.explode(F.array(*[
+        F.struct(F.lit(g).alias("gapSec"), F.col(f"n{g}").alias("sessions"), F.col(f"d{g}").alias("dsum"))
+        for g in gaps])).alias("g"))
+        .select("g.gapSec", "category", "g.sessions", "g.dsum", F.col("g.sessions").alias("dn")))
     untimed = (events.where(F.col("eventTime").isNull()).groupBy("category")
                .agg(F.count(F.lit(1)).alias("sessions"))
                .select(F.explode(F.array(*[F.lit(g) for g in gaps])).alias("gapSec"), "category",

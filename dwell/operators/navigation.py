@@ -59,11 +59,12 @@ def cross_category_runs(run_rows: DataFrame) -> DataFrame:
                .groupBy("userId", "runKey", "product")
                .agg(F.collect_set("category").alias("cats"))
                .where(F.size("cats") >= 2))
-    per_product = per_run.groupBy("product").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.count_distinct(F.coalesce(F.col("userId"), F.lit("\u0000null"))).alias("users"),
-        F.array_distinct(F.flatten(F.collect_list("cats"))).alias("__cats"))
-    return per_product.select("product", "runs", "users", F.size("__cats").cast("bigint").alias("categories"))
+    # one row for each category of each run; the first one stands for the run
+    return (per_run.select("product", "userId", F.posexplode("cats").alias("nth", "category"))
+            .groupBy("product").agg(
+                F.count(F.when(F.col("nth") == 0, 1)).alias("runs"),
+                F.count_distinct(F.coalesce(F.col("userId"), F.lit("\u0000null"))).alias("users"),
+                F.count_distinct("category").alias("categories")))
 
 
 def time_by_brand(totals: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -163,10 +163,11 @@ def run_rows(events: DataFrame, with_run_key: bool = True,
     )
 
 
-def product_runs(events: DataFrame, tie_break: tuple[str, ...] = DEFAULT_TIE_BREAK) -> DataFrame:
+def product_runs(events: DataFrame, tie_break: tuple[str, ...] = ("product",)) -> DataFrame:
     """Every input row plus ``sessionStart`` and ``sessionEnd`` (bigint epoch seconds).
 
-    ``tie_break`` orders events with equal ``eventTime`` within a user.
+    ``tie_break`` orders events with equal ``eventTime`` within a user. Rows of equal time
+    and product have the same bounds in any order, so further columns need no sorting.
     """
     return run_rows(events, with_run_key=False, tie_break=tie_break).select(
         *events.columns, "sessionStart", "sessionEnd")

@@ -171,7 +171,8 @@ def _run_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves between consecutive product runs."""
-    return N.product_transitions(P.run_rows(_events(spark, tables_dir), with_run_key=False))
+    known = _events(spark, tables_dir).where(F.col("userId").isNotNull())
+    return N.product_transitions(P.run_rows(known, with_run_key=False, tie_break=("product",)))
 
 
 def next_product_top(spark: SparkSession, tables_dir: str) -> DataFrame:

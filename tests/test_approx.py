@@ -36,9 +36,9 @@ def test_approx_quantiles_within_one_percent_rank(spark, tables):
         assert r.sessions == n
         for p, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             positions = [i for i, x in enumerate(xs) if x == v]
-            # With fewer than 100 sessions no position may lie within 0.01 n of
-            # p(n-1); one position of slack is the best any answer can do there.
-            assert positions and min(abs(i - p * (n - 1)) for i in positions) <= max(0.01 * n, 1) + 1e-9
+            # Where no whole position lies within 0.01 n of p(n-1), the nearest one is wanted.
+            nearest = min(abs(i - p * (n - 1)) for i in range(n))
+            assert positions and min(abs(i - p * (n - 1)) for i in positions) <= max(0.01 * n, nearest) + 1e-9
 
 
 def test_approx_top_products_within_bounds(spark, tables):
