@@ -66,9 +66,13 @@ class QualityModel:
     def scores(self, column: pa.Array) -> np.ndarray:
         data, bounds = utf8(column)
         starts, counts = chunk_starts(bounds)
+        data = data.astype(np.int16)
         ends = np.repeat(bounds[1:], counts)
-        top = np.concatenate([self.responses(chunk_bytes(data, starts[i:i + 256], ends[i:i + 256])).max(axis=1)
-                              for i in range(0, len(starts), 256)])
+        top = []
+        for i in range(0, len(starts), 4096):
+            chunks = chunk_bytes(data, starts[i:i + 4096], ends[i:i + 4096])
+            top += [self.responses(chunks[j:j + 256]).max(axis=1) for j in range(0, len(chunks), 256)]
+        top = np.concatenate(top)
         logit = self.features(top, counts) @ self.weights + self.bias
         return 1 / (1 + np.exp(-np.clip(logit.astype(np.float64), -30, 30)))
 
