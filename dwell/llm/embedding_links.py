@@ -12,6 +12,7 @@ spanning set of them leaves a task to be joined into components.
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -164,16 +165,14 @@ class SmallWorld:
             hit[edge] = True
         return np.flatnonzero(hit)
 
-    def linked(self, queries: np.ndarray, least: float, beam: int) -> list[np.ndarray]:
-        """For each query, the vectors found with cosine ``least`` or more."""
-        out = []
+    def linked(self, queries: np.ndarray, least: float, beam: int) -> Iterator[np.ndarray]:
+        """For each query in turn, the vectors found with cosine ``least`` or more."""
         slack = least - 1e-5  # single precision here; callers verify in double
         for i in range(0, len(queries), 512):
             found, sims = self.search(queries[i:i + 512], beam)
             for q, f, s in zip(queries[i:i + 512], found, sims):
                 start = f[(s >= slack) & (f >= 0)]
-                out.append(self.within(q, start, slack) if len(start) else start)
-        return out
+                yield self.within(q, start, slack) if len(start) else start
 
 
 def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float, recall: float, sample: int = 64) -> int:
@@ -203,63 +202,88 @@ def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         low = new
 
 
+@dataclass
+class Spanning:
+    """Links taken in one query at a time, cut down to a spanning set as they pile up."""
+
+    a: list[np.ndarray]
+    b: list[np.ndarray]
+    pending: int = 0
+
+    def add(self, node: int, found: np.ndarray, most: int = 1 << 20) -> None:
+        self.a.append(np.full(len(found), node))
+        self.b.append(found)
+        self.pending += len(found)
+        if self.pending > most:
+            a, b = self.links()
+            self.a, self.b, self.pending = [a], [b], 0
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each linked id but the smallest of its group, with that smallest id."""
+        node, low = _spanning(np.concatenate(self.a), np.concatenate(self.b))
+        return node[node != low], low[node != low]
+
+
 def near_duplicates(vectors: DataFrame, least: float = 0.9, recall: float = 0.99, shard_rows: int = 32768,
                     query_rows: int = 8192) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every vector, linked at cosine ``least`` or more.
 
     Cosines are verified in double precision. Vectors that are null, zero or hold null
     or non-finite components link with nothing. Repeated rows of one id count once; rows
-    without an id are left out.
+    without an id are left out. Equal vectors are compared once, for the smallest of
+    their ids, and count as often as they occur.
     """
     every = vectors.where("vec_id is not null")
     usable = finite() & F.exists("embedding", lambda x: x != 0)
     rows = written(every.where(usable).select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
                    .dropDuplicates(["vec_id"]), "vectors")
-    total = rows.count()
+    single = written(rows.groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.count("vec_id").alias("n")), "distinct")
+    total = single.count()
     shards, blocks = max(1, -(-total // shard_rows)), max(1, -(-total // query_rows))
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
-        ids, x = table["vec_id"].to_numpy(), matrix(table["v"])
+        ids, copies, x = table["vec_id"].to_numpy(), table["n"].to_numpy(), matrix(table["v"])
         order = np.random.default_rng(17).permutation(len(ids))
         x = (x / np.abs(x).max(axis=1, keepdims=True))[order]
         x /= np.linalg.norm(x, axis=1, keepdims=True)
         graph = SmallWorld.build(x.astype(np.float32))
         beam = audited_beam(graph, graph.vectors, least, recall)
         return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()),
-                         "graph": pa.array([pickle.dumps((ids[order], x, graph.links, beam), 5)], pa.binary())})
+                         "graph": pa.array([pickle.dumps((ids[order], copies[order], x, graph.links, beam), 5)], pa.binary())})
 
-    graphs = written(rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    graphs = written(single.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
                      .groupBy("shard").applyInArrow(build, "shard int, graph binary"), "graphs")
-    asked = rows.select("vec_id", "v", F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(blocks)).cast("int").alias("block"),
+    asked = single.select("vec_id", "v", F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(blocks)).cast("int").alias("block"),
                         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    copies = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    shared = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def query(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
             return pa.table({n: pa.array([], pa.int64()) for n in ("vec_id", "n_links", "a", "b")})
-        ids, x, links, beam = pickle.loads(right["graph"][0].as_py())
+        ids, copies, x, links, beam = pickle.loads(right["graph"][0].as_py())
         graph = SmallWorld(x.astype(np.float32), links)
         own, q = left["vec_id"].to_numpy(), matrix(left["v"])
         q = q / np.abs(q).max(axis=1, keepdims=True)
         q /= np.linalg.norm(q, axis=1, keepdims=True)
-        counts, a, b = np.zeros(len(own), np.int64), [own[:0]], [own[:0]]
+        counts, spanning = np.zeros(len(own), np.int64), Spanning([own[:0]], [own[:0]])
         for i, found in enumerate(graph.linked(q.astype(np.float32), least, beam)):
-            found = ids[found[x[found] @ q[i] >= least]]
-            found = found[found != own[i]]
-            counts[i] = len(found)
-            a.append(np.full(len(found), own[i]))
-            b.append(found)
-        node, low = _spanning(np.concatenate(a), np.concatenate(b))
-        apart = node != low
-        zero = np.zeros(apart.sum(), np.int64)
-        return pa.table({"vec_id": np.append(own, node[apart]), "n_links": np.append(counts, zero),
-                         "a": np.append(own, node[apart]), "b": np.append(own, low[apart])})
-
-    found = written(asked.groupBy("shard", "block").cogroup(copies.groupBy("shard", "block"))
+            found = found[(x[found] @ q[i] >= least) & (ids[found] != own[i])]
+            counts[i] = copies[found].sum()
+            spanning.add(own[i], ids[found])
+        a, b = spanning.links()
+        return pa.table({"vec_id": np.append(own, a), "n_links": np.append(counts, np.zeros(len(a), np.int64)),
+                         "a": np.append(own, a), "b": np.append(own, b)})
+
+    found = written(asked.groupBy("shard", "block").cogroup(shared.groupBy("shard", "block"))
                     .applyInArrow(query, "vec_id long, n_links long, a long, b long"), "links")
-    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("near"))
     joined = components(found.select("a", "b")).withColumnRenamed("id", "vec_id")
-    return (every.select("vec_id").distinct().join(counts, "vec_id", "left").join(joined, "vec_id", "left")
+    groups = (single.join(counts, "vec_id").join(joined, "vec_id", "left")
+              .select(F.col("vec_id").alias("first"), (F.col("near") + F.col("n") - 1).alias("n_links"),
+                      F.coalesce("component", "vec_id").alias("component_id")))
+    first = (rows.join(single.where("n > 1").select("v", F.col("vec_id").alias("first")), "v", "left")
+             .select("vec_id", F.coalesce("first", "vec_id").alias("first")))
+    component = F.coalesce("component_id", "vec_id")
+    return (every.select("vec_id").distinct().join(first, "vec_id", "left").join(groups, "first", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"),
-                    (F.coalesce("component", "vec_id") == F.col("vec_id")).alias("kept")))
+                    component.alias("component_id"), (component == F.col("vec_id")).alias("kept")))

@@ -42,6 +42,7 @@ def test_linked_embeddings_match_brute_force(spark):
     assert len(got) == len(rows)
     assert sum(r["n_links"] for r in got.values()) >= 0.97 * links.sum()
     assert {r["component_id"] for i, r in got.items() if 50 <= i < 90} == {50} and got[9]["n_links"] == 0
+    assert {(r["component_id"], r["n_links"]) for i, r in got.items() if 100 <= i < 110} == {(100, 9)}
     assert all(r["kept"] == (i == r["component_id"]) for i, r in got.items())
     assert embedding_links.near_duplicates(table(spark, rows).where("false")).count() == 0
 
@@ -54,3 +55,12 @@ def test_graph_search_finds_nearly_all_neighbours():
     beam = embedding_links.audited_beam(graph, x, 0.9, 0.99)
     found = sum(map(len, graph.linked(x, 0.9, beam)))
     assert found >= 0.97 * (x @ x.T >= 0.9).sum()
+
+
+def test_links_of_a_large_group_are_cut_to_a_spanning_set():
+    spanning = embedding_links.Spanning([], [])
+    for node in range(50):
+        spanning.add(node, np.delete(np.arange(50), node), most=200)
+        assert spanning.pending <= 250
+    a, b = spanning.links()
+    assert a.tolist() == list(range(1, 50)) and set(b) == {0}
