@@ -58,6 +58,20 @@ def second_timeline(events: DataFrame, gap_seconds: int | None = SESSION_GAP_SEC
     return per_second.withColumn("startSec", start)
 
 
+def joined_intervals(intervals: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                     keys: list[str] | None = None) -> DataFrame:
+    """Intervals ``startSec`` to ``endSec`` with ``groupSec``, the first second of the session they form.
+
+    An interval joins the session before it unless it starts ``gap_seconds`` or more
+    after the furthest end so far.
+    """
+    w = Window.partitionBy(*(keys or SESSION_KEYS)).orderBy("startSec", "endSec")
+    furthest = F.max("endSec").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("furthest").isNull() | (F.col("startSec") - F.col("furthest") >= gap_seconds)
+    start = F.max(F.when(opens, F.col("startSec"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return intervals.withColumn("furthest", furthest).withColumn("groupSec", start).drop("furthest")
+
+
 def timed_session_id(keys: list[str], start_sec: str | Column = "startSec") -> Column:
     """Id of a timed session: its keys and its first whole second."""
     return stable_id(*keys, F.lit("t"), start_sec)
