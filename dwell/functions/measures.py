@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwell.functions.timecols import col_
@@ -39,6 +39,12 @@ def time_bucket(minutes: str | Column, low: float = LOW_MINUTES, high: float = H
     )
 
 
+def register_time_bucket(spark: SparkSession, name: str = "time_bucket") -> None:
+    """Make ``time_bucket`` callable from SQL in this session, as ``name(minutes, low, high)``."""
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(minutes DOUBLE, low DOUBLE, high DOUBLE) RETURNS INT
+        RETURN CASE WHEN minutes < low THEN 1 WHEN minutes <= high THEN 2 WHEN minutes > high THEN 3 END""")
+
+
 def bucket_counts(usage: DataFrame, by: list[str], bucket_col: str = "bucket",
                   user_col: str = "userId") -> DataFrame:
     """Count non-null users per bucket code; an empty bucket is 0."""

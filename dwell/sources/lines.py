@@ -39,11 +39,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` is null for a valid line.
     """
+    return _with_reason(lines.where(F.col("lineNo") > 1))
+
+
+def _with_reason(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("line"), "\t", -1)
     n = F.size(fields)
-    data = (lines.where(F.col("lineNo") > 1)
-            .withColumn("__f", fields)
-            .withColumn("__n", n))
+    data = lines.withColumn("__f", fields).withColumn("__n", n)
     f = [F.col("__f")[i] for i in range(5)]
     parsed = parse_utc_time(f[3])
     reason = (F.when(F.col("line") == "", "empty_line")
@@ -71,22 +73,14 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 
 def file_audit(lines: DataFrame) -> DataFrame:
     """One load report per file: header check, line counts, valid and rejected rows, time range."""
-    headers = (lines.where(F.col("lineNo") == 1)
-               .select("path", (F.col("line") == F.lit(EXPECTED_HEADER)).alias("headerExact")))
-    counts = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
-    data = (classify_lines(lines).groupBy("path")
-            .agg(F.count(F.lit(1)).alias("dataLines"),
-                 F.count(F.when(F.col("reason").isNull(), 1)).alias("validRows"),
-                 F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejectedRows"),
-                 F.min(F.when(F.col("reason").isNull(), F.col("eventTime"))).alias("firstEventTime"),
-                 F.max(F.when(F.col("reason").isNull(), F.col("eventTime"))).alias("lastEventTime")))
-    out = counts.join(headers, "path", "left").join(data, "path", "left")
-    return out.select(
-        "path", "lines", F.coalesce(F.col("headerExact"), F.lit(False)).alias("headerExact"),
-        F.coalesce(F.col("dataLines"), F.lit(0)).cast("bigint").alias("dataLines"),
-        F.coalesce(F.col("validRows"), F.lit(0)).cast("bigint").alias("validRows"),
-        F.coalesce(F.col("rejectedRows"), F.lit(0)).cast("bigint").alias("rejectedRows"),
-        "firstEventTime", "lastEventTime")
+    data, valid = F.col("lineNo") > 1, F.col("reason").isNull()
+    header = F.when(F.col("lineNo") == 1, F.col("line") == EXPECTED_HEADER)
+    return _with_reason(lines).groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.max(header), F.lit(False)).alias("headerExact"),
+        F.count(F.when(data, 1)).alias("dataLines"), F.count(F.when(data & valid, 1)).alias("validRows"),
+        F.count(F.when(data & ~valid, 1)).alias("rejectedRows"),
+        F.min(F.when(data & valid, F.col("eventTime"))).alias("firstEventTime"),
+        F.max(F.when(data & valid, F.col("eventTime"))).alias("lastEventTime"))
 
 
 def read_event_files(spark: SparkSession, paths: str | list[str], delimiter: str = "\t",

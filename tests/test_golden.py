@@ -201,3 +201,21 @@ def test_report_previews_are_ordered(spark, data_root):
     starts = [r.sessionStartTime for r in out.previews["sessions"]]
     assert starts == sorted(starts, key=lambda t: (t is not None, t))
     assert out.top_products.count() > 0
+
+
+def test_report_outputs_have_the_values_of_their_own_queries(spark, data_root):
+    from dwell.plans import reference_sql as R
+    from dwell.plans.report import run_session_report
+    from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
+    tables = f"{data_root}/odd"
+    out = run_session_report(spark, tables, preview_rows=1)
+    for got, sql in ((out.category_duration, R.CATEGORY_SESSION_DURATION_SQL),
+                     (out.bucket_counts, R.USER_BUCKET_COUNTS_SQL), (out.top_products, R.TOP_PRODUCTS_SQL)):
+        assert_same_rows(rows_of_spark(got), rows_of_duck(duck(tables), sql, got.columns))
+
+
+def test_time_bucket_in_sql(spark):
+    from dwell.functions.measures import register_time_bucket
+    register_time_bucket(spark)
+    got = spark.sql("SELECT time_bucket(m, 1, 5) FROM VALUES (0.99), (1.00), (5.00), (5.01), (NULL) AS t(m)").collect()
+    assert [r[0] for r in got] == [1, 2, 2, 3, None]
