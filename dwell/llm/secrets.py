@@ -28,9 +28,10 @@ _ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = ("passw", "secret", "token", "api")
-# Further names whose values are priced.
-_CONTEXT = re.compile(r"""(?i:\b(?:pwd|pass(?:phrase|code)?|login|credentials?|(?:private|access|client|auth)[_-]?key))\b["']?\s{0,4}[:=]\s{0,4}["']?([^\s"',;]+)""", re.ASCII)
-_CONTEXT_NAMES = ("pwd", "pass", "login", "credential", "key")
+# Names whose values are priced whole: up to white space, a closing quote, or a separator before white space or another name.
+_CONTEXT = re.compile(r"""(?i:password|passwd|secret|token|api_?key|\b(?:pwd|pass(?:phrase|code)?|login|credentials?|(?:private|access|client|auth)[_-]?key))\b["']?\s*[:=]\s*
+    (?:"([^\s"]+)|'([^\s']+)|((?:[^\s"',;&]|["'](?=\w)|[,;&](?!\s|["']|$|[\w.-]+["']?[:=]))+))""", re.ASCII | re.VERBOSE)
+_CONTEXT_NAMES = ("pwd", "pass", "login", "credential", "key", "secret", "token")
 
 # Words that guessers try first, most common first.
 COMMON_WORDS = ("password", "admin", "welcome", "letmein", "login", "master", "dragon", "monkey", "secret",
@@ -69,39 +70,44 @@ def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
         if m := _DATE.match(value, i):
             offer(m.end(), here + (2.1 if m.end() - i == 4 else 4.6))
         if i + 2 < len(value):
-            run = i + 1
-            while run < len(value) and value[run] == value[i]:
+            # each is followed only from where it begins, so long values take linear time
+            run = walk = i + 1
+            while (i == 0 or value[i - 1] != value[i]) and run < len(value) and value[run] == value[i]:
                 run += 1
-            if run - i >= 3 and (i == 0 or value[i - 1] != value[i]):
+            if run - i >= 3:
                 offer(run, here + single + math.log10(run - i))
-            walk = i + 1
-            while walk < len(value) and (low[walk - 1], low[walk]) in _NEXT:
+            while (i == 0 or (low[i - 1], low[i]) not in _NEXT) and walk < len(value) and (low[walk - 1], low[walk]) in _NEXT:
                 walk += 1
-            if walk - i >= 3 and (i == 0 or (low[i - 1], low[i]) not in _NEXT):
+            if walk - i >= 3:
                 offer(walk, here + 1.5 + math.log10(walk - i))
             for size in (2, 3, 4):  # a block that repeats at once
                 block, again = value[i:i + size], i + size
+                if i >= size and value.startswith(block, i - size):
+                    continue
                 while again < len(value) and value.startswith(block, again):
                     again += size
-                if again - i >= 2 * size and not (i >= size and value.startswith(block, i - size)):
+                if again - i >= 2 * size:
                     offer(again, here + size * single + math.log10((again - i) / size))
     return best[-1]
 
 
 def secret_spans(text: str, min_cost: float = 8.0) -> list[tuple[str, int, int]]:
     """All spans of a text, by start and then kind."""
-    found, values, low = [], {}, text.lower() if ":" in text or "=" in text else ""
+    found, values, low = [], {}, text.lower() if ":" in text or "=" in text else ""  # values: start to end
     if any(n in low for n in _NAMES):
         for m in _ASSIGN.finditer(text):
             if m.end(2) - m.start(2) >= 6:
                 found.append(("assign", *m.span()))
-                values[m.span(2)] = m[2]
+                values[m.start(2)] = m.end(2)
     if any(n in low for n in _CONTEXT_NAMES):
-        values.update({m.span(1): m[1] for m in _CONTEXT.finditer(text) if m.end() - m.start(1) >= 6})
+        for m in _CONTEXT.finditer(text):
+            start, end = m.span(m.lastindex)
+            if end - start >= 6:
+                values[start] = max(end, values.get(start, 0))
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    found += [("value", *at) for at, value in values.items() if guess_cost(value) >= min_cost]
+    found += [("value", start, end) for start, end in values.items() if guess_cost(text[start:end]) >= min_cost]
     return sorted(found, key=lambda s: (s[1], _ORDER[s[0]], s[2]))
 
 
