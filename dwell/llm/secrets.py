@@ -29,7 +29,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = ("passw", "secret", "token", "api")
 # Names whose values are priced whole: up to white space, a closing quote, or a separator before white space or another name.
-_CONTEXT = re.compile(r"""(?i:password|passwd|secret|token|api_?key|\b(?:pwd|pass(?:phrase|code)?|login|credentials?|(?:private|access|client|auth)[_-]?key))\b["']?\s*[:=]\s*
+# A name may end a longer one, as in DB_PWD; words such as compass and bypass are no such names.
+_CONTEXT = re.compile(r"""(?i:password|passwd|secret|token|pwd|pass(?:phrase|code)|(?<!com)(?<!by)(?<!sur)(?<!tres)(?<!over)(?<!under)(?<!im)pass
+    |login|credentials?|(?:api|secret|private|access|client|auth)[_-]?key)\b["']?\s*[:=]\s*
     (?:"([^\s"]+)|'([^\s']+)|((?:[^\s"',;&]|["'](?=\w)|[,;&](?!\s|["']|$|[\w.-]+["']?[:=]))+))""", re.ASCII | re.VERBOSE)
 _CONTEXT_NAMES = ("pwd", "pass", "login", "credential", "key", "secret", "token")
 
