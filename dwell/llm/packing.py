@@ -25,6 +25,7 @@ from dwell.llm.text import slices
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+ADDED = {"<|endoftext|>": 50256}  # matched as a whole, before the text is split
 PIECES = "doc_id long, piece int, start long, length long, tokens binary"
 
 
@@ -35,8 +36,8 @@ def encoder(ranks_path: str) -> Callable[[str], bytes]:
 
     with open(ranks_path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: bpe.encode_to_numpy(text).astype("<u4").tobytes()
+    bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED)
+    return lambda text: bpe.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 def tokenized_pieces(documents: DataFrame, sequence_length: int = 1024, end_id: int = 2,

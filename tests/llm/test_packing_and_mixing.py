@@ -49,7 +49,8 @@ def test_pieces_rebuild_documents_and_fill_sequences(spark, odd_documents):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    docs = odd_documents.dropDuplicates(["doc_id"])
+    added = spark.createDataFrame([(11, "a <|endoftext|> b"), (12, "<|endoftext|><|endoftext|>x<|endoftext|")], "doc_id long, text string")
+    docs = odd_documents.dropDuplicates(["doc_id"]).select("doc_id", "text").union(added)
     rows = packing.pack(packing.tokenized_pieces(docs, 64), 64).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
