@@ -1,10 +1,10 @@
 """Personal data in text, and the terms around it that give it away.
 
 Patterns find e-mail and IP addresses, card and phone numbers. Removing them is not
-enough where the words beside them identify the same person, so the corpus is asked how
-much each nearby term reveals: the share of a term's documents that hold one protected
-value, against that value's share of all documents, measures the information that the
-term discloses about it. Terms beyond the thresholds are marked as well.
+enough where other words identify the same person, so the corpus is asked how much each
+term reveals: the share of a term's documents that hold one protected value, against that
+value's share of all documents, measures the information that the term discloses about
+it. Terms beyond the thresholds are marked wherever they occur.
 
 Only DataFrame functions are used. Patterns are written without nested repetition, on
 text in which separators inside a number or a host name are first marked, so long runs
@@ -25,11 +25,10 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 _TERM = len(BASE_KINDS)
 _MARK = "\u0001"
 _LOCAL = "A-Za-z0-9._%+\\x01-"
-WORD = r"[\p{L}\p{M}]+"
-REACH = 48  # characters on either side in which terms are looked at
+_LETTER = r"[\p{L}\p{M}]"
 
 
-def _located(text: Column, pattern: str) -> Column:
+def _located(text: Column, pattern: str | Column) -> Column:
     """``array<struct<start,end,value>>`` of the leftmost, non-overlapping matches of ``pattern``."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
     none = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
@@ -82,49 +81,58 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _terms_around(text: Column, spans: Column) -> Column:
-    """``array<struct<value,term,start,end>>``: whole words within reach of each span."""
-    def near(s: Column) -> Column:
-        low = F.greatest(s.start - REACH, F.lit(0))
-        sides = ((F.substring(text, low + 1, s.start - low), low), (F.substring(text, s.end + 1, F.lit(REACH)), s.end))
-        def words(part: Column, at: Column) -> Column:
-            return F.transform(_located(part, WORD), lambda w: F.struct(
-                s.value.alias("value"), F.lower(w.value).alias("term"), (at + w.start).alias("start"), (at + w.end).alias("end")))
-        return F.concat(*(words(part, at) for part, at in sides))
+def _words(text: Column) -> Column:
+    return F.filter(F.split(text, r"[^\p{L}\p{M}]+"), lambda w: w != "")
 
-    return F.flatten(F.transform(spans, near))
+
+def _terms(text: Column) -> Column:
+    """The different words of ``text`` in lower case."""
+    return F.array_distinct(F.transform(_words(text), F.lower))
 
 
 def find_personal_data(documents: DataFrame, least_documents: int = 3, least_share: float = 0.5,
                        least_bits: float = 8.0) -> DataFrame:
     """``(doc_id, spans)`` for every document; a null or empty text has no spans.
 
-    A term near a protected value is marked if it stands beside it in at least
-    ``least_documents`` different texts, if ``least_share`` of all documents with the
+    A term is marked in all texts if it occurs with a protected value in at least
+    ``least_documents`` texts, if ``least_share`` of all texts with the
     term hold the value, and if it tells ``least_bits`` of information about it.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = written(texts.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.xxhash64("text").alias("copy"), "text",
-                                 base_spans(F.col("text")).alias("found"))
-                    .select("doc_id", "row", "copy", "found", F.when(F.size("found") > 0, _terms_around(F.col("text"), F.col("found"))).alias("near")),
-                    "personal-data")
-    near = found.where(F.size("near") > 0).select("row", "copy", F.explode("near").alias("w")).select("row", "copy", "w.*")
-    together = near.groupBy("term", "value").agg(F.count_distinct("copy").alias("both")).where(F.col("both") >= least_documents)
-    # how many different texts hold each term, over the whole corpus
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"))).alias("term"))
-    spread = words.groupBy("term").count().join(together.select("term").distinct(), "term")
-    holders = found.select("copy", F.explode("found.value").alias("value")).groupBy("value").agg(F.count("*").alias("held"))
-    total = found.count()
-    share = F.least(F.col("both") / F.col("count"), F.lit(1.0))
-    telling = (together.join(spread, "term").join(holders, "value")
-               .where((share >= least_share) & (F.log2(share * total / F.col("held")) >= least_bits)).select("term", "value"))
-    terms = (near.join(telling, ["term", "value"]).groupBy("row")
-             .agg(F.collect_set(F.struct("start", F.lit(_TERM).alias("rank"), "end")).alias("terms")))
-    names = F.array(*map(F.lit, (*BASE_KINDS, "term")))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
+        "doc_id", "text", F.xxhash64("doc_id", "text").alias("row"), F.xxhash64("text").alias("copy"))
+    weighed = texts.withColumn("weight", F.lit(1.0))
+    weight = F.round(F.sum("weight"))
+
     base = F.transform("found", lambda s: F.struct(s.start.alias("start"), s["rank"].alias("rank"), s.end.alias("end")))
-    every = F.array_sort(F.when(F.col("terms").isNull(), base).otherwise(F.concat(base, F.filter("terms", lambda t: ~F.exists(
+    blank = F.transform("found", lambda s: F.struct(F.lit("").alias("kind"), s.start.alias("start"), s.end.alias("end")))
+    some = F.size("found") > 0
+    found = written(weighed.withColumn("found", base_spans(F.col("text")))
+                    .withColumn("terms", F.when(some, _terms(redacted(F.col("text"), blank))))
+                    .select("row", "doc_id", "weight", base.alias("found"), F.when(some, F.array_distinct("found.value")).alias("values"), "terms",
+                            F.when(some, F.array_except(_terms(F.col("text")), "terms")).alias("inner")), "personal-data")
+    total = found.agg(weight).first()[0] or 0
+    # only values and terms in enough texts can be told or tell
+    held = written(found.select("weight", F.explode("values").alias("value")).groupBy("value").agg(weight.alias("held"))
+                   .where((F.col("held") >= least_documents) & (F.col("held") < total)), "values")
+    together = written(found.select("weight", "terms", F.explode("values").alias("value")).join(held, "value")
+                       .select("value", "held", "weight", F.explode("terms").alias("term")).groupBy("term", "value", "held")
+                       .agg(weight.alias("both")).where(F.col("both") >= least_documents), "together")
+    # words that a text has only inside protected values do not count as its terms
+    words = weighed.select("weight", F.explode(_terms(F.col("text"))).alias("term")).union(
+        found.select(-F.col("weight"), F.explode("inner")))
+    spread = words.groupBy("term").agg(weight.alias("count")).join(together.select("term").distinct(), "term")
+    share, own = F.col("both") / F.col("count"), F.log2(F.lit(total) / F.col("held"))
+    telling = written(together.join(spread, "term").where((share >= least_share) & (F.log2(share) + own >= least_bits))
+                      .select("term").distinct(), "telling")
+    marks = written(texts.select("row", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+                    .join(telling, F.lower("word") == F.col("term")).groupBy("row").agg(F.collect_set("word").alias("words")), "marks")
+    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join("words", "|"), F.lit(f")(?!{_LETTER})"))
+    terms = texts.join(marks, "row").select("row", F.transform(_located(F.col("text"), pattern), lambda w: F.struct(
+        w.start.alias("start"), F.lit(_TERM).alias("rank"), w.end.alias("end"))).alias("marked")).dropDuplicates(["row"])
+    names = F.array(*map(F.lit, (*BASE_KINDS, "term")))
+    every = F.array_sort(F.when(F.col("marked").isNull(), F.col("found")).otherwise(F.concat("found", F.filter("marked", lambda t: ~F.exists(
         "found", lambda s: (s.start < t.end) & (t.start < s.end))))))
-    return found.join(terms, "row", "left").select("doc_id", F.transform(every, lambda s: F.struct(
+    return found.select("row", "doc_id", "found").join(terms, "row", "left").select("doc_id", F.transform(every, lambda s: F.struct(
         F.element_at(names, s["rank"] + 1).alias("kind"), s.start.alias("start"), s.end.alias("end"))).alias("spans"))
 
 
