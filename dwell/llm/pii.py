@@ -91,16 +91,18 @@ def _terms(text: Column) -> Column:
 
 
 def find_personal_data(documents: DataFrame, least_documents: int = 3, least_share: float = 0.5,
-                       least_bits: float = 8.0) -> DataFrame:
+                       least_part: float = 0.5) -> DataFrame:
     """``(doc_id, spans)`` for every document; a null or empty text has no spans.
 
     A term is marked in all texts if it occurs with a protected value in at least
-    ``least_documents`` texts, if ``least_share`` of all texts with the
-    term hold the value, and if it tells ``least_bits`` of information about it.
+    ``least_documents`` different texts, if ``least_share`` of all different texts with the
+    term hold the value, and if it tells ``least_part`` of the information in the value.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "text", F.xxhash64("doc_id", "text").alias("row"), F.xxhash64("text").alias("copy"))
-    weighed = texts.withColumn("weight", F.lit(1.0))
+    # the rows of a repeated text share the weight of one
+    copies = written(texts.groupBy("copy").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    weighed = texts.join(copies, "copy", "left").withColumn("weight", 1 / F.coalesce("copies", F.lit(1)))
     weight = F.round(F.sum("weight"))
 
     base = F.transform("found", lambda s: F.struct(s.start.alias("start"), s["rank"].alias("rank"), s.end.alias("end")))
@@ -122,7 +124,7 @@ def find_personal_data(documents: DataFrame, least_documents: int = 3, least_sha
         found.select(-F.col("weight"), F.explode("inner")))
     spread = words.groupBy("term").agg(weight.alias("count")).join(together.select("term").distinct(), "term")
     share, own = F.col("both") / F.col("count"), F.log2(F.lit(total) / F.col("held"))
-    telling = written(together.join(spread, "term").where((share >= least_share) & (F.log2(share) + own >= least_bits))
+    telling = written(together.join(spread, "term").where((share >= least_share) & (F.log2(share) + own >= least_part * own))
                       .select("term").distinct(), "telling")
     marks = written(texts.select("row", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
                     .join(telling, F.lower("word") == F.col("term")).groupBy("row").agg(F.collect_set("word").alias("words")), "marks")
