@@ -26,7 +26,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that kinds, languages and sources weigh alike."""
-    return mixing.mixed(docs, [mixing.text_kind(), F.col("lang"), F.col("source")]).drop("epoch")
+    return mixing.mixed(docs, [mixing.text_kind(), F.col("lang"), F.col("source")], tokens=packing.token_count()).drop("epoch")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwell.llm import embedding_links, mixing, packing, pii, quality, secrets, shingle_join, substrings, topk, toxicity
-from dwell.llm.tables import table
+from dwell.llm.tables import table, written
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,10 +26,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents to train on, how often, for equal weights of kinds, languages and sources."""
-    documents = table(spark, tables_dir, "documents")
-    kind = mixing.text_kind()
-    return (mixing.mixed(documents, [kind, F.col("lang"), F.col("source")])
-            .select("doc_id", kind.alias("domain"), "lang", "source", "epoch", mixing.estimated_tokens().alias("tokens")))
+    # texts are tokenized once; after that their hashes are enough to tell rows apart
+    sizes = written(table(spark, tables_dir, "documents").select(
+        "doc_id", F.xxhash64("text").alias("text"), mixing.text_kind().alias("domain"), "lang", "source", packing.token_count().alias("tokens")), "sizes")
+    return (mixing.mixed(sizes, [F.col("domain"), F.col("lang"), F.col("source")], tokens=F.col("tokens"))
+            .select("doc_id", "domain", "lang", "source", "epoch", "tokens"))
 
 
 def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:

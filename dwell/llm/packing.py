@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.llm.tables import written
@@ -71,6 +71,15 @@ def tokenized_pieces(documents: DataFrame, sequence_length: int = 1024, end_id:
     return documents.select("doc_id", "text").mapInArrow(run, PIECES)
 
 
+def token_count(ranks_path: str | None = None) -> Column:
+    """How many tokens the pieces of ``text`` hold together, the one at its end included."""
+    @F.udf("long", useArrow=True)
+    def count(text: str | None) -> int:
+        return len(encoder(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))(text or "")) // 4 + 1
+
+    return count("text")
+
+
 def least_bins(counts: dict[int, int], capacity: int) -> int:
     """No packing needs fewer bins: by total size, and by items that cannot share a bin."""
     total = sum(n * c for n, c in counts.items())

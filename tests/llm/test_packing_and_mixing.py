@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from dwell.llm import mixing, packing
+from dwell.llm import jobs, mixing, packing
 
 
 def least_bins(items, capacity):
@@ -91,3 +91,18 @@ def test_every_leaf_gets_its_budget(spark, odd_documents, monkeypatch):
     odd = mixing.mixed(odd_documents, [F.col("lang"), F.col("source")], max_epochs=1)
     assert odd.count() == odd_documents.count() and odd.columns == [*odd_documents.columns, "epoch"]
     assert mixing.mixed(odd_documents.where("false"), [F.col("lang")]).count() == 0
+
+
+def test_languages_weigh_alike_in_tokens(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {i: ("the house and the garden " if i % 2 else "щёлкнул ключ ") * (i % 5 + 1) for i in range(400)}
+    docs = spark.createDataFrame([(i, t, "en" if i % 2 else "ru", "a") for i, t in texts.items()], "doc_id long, text string, lang string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.source_mix(spark, str(tmp_path)).collect()
+    sums = Counter()
+    for r in rows:
+        assert r["tokens"] == len(reference.encode(texts[r["doc_id"]], add_special_tokens=False).ids) + 1
+        sums[r["lang"]] += r["tokens"]
+    assert abs(sums["en"] - sums["ru"]) <= max(r["tokens"] for r in rows)
