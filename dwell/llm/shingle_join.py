@@ -233,7 +233,14 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` without near copies: of each component the document with the smallest id stays."""
+    """``documents`` without near copies: of each component the document with the smallest id stays.
+
+    Rows that repeat both id and text stay once; rows without an id are all kept.
+    """
     found = near_duplicates(documents, width, percent)
-    return documents.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(
+    # only where an id repeats are texts compared
+    again = written(documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
+    rows = documents.join(again, "doc_id", "left_anti").unionByName(
+        documents.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return rows.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(
         *[F.col(f"`{c}`") for c in documents.columns])

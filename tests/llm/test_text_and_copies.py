@@ -68,7 +68,7 @@ def test_near_duplicates_on_odd_rows(spark, odd_documents):
     assert shingle_join.near_duplicates(odd_documents.where("false"), 3, 90).count() == 0
     kept = shingle_join.one_of_each(odd_documents, 3, 90)
     assert kept.columns == odd_documents.columns
-    assert {r["doc_id"] for r in kept.collect()} == {low for _, low in want.values()}
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted({low for _, low in want.values()})
 
 
 def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
