@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell.llm import embedding_links, mixing, packing, pii, quality, secrets, shingle_join, substrings, topk, toxicity
+from dwell.llm import (embedding_links, line_dedup, mixing, packing, pii, quality, resampling, secrets, shingle_join, substrings,
+                       topk, toxicity)
 from dwell.llm.tables import table, written
 
 
@@ -61,3 +62,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings for every twentieth one."""
     return topk.top_k(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents whose words are most like those of the benchmark texts, by chance and weight."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), 1, 10000, 10, 20, "2024")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the lines that ten or more documents hold."""
+    return line_dedup.line_report(table(spark, tables_dir, "documents"), 10)

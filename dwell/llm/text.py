@@ -19,7 +19,10 @@ _BLOCK = 1 << 18
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _CODE = np.random.default_rng(20240301).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+EXACT_CODE = _CODE.copy()  # for hashes that tell A-Z from a-z
 _CODE[65:91] = _CODE[97:123]
+SECOND_CODE = np.random.default_rng(20240303).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)  # for a second, independent hash
+SECOND_CODE[65:91] = SECOND_CODE[97:123]
 _BASE = 0x9E3779B97F4A7C15 | 3
 _STEPS = np.random.default_rng(20240302).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -68,7 +71,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, code: np.ndarray = _CODE) -> np.ndarray:
     """A 64-bit hash of each span of ``data``, from prefix sums; starts and ends ascend."""
     out, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
@@ -77,7 +80,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         block = data[base:ends[j - 1]]
         up, down = _powers(max(_BLOCK, 1 << int(len(block)).bit_length()))
         sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_CODE[block] * up[:len(block)], out=sums[1:])
+        np.cumsum(code[block] * up[:len(block)], out=sums[1:])
         s, e = starts[i:j] - base, ends[i:j] - base
         out[i:j] = (sums[e] - sums[s]) * down[s]
         i = j
@@ -100,6 +103,23 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.diff(np.searchsorted(starts, bounds))
 
 
+def spaced_words(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words with one space after each: the bytes, each word's start and end, and the words of each text.
+
+    ``is_word`` tells for each byte value whether it belongs to words.
+    """
+    data = np.insert(data, bounds[1:], 32)
+    bounds = bounds + np.arange(len(bounds))
+    word = is_word[data]
+    keep = word.copy()
+    keep[1:] |= word[:-1]
+    word, text = word[keep], data[keep]
+    text[~word] = 32
+    ends = np.flatnonzero(~word)
+    counts = np.add.reduceat(keep & ~is_word[data], bounds[:-1], dtype=np.int64) if len(bounds) > 1 else np.zeros(0, np.int64)
+    return text, np.append(0, ends + 1)[:-1], ends, counts
+
+
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a text column in order, and the number of words of each text."""
     data, bounds = utf8(column)
