@@ -5,7 +5,9 @@ are similar enough, then under any order of all shingles their first few must sh
 one. The first order puts rare shingles first, by counts over the whole corpus, so
 widespread passages seldom bring documents together. Pairs that share such a shingle
 are thinned by size and by a parity bitmap, whose differing bits never outnumber the
-differing shingles, then by two more orders, and only the rest is verified.
+differing shingles and whose length grows with the set, then by two more orders, and only
+the rest is verified. Shingles that the same classes share, such as those of one passage,
+bring these together once.
 
 Only components are wanted, so verification goes in two steps: first each class
 against the most frequent of its candidates, which settles nearly all of a group of
@@ -25,10 +27,11 @@ from pyspark.sql import functions as F
 from dwell.llm.tables import components, written
 from dwell.llm.text import mix, shingle_sets, slices
 
-BITS = 512
+LEAST_BITS = 512
 _SKETCH_BITS = 20
 _SKETCH_BLOCKS = 64
 _LIST_ROWS = 2048  # longer lists of classes that share a shingle are compared block by block
+_COMPARED_BYTES = 1 << 24  # bitmaps held at once while pairs are compared
 
 
 def least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -41,13 +44,36 @@ def shared_firsts(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return 1 + (n - least_overlap(n, percent)) // 2
 
 
-def _parity_bits(sets: list[np.ndarray]) -> list[bytes]:
-    """For each set, whether an odd number of its members falls on each of ``BITS`` places."""
-    sizes = np.array([len(s) for s in sets])
-    places = np.concatenate(sets) & np.uint64(BITS - 1)
-    row = np.repeat(np.arange(len(sets)), sizes)
-    odd = np.bincount(row * BITS + places.astype(np.int64), minlength=len(sets) * BITS).reshape(-1, BITS) & 1
-    return [bits.tobytes() for bits in np.packbits(odd.astype(np.uint8), axis=1)]
+def _print(members: np.ndarray) -> int:
+    """A number that equal sets share."""
+    return int((mix(members).sum(dtype=np.uint64) ^ np.uint64(len(members))).astype(np.int64))
+
+
+def _parity_bits(members: np.ndarray) -> bytes:
+    """Whether an odd number of members falls on each place, with two places or more for each member."""
+    size = max(LEAST_BITS, 1 << (2 * len(members) - 1).bit_length() if len(members) else 0)
+    places = (members & np.uint64(size - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=size) & 1).astype(np.uint8)).tobytes()
+
+
+def _folded(bits: list[bytes], rows: np.ndarray, size: int) -> np.ndarray:
+    """The bitmaps of ``rows`` as 64-bit words, folded to ``size`` bytes: places that fall together add up."""
+    out = np.empty((len(rows), size // 8), np.uint64)
+    for k, row in enumerate(rows.tolist()):
+        out[k] = np.bitwise_xor.reduce(np.frombuffer(bits[row], np.uint64).reshape(-1, size // 8), axis=0)
+    return out
+
+
+def differing_bits(bits: list[bytes], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """In how many places the bitmaps of rows ``i`` and ``j`` differ, compared at the shorter one's length."""
+    shorter, out = np.array([min(len(bits[x]), len(bits[y])) for x, y in zip(i, j)], np.int64), np.zeros(len(i), np.int64)
+    for size in np.unique(shorter).tolist():
+        at = np.flatnonzero(shorter == size)
+        for part in np.split(at, range(_COMPARED_BYTES // size, len(at), _COMPARED_BYTES // size)):
+            rows, where = np.unique(np.concatenate([i[part], j[part]]), return_inverse=True)
+            folded = _folded(bits, rows, size)
+            out[part] = np.bitwise_count(folded[where[:len(part)]] ^ folded[where[len(part):]]).sum(axis=1, dtype=np.int64)
+    return out
 
 
 def profiles(documents: DataFrame, width: int) -> DataFrame:
@@ -56,13 +82,13 @@ def profiles(documents: DataFrame, width: int) -> DataFrame:
         names, counts = ["doc_id", "n", "print", "bits", "block", "counts"], np.zeros(1 << _SKETCH_BITS, np.uint32)
         for batch in slices(batches):
             sets = shingle_sets(batch.column("text"), width)
-            prints = [int((mix(s).sum(dtype=np.uint64) ^ np.uint64(len(s))).astype(np.int64)) for s in sets]
+            prints = [_print(s) for s in sets]
             found = np.concatenate(sets)
             counts += np.bincount(found >> np.uint64(64 - _SKETCH_BITS), minlength=len(counts)).astype(np.uint32)
             none = pa.nulls(len(sets))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints, pa.int64()),
-                 pa.array(_parity_bits(sets), pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())], names)
+                 pa.array([_parity_bits(s) for s in sets], pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())], names)
         none = pa.nulls(_SKETCH_BLOCKS)
         yield pa.RecordBatch.from_arrays(
             [none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()),
@@ -88,19 +114,23 @@ def _shingle_counts(found: DataFrame) -> np.ndarray:
 def rare_prefixes(documents: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
     """``(shingle, print, need)``: the first shingles of every document's set, rare ones first.
 
-    A set shares at least ``need`` of them with any set that is similar enough.
+    A set shares at least ``need`` of them with any set that is similar enough. Equal sets of
+    one task give their shingles once.
     """
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in slices(batches):
             shingles, prints, needs = [], [], []
             for s in shingle_sets(batch.column("text"), width):
-                if len(s):
+                own = _print(s)
+                if len(s) and own not in seen:
+                    seen.add(own)
                     rank = shared.value[s >> np.uint64(64 - _SKETCH_BITS)].astype(np.uint64) << np.uint64(40) | mix(s) >> np.uint64(24)
                     first = len(s) - least_overlap(len(s), percent) + shared_firsts(len(s), percent)
                     shingles.append(s[np.argpartition(rank, first - 1)[:first]] if first < len(s) else s)
-                    prints.append(np.full(len(shingles[-1]), (mix(s).sum(dtype=np.uint64) ^ np.uint64(len(s))).astype(np.int64)))
+                    prints.append(np.full(len(shingles[-1]), own))
                     # the other set may be smaller, and its prefix shorter
                     needs.append(np.full(len(shingles[-1]), shared_firsts(least_overlap(len(s), percent), percent), np.int32))
             if shingles:
@@ -130,13 +160,14 @@ def whole_lists(batches: Iterator[pa.RecordBatch], column: str = "list") -> Iter
         yield pa.Table.from_batches(held)
 
 
-def near_pairs(key: np.ndarray, rep: np.ndarray, n: np.ndarray, component: np.ndarray, bits: np.ndarray,
+def near_pairs(key: np.ndarray, rep: np.ndarray, n: np.ndarray, component: np.ndarray, bits: list[bytes],
                percent: int, first_only: bool) -> np.ndarray:
     """Distinct pairs of one list (rows with equal ``key``) that pass the size and bitmap filters.
 
     With ``first_only``, each row is paired with the first earlier row that passes;
     otherwise with all earlier ones that lie in another component.
     """
+    short = _folded(bits, np.arange(len(key)), LEAST_BITS // 8)
     opens = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
     other = np.repeat(opens, np.diff(np.append(opens, len(key))))
     left, found = np.arange(len(key)), []
@@ -150,8 +181,9 @@ def near_pairs(key: np.ndarray, rep: np.ndarray, n: np.ndarray, component: np.nd
             ok &= component[left] != component[other]
         at = np.flatnonzero(ok)
         i, j = left[at], other[at]
-        apart = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
-        near = apart * (100 + percent) <= (100 - percent) * (n[i] + n[j])
+        most = (100 - percent) * (n[i] + n[j]) // (100 + percent)  # shingles that two similar sets may differ in
+        near = np.bitwise_count(short[i] ^ short[j]).sum(axis=1, dtype=np.int64) <= most
+        near[near] = differing_bits(bits, i[near], j[near]) <= most[near]
         found.append(np.sort(np.stack([rep[i[near]], rep[j[near]]], 1), axis=1))
         if first_only:
             done = np.zeros(len(left), bool)
@@ -165,8 +197,7 @@ def _candidates(lists: DataFrame, percent: int, first_only: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_lists(batches):
             key, rep, n, component = (rows[c].to_numpy() for c in ("list", "rep", "n", "component"))
-            bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(key), -1)
-            pairs = near_pairs(key, rep, n, component, bits, percent, first_only)
+            pairs = near_pairs(key, rep, n, component, rows["bits"].to_pylist(), percent, first_only)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return lists.repartition("list").sortWithinPartitions("list", F.desc("copies"), "rep").mapInArrow(run, "a long, b long").distinct()
@@ -211,12 +242,15 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     on_list = Window.partitionBy("shingle")
     entries = (rare_prefixes(documents, counts, width, percent)
                .withColumn("rows", F.count("*").over(on_list))
-               .withColumn("more", F.min("print").over(on_list) < F.max("print").over(on_list))
-               .where("more").select("shingle", "print", "need", "rows").distinct()
-               .withColumn("found", F.count("*").over(Window.partitionBy("print"))).where("found >= need"))
+               .withColumn("low", F.min("print").over(on_list)).withColumn("high", F.max("print").over(on_list))
+               .withColumn("members", F.xxhash64("low", "high", F.bit_xor(F.xxhash64("print")).over(on_list)))
+               .where("low < high").select("shingle", "members", "print", "need", "rows").distinct()
+               .withColumn("found", F.count("*").over(Window.partitionBy("print"))).where("found >= need")
+               # shingles on the same classes make one list; if others fell together with them, it only had more pairs to try
+               .groupBy("members", "print").agg(F.max("rows").alias("rows")))
     blocks, own = F.ceil(F.col("rows") / _LIST_ROWS).cast("int"), F.pmod(F.xxhash64("print"), F.ceil(F.col("rows") / _LIST_ROWS)).cast("int")
     lists = written(entries.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                    .select("print", F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("list"))
+                    .select("print", F.xxhash64("members", F.least("own", "other"), F.greatest("own", "other")).alias("list"))
                     .join(classes, "print").drop("print"), "lists")
 
     first = _verified(written(_candidates(lists.withColumn("component", F.col("rep")), percent, True), "first-pairs"), documents, width, percent)

@@ -129,3 +129,25 @@ def test_suffixes_sort_like_bytes_even_after_a_hash_collision(monkeypatch):
 def test_repeats_ignore_where_the_table_is_cut(spark):
     docs = spark.range(40).select(F.col("id").alias("doc_id"), F.concat(F.lit("a shared passage that is long enough to be removed from all but one. "), F.sha2(F.col("id").cast("string"), 256)).alias("text"))
     assert substrings.repeat_report(docs.repartition(7)).where("n_removed > 0").count() == 39
+
+
+def test_long_texts_that_share_passages_make_few_candidates(spark):
+    """Made-up long texts, each half of shared passages: none are similar, and hardly a pair is compared in full."""
+    rng = random.Random(12)
+    passages = [" ".join(f"p{rng.randrange(10**6)}" for _ in range(300)) for _ in range(12)]
+    texts = [" ".join([*rng.sample(passages, 5), *(f"w{rng.randrange(10**6)}" for _ in range(300))]) for _ in range(60)]
+    sets = shingle_sets(pa.array(texts), 5)
+    bits, n = [shingle_join._parity_bits(s) for s in sets], np.array([len(s) for s in sets])
+    pairs = shingle_join.near_pairs(np.zeros(60, np.int64), np.arange(60), n, np.arange(60), bits, 80, False)
+    alike = {(i, j) for i, j in combinations(range(60), 2) if shingle_join.similar(sets[i], sets[j], 80)}
+    assert alike <= set(map(tuple, pairs.tolist())) and len(pairs) <= len(alike) + 20
+
+
+def test_differing_bits_never_outnumber_differing_members():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 2**63, n, dtype=np.uint64)) for n in (1, 200, 300, 5000)]
+    sets += [np.sort(np.append(s[len(s) // 9:], rng.integers(0, 2**63, 1, dtype=np.uint64))) for s in sets]
+    bits = [shingle_join._parity_bits(s) for s in sets]
+    i, j = map(np.array, zip(*combinations(range(len(sets)), 2)))
+    apart = shingle_join.differing_bits(bits, i, j)
+    assert all(d <= len(np.setxor1d(sets[a], sets[b])) for d, a, b in zip(apart, i, j))
