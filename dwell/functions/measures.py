@@ -39,9 +39,10 @@ def time_bucket(minutes: str | Column, low: float = LOW_MINUTES, high: float = H
     )
 
 
-def register_time_bucket(spark: SparkSession, name: str = "time_bucket") -> None:
-    """Make ``time_bucket`` callable from SQL in this session, as ``name(minutes, low, high)``."""
-    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(minutes DOUBLE, low DOUBLE, high DOUBLE) RETURNS INT
+def register_time_bucket(spark: SparkSession, name: str = "bucketing") -> None:
+    """Make ``time_bucket`` callable from SQL in this session, as ``name(minutes)`` or ``name(minutes, low, high)``."""
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(
+        minutes DOUBLE, low DOUBLE DEFAULT {LOW_MINUTES}, high DOUBLE DEFAULT {HIGH_MINUTES}) RETURNS INT
         RETURN CASE WHEN minutes < low THEN 1 WHEN minutes <= high THEN 2 WHEN minutes > high THEN 3 END""")
 
 

@@ -508,3 +508,102 @@ SELECT category, count(*) AS sessions, count(*) FILTER (WHERE v) AS withView,
        count(*) FILTER (WHERE p) AS withPurchase
 FROM s GROUP BY category
 """
+
+BUCKETING_IN_SQL_SQL = _SESSIONS + """
+SELECT category, userId, sessionDurationSec, sessionDurationSec / 60.0::DOUBLE AS minutes,
+       CASE WHEN sessionDurationSec < 60 THEN 1 WHEN sessionDurationSec <= 300 THEN 2 WHEN sessionDurationSec > 300 THEN 3 END AS bucket
+FROM sessions
+"""
+
+# Each step's earliest time at or after the step before it, session by session.
+SESSION_FUNNEL_SQL = _SESSIONS + """
+, walk AS (
+  SELECT n.category, n.userId, n.ord, n.eventTime AS t, n.eventType AS kind FROM numbered n
+),
+s1 AS (SELECT category, userId, ord, min(t) FILTER (kind = 'view') AS t1 FROM walk GROUP BY ALL),
+s2 AS (SELECT s.*, (SELECT min(t) FROM walk w WHERE w.category IS NOT DISTINCT FROM s.category AND w.userId IS NOT DISTINCT FROM s.userId
+                    AND w.ord = s.ord AND kind = 'click' AND t >= t1) AS t2 FROM s1 s),
+s3 AS (SELECT s.*, (SELECT min(t) FROM walk w WHERE w.category IS NOT DISTINCT FROM s.category AND w.userId IS NOT DISTINCT FROM s.userId
+                    AND w.ord = s.ord AND kind = 'add_to_cart' AND t >= t2) AS t3 FROM s2 s),
+s4 AS (SELECT s.*, (SELECT min(t) FROM walk w WHERE w.category IS NOT DISTINCT FROM s.category AND w.userId IS NOT DISTINCT FROM s.userId
+                    AND w.ord = s.ord AND kind = 'purchase' AND t >= t3) AS t4 FROM s3 s),
+reached AS (
+  SELECT category, t1 IS NOT NULL AS a, t2 IS NOT NULL AS b, t3 IS NOT NULL AS c, t4 IS NOT NULL AS d FROM s4
+  UNION ALL SELECT category, coalesce(eventType = 'view', false), false, false, false FROM shop_events WHERE eventTime IS NULL
+)
+SELECT category, count(*) AS sessions, count(*) FILTER (a) AS viewSessions, count(*) FILTER (b) AS clickSessions,
+       count(*) FILTER (c) AS cartSessions, count(*) FILTER (d) AS purchaseSessions
+FROM reached GROUP BY category
+"""
+
+ABANDONED_CARTS_SQL = """
+SELECT a.userId, a.category, a.product, max(a.eventTime) AS addedTime
+FROM shop_events a
+WHERE a.eventType = 'add_to_cart' AND a.userId IS NOT NULL AND a.product IS NOT NULL AND a.eventTime IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shop_events b WHERE b.userId = a.userId AND b.product = a.product
+                  AND b.category IS NOT DISTINCT FROM a.category AND b.eventTime >= a.eventTime
+                  AND b.eventType IN ('remove_from_cart', 'purchase'))
+GROUP BY a.userId, a.category, a.product
+"""
+
+COHORT_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT userId, CAST(timezone('UTC', eventTime) AS DATE) AS day FROM shop_events WHERE userId IS NOT NULL AND eventTime IS NOT NULL
+),
+first_day AS (SELECT userId, min(day) AS cohortDate FROM active GROUP BY userId),
+sizes AS (SELECT cohortDate, count(*) AS cohortUsers FROM first_day GROUP BY cohortDate)
+SELECT cohortDate, CAST(day - cohortDate AS INTEGER) AS dayNumber, any_value(cohortUsers) AS cohortUsers, count(*) AS activeUsers,
+       count(*) / any_value(cohortUsers)::DOUBLE AS retentionRate
+FROM active JOIN first_day USING (userId) JOIN sizes USING (cohortDate)
+GROUP BY cohortDate, dayNumber
+"""
+
+PRODUCT_DWELL_PERCENTILES_SQL = _RUNS + """
+, each AS (SELECT DISTINCT category, product, userId, sessionStart, sessionEnd - sessionStart AS d FROM runs)
+SELECT category, product, count(*) AS runs, CAST(quantile_cont(d, 0.5) AS DOUBLE) AS p50, CAST(quantile_cont(d, 0.9) AS DOUBLE) AS p90,
+       CAST(quantile_cont(d, 0.99) AS DOUBLE) AS p99
+FROM each WHERE d IS NOT NULL GROUP BY category, product
+"""
+
+PRODUCT_TIME_AND_SALES_SQL = _RUNS + """
+, sold AS (
+  SELECT category, product, count(*) AS n FROM (SELECT DISTINCT * FROM shop_events WHERE eventType = 'purchase') GROUP BY category, product
+),
+prices AS (SELECT product, category, arg_min_null(listPrice, productId) AS listPrice FROM product_catalog GROUP BY product, category)
+SELECT t.category, t.product, t.totalTimeSpent, coalesce(s.n, 0) AS purchases, coalesce(s.n, 0) * p.listPrice AS listValue
+FROM totals t
+LEFT JOIN sold s ON s.category IS NOT DISTINCT FROM t.category AND s.product IS NOT DISTINCT FROM t.product
+LEFT JOIN prices p ON p.category = t.category AND p.product = t.product
+"""
+
+CONFORM_EVENTS_SQL = """
+WITH names AS (
+  SELECT 'category' AS part, category AS name FROM product_catalog UNION SELECT 'product', product FROM product_catalog
+),
+matching AS (SELECT part, lower(trim(nfc_normalize(name), ' ')) AS key, min(name) AS name FROM names GROUP BY ALL),
+repaired AS (
+  SELECT coalesce(c.name, cm.name, e.category) AS category, coalesce(p.name, pm.name, e.product) AS product,
+         e.userId, e.eventTime, e.eventType, e.ingestTime
+  FROM shop_events e
+  LEFT JOIN names c ON c.part = 'category' AND c.name = e.category
+  LEFT JOIN names p ON p.part = 'product' AND p.name = e.product
+  LEFT JOIN matching cm ON cm.part = 'category' AND cm.key = lower(trim(nfc_normalize(e.category), ' '))
+  LEFT JOIN matching pm ON pm.part = 'product' AND pm.key = lower(trim(nfc_normalize(e.product), ' '))
+)
+SELECT r.*, i.productId
+FROM repaired r LEFT JOIN (SELECT product, category, min(productId) AS productId FROM product_catalog GROUP BY ALL) i
+  ON i.product = r.product AND i.category = r.category
+"""
+
+# A visit counts when the session holds an event on the product up to the first purchase.
+PURCHASE_JOURNEYS_SQL = _SESSIONS + """
+, known AS (SELECT * FROM numbered WHERE userId IS NOT NULL AND product IS NOT NULL),
+bought AS (
+  SELECT userId, category, product, min(eventTime) AS purchaseTime FROM known WHERE eventType = 'purchase' GROUP BY ALL
+)
+SELECT b.userId, b.category, b.product, min(k.eventTime) AS firstSeenTime, b.purchaseTime,
+       CAST(floor(epoch(b.purchaseTime)) AS BIGINT) - min(k.sec) AS decisionSec, count(DISTINCT k.ord) AS visits
+FROM bought b JOIN known k ON k.userId = b.userId AND k.product = b.product AND k.category IS NOT DISTINCT FROM b.category
+  AND k.eventTime <= b.purchaseTime
+GROUP BY b.userId, b.category, b.product, b.purchaseTime
+"""

@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwell.functions.measures import register_time_bucket
 from dwell.operators import activity as A
+from dwell.operators import catalog as C
 from dwell.operators import distributions as D
 from dwell.operators import engagement as E
+from dwell.operators import journeys as J
 from dwell.operators import navigation as N
 from dwell.operators import products as P
 from dwell.operators import quality as Q
@@ -35,6 +38,11 @@ def dedupe_shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.dedupe_events(_events(spark, tables_dir))
 
 
+def conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events with category and product spelled as in the catalog, and the product's id."""
+    return C.conform_events(_events(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
 def event_null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null and empty-string counts per column of the events table."""
     return Q.null_audit(_events(spark, tables_dir))
@@ -207,6 +215,40 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.approx_top(totals)
 
 
+def product_dwell_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact p50, p90, p99 of how long users stay on each product, per category."""
+    return D.product_dwell_percentiles(P.product_run_durations(P.product_runs(_events(spark, tables_dir)), count_repeats=True))
+
+
+def product_time_and_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time spent on each product beside its purchases and their list value."""
+    events = _events(spark, tables_dir)
+    totals = P.product_time_spent(P.product_run_durations(P.product_runs(events)))
+    return C.time_and_sales(totals, events, read_catalog(spark, tables_dir))
+
+
+# --- ways to a purchase ---------------------------------------------------------
+
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, sessions that reach view, click, cart and purchase in that order."""
+    return J.session_funnel(_events(spark, tables_dir))
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that users left in the cart."""
+    return J.abandoned_carts(_events(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users first seen on each day, how many are active on each later day."""
+    return J.cohort_retention(_events(spark, tables_dir))
+
+
+def purchase_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long, and over how many visits, users consider a product before they first buy it."""
+    return J.purchase_journeys(_events(spark, tables_dir))
+
+
 # --- models -------------------------------------------------------------------
 
 def product_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,3 +281,11 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per category that reach a view, a click, a cart and a purchase."""
     return D.category_funnel(_sessions(spark, tables_dir, extra=D.funnel_extras()))
+
+
+def bucketing_in_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every session with its time bucket, labelled in SQL by the registered function."""
+    register_time_bucket(spark)
+    return spark.sql("""
+        SELECT category, userId, sessionDurationSec, minutes, bucketing(minutes) AS bucket
+        FROM (SELECT *, sessionDurationSec / 60 AS minutes FROM {durations})""", durations=S.session_durations(_events(spark, tables_dir)))

@@ -87,21 +87,38 @@ def _since_full(versions: list[str]) -> list[str]:
     return versions
 
 
-def read_latest_partitions(spark: SparkSession, table_dir: str, partition_col: str,
-                           schema: str | None = None) -> DataFrame | None:
-    """For each value of ``partition_col``, its rows from the newest version holding it."""
+def newest_partitions(spark: SparkSession, table_dir: str, partition_col: str) -> dict[str, str]:
+    """For each partition folder of ``partition_col``, the newest version holding it."""
     newest: dict[str, str] = {}
     for v in _since_full(committed_versions(spark, table_dir)):
         for part in child_dirs(spark, f"{table_dir}/{v}"):
             if part.startswith(f"{partition_col}="):
                 newest[part] = v
-    if not newest:
-        return None
-    paths = [f"{table_dir}/{v}/{part}" for part, v in sorted(newest.items())]
+    return newest
+
+
+def read_partitions(spark: SparkSession, table_dir: str, parts: list[str], schema: str | None = None) -> DataFrame:
+    """The rows of partitions given as ``version/partition``."""
     reader = spark.read.option("basePath", table_dir)
     if schema:
         reader = reader.schema(schema)
-    return reader.parquet(*paths).drop("v")
+    return reader.parquet(*[f"{table_dir}/{part}" for part in parts]).drop("v")
+
+
+def read_latest_partitions(spark: SparkSession, table_dir: str, partition_col: str,
+                           schema: str | None = None) -> DataFrame | None:
+    """For each value of ``partition_col``, its rows from the newest version holding it."""
+    newest = newest_partitions(spark, table_dir, partition_col)
+    if not newest:
+        return None
+    return read_partitions(spark, table_dir, [f"{v}/{part}" for part, v in sorted(newest.items())], schema)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers pass only what they wrote themselves in the same run."""
+    fs, p = _fs(spark, path)
+    if not fs.delete(p, True):
+        raise RuntimeError(f"could not remove {path}")
 
 
 def read_all(spark: SparkSession, table_dir: str) -> DataFrame | None:

@@ -10,8 +10,8 @@ from dwell.operators import products as P
 from dwell.operators import sessions as S
 from dwell.sources.events import LANDED_SCHEMA
 
-T0 = datetime(2018, 3, 1, 12, 0, 0, tzinfo=timezone.utc)
-INGEST = datetime(2018, 3, 2, tzinfo=timezone.utc)
+T0 = datetime(2021, 6, 7, 9, 30, 0, tzinfo=timezone.utc)
+INGEST = datetime(2021, 6, 8, tzinfo=timezone.utc)
 
 
 def events(spark, rows):
@@ -217,5 +217,5 @@ def test_report_outputs_have_the_values_of_their_own_queries(spark, data_root):
 def test_time_bucket_in_sql(spark):
     from dwell.functions.measures import register_time_bucket
     register_time_bucket(spark)
-    got = spark.sql("SELECT time_bucket(m, 1, 5) FROM VALUES (0.99), (1.00), (5.00), (5.01), (NULL) AS t(m)").collect()
+    got = spark.sql("SELECT bucketing(m), bucketing(m, 2, 5) FROM VALUES (0.99), (1.00), (5.00), (5.01), (NULL) AS t(m)").collect()
     assert [r[0] for r in got] == [1, 2, 2, 3, None]

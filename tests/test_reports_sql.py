@@ -14,7 +14,8 @@ NAMES = [
     "gap_sensitivity", "bounce_rate_by_category", "purchase_sessions_by_category",
     "session_entry_products", "daily_category_duration", "weekly_user_bucket_counts",
     "product_transitions", "next_product_top", "product_run_sequences", "cross_category_runs", "category_funnel",
-    "product_time_by_brand", "top_products_per_day",
+    "product_time_by_brand", "top_products_per_day", "bucketing_in_sql", "session_funnel", "abandoned_carts", "cohort_retention",
+    "product_dwell_percentiles", "product_time_and_sales", "conform_events", "purchase_journeys",
 ]
 
 
