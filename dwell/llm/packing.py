@@ -93,11 +93,24 @@ def least_bins(counts: dict[int, int], capacity: int) -> int:
     return best
 
 
-def completions(room: int, lengths: list[int], counts: dict[int, int], slack: int) -> Iterator[tuple[int, ...]]:
+def _reachable(sizes: list[int], room: int) -> list[int]:
+    """For each place in ``sizes``, which totals up to ``room`` the items from there on can give, as bits."""
+    sums, out = 1, []
+    for n in reversed(sizes):
+        step = n
+        while step <= room:
+            sums |= sums << step & (2 << room) - 1
+            step *= 2
+        out.append(sums)
+    return out[::-1]
+
+
+def completions(room: int, lengths: list[int], counts: dict[int, int], slack: int, steps: Iterator[int]) -> Iterator[tuple[int, ...]]:
     """Undominated fillings of ``room`` that waste ``slack`` at most, fewest and largest items first.
 
     A filling is dominated when one longer item fits in place of one or two of its own,
-    or when a further item fits. The empty filling comes when nothing fits.
+    or when a further item fits. The empty filling comes when nothing fits. Items are tried
+    only where totals within the slack remain, and no longer than ``steps`` lasts.
     """
     left = {n: counts[n] for n in lengths if n <= room}
     sizes = sorted(left, reverse=True)
@@ -105,38 +118,41 @@ def completions(room: int, lengths: list[int], counts: dict[int, int], slack: in
         if room <= slack:
             yield ()
         return
-    have = np.array(sizes[::-1])
+    if sizes[0] == room:
+        yield (room,)  # a perfect single item dominates every other filling
+        return
+    have, sums = np.array(sizes[::-1]), _reachable(sizes, room)
 
     def fits_between(low: int, high: int) -> bool:
         i = int(np.searchsorted(have, low))
         return i < len(have) and have[i] <= high
 
-    def grow(room: int, at: int, chosen: list[int]) -> Iterator[tuple[int, ...]]:
-        smallest = next((n for n in reversed(sizes) if chosen.count(n) < left[n]), room + 1)
-        if room < smallest:
-            pairs = {a + b for i, a in enumerate(chosen) for b in chosen[i + 1:]}
-            if room <= slack and not any(fits_between(p, p + room) for p in pairs) \
-                    and not any(room and fits_between(c + 1, c + room) and not set(chosen) & set(range(c + 1, c + room + 1)) for c in chosen):
-                yield tuple(chosen)
-            return
-        for i in range(at, len(sizes)):
-            n = sizes[i]
-            if n <= room and chosen.count(n) < left[n]:
-                yield from grow(room - n, i, [*chosen, n])
-
-    if have[-1] == room:
-        yield (room,)  # a perfect single item dominates every other filling
-        return
-    yield from grow(room, 0, [])
+    def dominated(room: int, chosen: tuple[int, ...]) -> bool:
+        pairs = {a + b for i, a in enumerate(chosen) for b in chosen[i + 1:]}
+        return any(fits_between(p, p + room) for p in pairs) or any(
+            room and fits_between(c + 1, c + room) and not set(chosen) & set(range(c + 1, c + room + 1)) for c in chosen)
+
+    open_fillings = [(room, 0, ())]  # the room left, the next size to try, the items so far
+    while open_fillings and next(steps, None) is not None:
+        room, at, chosen = open_fillings.pop()
+        if room < next((n for n in reversed(sizes) if chosen.count(n) < left[n]), room + 1):
+            if room <= slack and not dominated(room, chosen):
+                yield chosen
+            continue
+        while at < len(sizes) and (sizes[at] > room or chosen.count(sizes[at]) >= left[sizes[at]]
+                                   or not sums[at] >> max(0, room - sizes[at] - slack) & (2 << min(slack, room - sizes[at])) - 1):
+            at += 1
+        if at < len(sizes):
+            open_fillings += [(room, at + 1, chosen), (room - sizes[at], at, (*chosen, sizes[at]))]
 
 
-def pack_lengths(counts: dict[int, int], capacity: int, node_budget: int = 1000) -> list[tuple[tuple[int, ...], int]]:
+def pack_lengths(counts: dict[int, int], capacity: int, node_budget: int = 1000, step_budget: int = 100_000) -> list[tuple[tuple[int, ...], int]]:
     """Fillings, each with the number of bins it is used for, that hold exactly ``counts`` items.
 
     Branch and bound over fillings of the bin around the largest item left. The first
     descent, always taking the best fit, gives the first incumbent; branches whose waste
-    rules out fewer bins are cut. The search ends at a proven optimum or when
-    ``node_budget`` bins have been filled, with the best packing found.
+    rules out fewer bins are cut. The search ends at a proven optimum, when ``node_budget``
+    bins have been filled or after trying ``step_budget`` items, with the best packing found.
     """
     target = least_bins(counts, capacity)
     total = sum(n * c for n, c in counts.items())
@@ -162,14 +178,15 @@ def pack_lengths(counts: dict[int, int], capacity: int, node_budget: int = 1000)
 
     used = lambda plan: sum(t for _, t in plan)
     best = best_fit(dict(counts))
-    visited = 0
+    visited, steps = 0, iter(range(step_budget))
+
     # one entry for each open bin: the items left, the plan so far, its waste, and fillings to try
     def choices(left: dict[int, int], waste: int):
         largest = max(left)
         rest = dict(left)
         rest[largest] -= 1
         slack = (used(best) - 1) * capacity - total - waste
-        return ((largest, *c) for c in completions(capacity - largest, [n for n in rest if rest[n]], rest, slack))
+        return ((largest, *c) for c in completions(capacity - largest, [n for n in rest if rest[n]], rest, slack, steps))
 
     stack = [(dict(counts), [], 0, choices(dict(counts), 0))] if counts else []
     while stack and used(best) > target and visited < node_budget:

@@ -1,9 +1,11 @@
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from dwell.llm import jobs, mixing, packing
@@ -106,3 +108,22 @@ def test_languages_weigh_alike_in_tokens(spark, tmp_path):
         assert r["tokens"] == len(reference.encode(texts[r["doc_id"]], add_special_tokens=False).ids) + 1
         sums[r["lang"]] += r["tokens"]
     assert abs(sums["en"] - sums["ru"]) <= max(r["tokens"] for r in rows)
+
+
+@pytest.mark.parametrize("factor", [1, 3, 7])
+def test_search_ends_soon_whatever_the_lengths_share(factor):
+    rng = random.Random(factor)
+    counts = Counter(factor * rng.randrange(1, 1024 // factor + 1) for _ in range(5000))
+    start = time.monotonic()
+    plan = packing.pack_lengths(counts, 1024)
+    assert time.monotonic() - start < 20
+    placed = Counter()
+    for filling, times in plan:
+        assert sum(filling) <= 1024
+        placed.update({n: filling.count(n) * times for n in set(filling)})
+    assert placed == counts
+    assert sum(t for _, t in plan) <= 1.02 * packing.least_bins(counts, 1024 // factor * factor)
+
+
+def test_many_single_tokens_fill_their_bins():
+    assert packing.pack_lengths({1: 5000, 1000: 3}, 1024) and sum(t for _, t in packing.pack_lengths({1: 2050, 1023: 1}, 1024)) == 4
