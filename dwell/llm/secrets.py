@@ -46,6 +46,22 @@ _LEET = str.maketrans("0134578@$!", "oieastbasi")
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])[-./]?(?:0[1-9]|[12]\d|3[01]))?|(?:0?[1-9]|[12]\d|3[01])[-./]?(?:0?[1-9]|1[0-2])[-./]?(?:19|20)?\d\d")
 
 
+def _stretches(holds: list[bool]) -> list[int]:
+    """For each place, the first place from there on where ``holds`` is false."""
+    ends = [len(holds)] * (len(holds) + 1)
+    for i in range(len(holds) - 1, -1, -1):
+        ends[i] = ends[i + 1] if holds[i] else i
+    return ends[:-1]
+
+
+def _dates(value: str, start: int) -> Iterator[tuple[int, float]]:
+    """The end and cost of each date or year that starts at ``start``."""
+    if value[start].isdigit():
+        for end in range(start + 4, min(len(value), start + 10) + 1):
+            if _DATE.fullmatch(value, start, end):
+                yield end, 2.1 if end - start == 4 else 4.6
+
+
 def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
     """log10 of the guesses needed for ``value`` by its cheapest segmentation."""
     low = value.lower()
@@ -61,6 +77,11 @@ def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
         if cost < best[end]:
             best[end] = cost
 
+    # a repeat or walk is left at its end, or where a word or date may begin that goes on beyond it
+    tail = max(longest, 10)
+    runs = _stretches([a == b for a, b in zip(value, value[1:])])
+    walks = _stretches([pair in _NEXT for pair in zip(low, low[1:])])
+    blocks = {size: _stretches([a == b for a, b in zip(value, value[size:])]) for size in (2, 3, 4)}
     for i in range(len(value)):
         here = best[i]
         offer(i + 1, here + single)
@@ -69,27 +90,16 @@ def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
                 if text[i:j] in rank:
                     changed = value[i:j] != low[i:j]
                     offer(j, here + rank[text[i:j]] + extra + 0.5 * changed)
-        if m := _DATE.match(value, i):
-            offer(m.end(), here + (2.1 if m.end() - i == 4 else 4.6))
-        if i + 2 < len(value):
-            # each is followed only from where it begins, so long values take linear time
-            run = walk = i + 1
-            while (i == 0 or value[i - 1] != value[i]) and run < len(value) and value[run] == value[i]:
-                run += 1
-            if run - i >= 3:
-                offer(run, here + single + math.log10(run - i))
-            while (i == 0 or (low[i - 1], low[i]) not in _NEXT) and walk < len(value) and (low[walk - 1], low[walk]) in _NEXT:
-                walk += 1
-            if walk - i >= 3:
-                offer(walk, here + 1.5 + math.log10(walk - i))
-            for size in (2, 3, 4):  # a block that repeats at once
-                block, again = value[i:i + size], i + size
-                if i >= size and value.startswith(block, i - size):
-                    continue
-                while again < len(value) and value.startswith(block, again):
-                    again += size
-                if again - i >= 2 * size:
-                    offer(again, here + size * single + math.log10((again - i) / size))
+        for end, cost in _dates(value, i):
+            offer(end, here + cost)
+        for ends, cost in ((runs, single), (walks, 1.5)):
+            last = ends[i] + 1 if i < len(ends) else 0
+            for end in range(max(i + 3, last - tail), last + 1):
+                offer(end, here + cost + math.log10(end - i))
+        for size, ends in blocks.items():  # a block that repeats at once
+            last = ends[i] + size if i < len(ends) else 0
+            for times in range(max(2, (last - tail - i) // size), (last - i) // size + 1):
+                offer(i + times * size, here + size * single + math.log10(times))
     return best[-1]
 
 
