@@ -78,11 +78,11 @@ class QualityModel:
 
 
 def fit_quality(texts: list[str], labels: np.ndarray, seed: int = 5, epochs: int = 12,
-                rate: float = 0.02, chunks_per_text: int = 12) -> QualityModel:
+                rate: float = 0.02) -> QualityModel:
     """Train by Adam on the log loss; gradients reach each filter's strongest places only.
 
-    Long texts contribute ``chunks_per_text`` chunks drawn anew in each epoch; scoring
-    always reads every chunk. With one class only, the score is constant.
+    Every epoch reads all chunks of all texts, as scoring does. With one class only, the
+    score is constant.
     """
     rng = np.random.default_rng(seed)
     labels = np.asarray(labels, np.float32)
@@ -100,17 +100,16 @@ def fit_quality(texts: list[str], labels: np.ndarray, seed: int = 5, epochs: int
         order = rng.permutation(len(texts))
         for i in range(0, len(order), 64):
             batch = order[i:i + 64]
-            pieces, counts = [], []
-            for j in batch:
-                own, _ = chunk_starts(np.array([0, len(encoded[j])]))
-                if len(own) > chunks_per_text:
-                    own = own[rng.choice(len(own), chunks_per_text, replace=False)]
-                pieces.append(chunk_bytes(encoded[j], own, np.full(len(own), len(encoded[j]))))
-                counts.append(len(own))
-            chunks, counts = np.concatenate(pieces), np.array(counts)
-            response = model.responses(chunks)
-            place = response.argmax(axis=1)
-            top = np.take_along_axis(response, place[:, None], 1)[:, 0]
+            data = np.concatenate([encoded[j] for j in batch])
+            bounds = np.append(0, np.cumsum([len(encoded[j]) for j in batch]))
+            starts, counts = chunk_starts(bounds)
+            ends = np.repeat(bounds[1:], counts)
+            strongest = []
+            for j in range(0, len(starts), 256):
+                response = model.responses(chunk_bytes(data, starts[j:j + 256], ends[j:j + 256]))
+                place = response.argmax(axis=1)
+                strongest.append((place, np.take_along_axis(response, place[:, None], 1)[:, 0]))
+            place, top = map(np.concatenate, zip(*strongest))
             feats = model.features(top, counts)
             p = 1 / (1 + np.exp(-np.clip(feats @ model.weights + params[2][0], -30, 30)))
             err = (p - labels[batch]) / len(batch)
@@ -122,7 +121,9 @@ def fit_quality(texts: list[str], labels: np.ndarray, seed: int = 5, epochs: int
             d_filters = np.zeros_like(model.filters)
             f = np.broadcast_to(np.arange(FILTERS), place.shape)
             for k in range(WIDTH):
-                np.add.at(d_filters[k], (np.take_along_axis(chunks, place + k, 1), f), d_top)
+                at = starts[:, None] + place + k
+                codes = np.where(at < ends[:, None], data[np.minimum(at, len(data) - 1)], np.int16(256)) if len(data) else np.full(at.shape, 256)
+                np.add.at(d_filters[k], (codes, f), d_top)
             step += 1
             lr = rate * (1 - 0.9 * epoch / epochs)
             for p_, (m, v), g in zip(params, moments, (d_filters, feats.T @ err + 1e-4 * model.weights, err.sum(keepdims=True))):
