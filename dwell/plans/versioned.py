@@ -98,7 +98,7 @@ def newest_partitions(spark: SparkSession, table_dir: str, partition_col: str) -
 
 
 def read_partitions(spark: SparkSession, table_dir: str, parts: list[str], schema: str | None = None) -> DataFrame:
-    """The rows of partitions given as ``version/partition``."""
+    """The rows of partitions given as ``version/partition``, or of whole versions."""
     reader = spark.read.option("basePath", table_dir)
     if schema:
         reader = reader.schema(schema)
@@ -124,10 +124,7 @@ def remove(spark: SparkSession, path: str) -> None:
 def read_all(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Rows of every committed version: for append-only tables written one load at a time."""
     versions = committed_versions(spark, table_dir)
-    if not versions:
-        return None
-    return (spark.read.option("basePath", table_dir)
-            .parquet(*[f"{table_dir}/{v}" for v in versions]).drop("v"))
+    return read_partitions(spark, table_dir, versions) if versions else None
 
 
 def compact_partitions(spark: SparkSession, table_dir: str, partition_col: str,
