@@ -66,6 +66,13 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     return path
 
 
+def write_and_read(df: DataFrame, scratch_dir: str) -> DataFrame:
+    """Write an intermediate result once, so that several steps can start from its files."""
+    path = f"{scratch_dir}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
     """The newest committed whole-table version, or None when there is none."""
     versions = committed_versions(spark, table_dir)
