@@ -116,16 +116,20 @@ def find_personal_data(documents: DataFrame, least_documents: int = 3, least_sha
     # only values and terms in enough texts can be told or tell
     held = written(found.select("weight", F.explode("values").alias("value")).groupBy("value").agg(weight.alias("held"))
                    .where((F.col("held") >= least_documents) & (F.col("held") < total)), "values")
-    together = written(found.select("weight", "terms", F.explode("values").alias("value")).join(held, "value")
-                       .select("value", "held", "weight", F.explode("terms").alias("term")).groupBy("term", "value", "held")
-                       .agg(weight.alias("both")).where(F.col("both") >= least_documents), "together")
     # words that a text has only inside protected values do not count as its terms
     words = weighed.select("weight", F.explode(_terms(F.col("text"))).alias("term")).union(
         found.select(-F.col("weight"), F.explode("inner")))
-    spread = words.groupBy("term").agg(weight.alias("count")).join(together.select("term").distinct(), "term")
+    spread = written(words.groupBy("term").agg(weight.alias("count")).where(F.col("count") >= least_documents), "terms")
+    # a term in many more texts than a value cannot tell it, so a long list of values meets only rare terms
+    told = written(found.select("row", F.explode("values").alias("value")).join(held, "value").groupBy("row").agg(
+        F.collect_set(F.struct("value", "held")).alias("told"), F.max("held").alias("most")), "told")
+    least_held = F.col("count") * least_share
+    together = (found.select("row", "weight", F.explode("terms").alias("term")).join(told.select("row", "most"), "row").join(spread, "term")
+                .where(F.col("most") >= least_held).join(told.select("row", "told"), "row")
+                .select("term", "count", "weight", F.explode(F.filter("told", lambda v: v.held >= least_held)).alias("v"))
+                .groupBy("term", "count", "v.value", "v.held").agg(weight.alias("both")).where(F.col("both") >= least_documents))
     share, own = F.col("both") / F.col("count"), F.log2(F.lit(total) / F.col("held"))
-    telling = written(together.join(spread, "term").where((share >= least_share) & (F.log2(share) + own >= least_part * own))
-                      .select("term").distinct(), "telling")
+    telling = written(together.where((share >= least_share) & (F.log2(share) + own >= least_part * own)).select("term").distinct(), "telling")
     marks = written(texts.select("row", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
                     .join(telling, F.lower("word") == F.col("term")).groupBy("row").agg(F.collect_set("word").alias("words")), "marks")
     pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join("words", "|"), F.lit(f")(?!{_LETTER})"))
