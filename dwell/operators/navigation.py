@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwell.functions.measures import rank_desc
+from dwell.functions.measures import null_safe_join, rank_desc
 from dwell.functions.timecols import utc_date_of_seconds
 from dwell.operators.products import DEFAULT_TOP, rank_products
+from dwell.operators.sessions import SESSION_KEYS, second_timeline
 
 NEXT_TOP = 3
 
@@ -99,3 +100,26 @@ def approx_top(totals: DataFrame, top: int = DEFAULT_TOP) -> DataFrame:
     return (totals.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= top)
             .select("category", "product",
                     F.coalesce(F.col("totalTimeSpent"), F.lit(0)).cast("double").alias("approxTotal")))
+
+
+def products_viewed_together(events: DataFrame) -> DataFrame:
+    """Per category and pair of products: sessions that hold both, and how much more often than by chance.
+
+    Sessions with the same products are counted together before pairs are formed.
+    """
+    seconds = second_timeline(events, extra={"products": F.collect_set("product")})
+    timed = (seconds.where(F.col("userId").isNotNull()).groupBy(*SESSION_KEYS, "startSec")
+             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("products")))).alias("products")).select("category", "products"))
+    untimed = events.where(F.col("eventTime").isNull() & F.col("userId").isNotNull() & F.col("product").isNotNull())
+    baskets = (timed.unionByName(untimed.select("category", F.array("product").alias("products"))).where(F.size("products") > 0)
+               .groupBy("category", "products").agg(F.count(F.lit(1)).alias("n")))
+    single = baskets.select("category", "n", F.explode("products").alias("product")).groupBy("category", "product").agg(F.sum("n").alias("n"))
+    pairs = (baskets.select("category", "n", "products", F.posexplode("products").alias("i", "productA"))
+             .select("category", "n", "productA", F.explode(F.expr("slice(products, i + 2, size(products))")).alias("productB"))
+             .groupBy("category", "productA", "productB").agg(F.sum("n").alias("sessionsTogether")))
+    total = baskets.groupBy("category").agg(F.sum("n").alias("total"))
+    for side in ("A", "B"):
+        pairs = null_safe_join(pairs, single.withColumnsRenamed({"product": f"product{side}", "n": f"sessions{side}"}), ["category", f"product{side}"])
+    lift = F.col("sessionsTogether") * F.col("total") / (F.col("sessionsA") * F.col("sessionsB"))
+    return null_safe_join(pairs, total, ["category"]).select(
+        "category", "productA", "productB", "sessionsTogether", "sessionsA", "sessionsB", lift.alias("lift"))

@@ -607,3 +607,72 @@ FROM bought b JOIN known k ON k.userId = b.userId AND k.product = b.product AND
   AND k.eventTime <= b.purchaseTime
 GROUP BY b.userId, b.category, b.product, b.purchaseTime
 """
+
+# An app event without a user belongs to the next login of its client session, or else to the last one before.
+_RESOLVED = """
+WITH once AS (SELECT DISTINCT * FROM app_events),
+resolved AS (
+  SELECT e.*, CASE WHEN userId IS NOT NULL THEN userId ELSE coalesce(
+    (SELECT arg_min(k.userId, (k.eventTime, k.userId)) FROM once k
+     WHERE k.clientSessionId = e.clientSessionId AND k.userId IS NOT NULL AND k.eventTime >= e.eventTime),
+    (SELECT min(k.userId) FROM once k WHERE k.clientSessionId = e.clientSessionId AND k.eventTime =
+      (SELECT max(l.eventTime) FROM once l WHERE l.clientSessionId = e.clientSessionId AND l.userId IS NOT NULL AND l.eventTime < e.eventTime))) END AS resolvedUserId
+  FROM once e
+)
+"""
+
+IDENTIFY_ANONYMOUS_EVENTS_SQL = _RESOLVED + """
+SELECT eventId, clientSessionId, userId, resolvedUserId FROM resolved
+"""
+
+CROSS_CHANNEL_SESSIONS_SQL = _RESOLVED + """
+, ev AS (
+  SELECT category, userId, eventTime, 1 AS web FROM (SELECT DISTINCT * FROM shop_events)
+  UNION ALL SELECT category, resolvedUserId, eventTime, 0 FROM resolved
+),
+marked AS (
+  SELECT *, CAST(floor(epoch(eventTime)) AS BIGINT) AS sec,
+         CASE WHEN floor(epoch(eventTime)) - floor(epoch(lag(eventTime) OVER w)) < 300 THEN 0 ELSE 1 END AS brk
+  FROM ev WHERE eventTime IS NOT NULL WINDOW w AS (PARTITION BY category, userId ORDER BY eventTime)
+),
+numbered AS (SELECT *, sum(brk) OVER (PARTITION BY category, userId ORDER BY sec) AS ord FROM marked)
+SELECT category, userId, min(eventTime) AS sessionStartTime, max(eventTime) AS sessionEndTime, max(sec) - min(sec) AS sessionDurationSec,
+       sum(web) AS webEvents, sum(1 - web) AS appEvents, CAST(timezone('UTC', min(eventTime)) AS DATE) AS startDate
+FROM numbered GROUP BY category, userId, ord
+UNION ALL SELECT category, userId, NULL, NULL, NULL, web, 1 - web, NULL FROM ev WHERE eventTime IS NULL
+"""
+
+SESSION_RULE_CHECK_SQL = """
+WITH marked AS (
+  SELECT *, CASE WHEN floor(epoch(eventTime)) - floor(epoch(lag(eventTime) OVER w)) < 300 THEN 0 ELSE 1 END AS brk
+  FROM app_events WHERE userId IS NOT NULL AND eventTime IS NOT NULL WINDOW w AS (PARTITION BY category, userId ORDER BY eventTime)
+),
+numbered AS (SELECT *, sum(brk) OVER (PARTITION BY category, userId ORDER BY floor(epoch(eventTime))) AS ord FROM marked),
+rules AS (SELECT category, userId, ord, count(DISTINCT clientSessionId) AS n, any_value(clientSessionId) AS client FROM numbered GROUP BY ALL),
+clients AS (SELECT category, userId, clientSessionId AS client, count(DISTINCT ord) AS n FROM numbered GROUP BY ALL),
+a AS (
+  SELECT r.category, count(*) AS ruleSessions, count(*) FILTER (r.n > 1) AS mergedSessions, count(*) FILTER (r.n = 1 AND c.n = 1) AS equalSessions
+  FROM rules r JOIN clients c ON r.category IS NOT DISTINCT FROM c.category AND r.userId = c.userId AND r.client = c.client GROUP BY r.category
+),
+b AS (SELECT category, count(*) AS trackerSessions, count(*) FILTER (n > 1) AS splitSessions FROM clients GROUP BY category)
+SELECT a.*, b.trackerSessions, b.splitSessions FROM a JOIN b ON a.category IS NOT DISTINCT FROM b.category
+"""
+
+PRODUCTS_VIEWED_TOGETHER_SQL = _SESSIONS + """
+, held AS (
+  SELECT DISTINCT category, userId, ord, product FROM numbered WHERE userId IS NOT NULL AND product IS NOT NULL
+  UNION ALL SELECT category, userId, -row_number() OVER (), product FROM shop_events
+  WHERE eventTime IS NULL AND userId IS NOT NULL AND product IS NOT NULL
+),
+totals AS (SELECT category, count(DISTINCT (userId, ord)) AS n FROM held GROUP BY category),
+single AS (SELECT category, product, count(*) AS n FROM held GROUP BY category, product),
+pairs AS (
+  SELECT a.category, a.product AS productA, b.product AS productB, count(*) AS sessionsTogether
+  FROM held a JOIN held b ON a.category IS NOT DISTINCT FROM b.category AND a.userId = b.userId AND a.ord = b.ord AND a.product < b.product
+  GROUP BY ALL
+)
+SELECT p.*, x.n AS sessionsA, y.n AS sessionsB, sessionsTogether * t.n / (x.n * y.n)::DOUBLE AS lift
+FROM pairs p JOIN totals t ON t.category IS NOT DISTINCT FROM p.category
+JOIN single x ON x.category IS NOT DISTINCT FROM p.category AND x.product = productA
+JOIN single y ON y.category IS NOT DISTINCT FROM p.category AND y.product = productB
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dwell.functions.measures import register_time_bucket
 from dwell.operators import activity as A
+from dwell.operators import app
 from dwell.operators import catalog as C
 from dwell.operators import distributions as D
 from dwell.operators import engagement as E
@@ -18,7 +19,7 @@ from dwell.operators import navigation as N
 from dwell.operators import products as P
 from dwell.operators import quality as Q
 from dwell.operators import sessions as S
-from dwell.sources.events import read_catalog, read_shop_events
+from dwell.sources.events import read_app_events, read_catalog, read_shop_events
 
 EDGE_ORDER = ["eventTime", "product"]
 
@@ -249,6 +250,23 @@ def purchase_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.purchase_journeys(_events(spark, tables_dir))
 
 
+def products_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that users look at in one session, and how much more often than by chance."""
+    return N.products_viewed_together(_events(spark, tables_dir))
+
+
+# --- the app --------------------------------------------------------------------
+
+def identify_anonymous_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App events with the user who logs in during the same client session."""
+    return app.identify_anonymous(read_app_events(spark, tables_dir)).select("eventId", "clientSessionId", "userId", "resolvedUserId")
+
+
+def session_rule_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the 300-second rule splits or merges the sessions that the app recorded."""
+    return app.session_rule_check(read_app_events(spark, tables_dir))
+
+
 # --- models -------------------------------------------------------------------
 
 def product_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ def read_shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "shop_events").select(*LANDED_COLUMNS)
 
 
+def read_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of the shop's app, with the tracker's own event, session and device ids."""
+    return read_table(spark, tables_dir, "app_events")
+
+
 def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product catalog: one row per (product, category), a few thousand rows."""
     return read_table(spark, tables_dir, "product_catalog")

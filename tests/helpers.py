@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["shop_events", "product_catalog", "event_lines"]
+TABLES = ["shop_events", "app_events", "product_catalog", "event_lines"]
 
 
 def duck(tables_dir: str):

@@ -16,6 +16,7 @@ NAMES = [
     "product_transitions", "next_product_top", "product_run_sequences", "cross_category_runs", "category_funnel",
     "product_time_by_brand", "top_products_per_day", "bucketing_in_sql", "session_funnel", "abandoned_carts", "cohort_retention",
     "product_dwell_percentiles", "product_time_and_sales", "conform_events", "purchase_journeys",
+    "identify_anonymous_events", "session_rule_check", "products_viewed_together",
 ]
 
 
@@ -28,3 +29,11 @@ def test_report_matches_reference_sql(spark, data_root, scale, name):
     got = rows_of_spark(df)
     want = rows_of_duck(duck(tables), sql, df.columns)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_cross_channel_sessions_match_reference_sql_after_a_rerun(spark, data_root, scale):
+    from dwell.plans.tables import cross_channel_sessions
+    for _ in range(2):
+        df = cross_channel_sessions(spark, f"{data_root}/{scale}")
+    assert_same_rows(rows_of_spark(df), rows_of_duck(duck(f"{data_root}/{scale}"), R.CROSS_CHANNEL_SESSIONS_SQL, df.columns))
