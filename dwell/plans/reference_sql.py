@@ -676,3 +676,14 @@ FROM pairs p JOIN totals t ON t.category IS NOT DISTINCT FROM p.category
 JOIN single x ON x.category IS NOT DISTINCT FROM p.category AND x.product = productA
 JOIN single y ON y.category IS NOT DISTINCT FROM p.category AND y.product = productB
 """
+
+ACCOUNT_GROUPS_SQL = """
+WITH RECURSIVE seen AS (SELECT DISTINCT userId, deviceId FROM app_events WHERE userId IS NOT NULL),
+links AS (SELECT DISTINCT a.userId AS a, b.userId AS b FROM seen a JOIN seen b ON a.deviceId = b.deviceId),
+reach AS (
+  SELECT DISTINCT userId, userId AS other FROM seen
+  UNION SELECT reach.userId, links.b FROM reach JOIN links ON reach.other = links.a
+)
+SELECT reach.userId, min(other) AS groupId, count(DISTINCT other) AS users, count(DISTINCT deviceId) AS devices
+FROM reach JOIN seen ON seen.userId = other GROUP BY reach.userId
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwell.functions.measures import register_time_bucket
+from dwell.operators import accounts
 from dwell.operators import activity as A
 from dwell.operators import app
 from dwell.operators import catalog as C
@@ -307,3 +308,13 @@ def bucketing_in_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql("""
         SELECT category, userId, sessionDurationSec, minutes, bucketing(minutes) AS bucket
         FROM (SELECT *, sessionDurationSec / 60 AS minutes FROM {durations})""", durations=S.session_durations(_events(spark, tables_dir)))
+
+
+def account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App users grouped by the devices they share, to find households and linked accounts."""
+    return accounts.account_groups(read_app_events(spark, tables_dir))
+
+
+def automated_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts of the web shop told apart by how they click, so that reports can leave programs out."""
+    return accounts.automated_accounts(_events(spark, tables_dir))

@@ -16,7 +16,7 @@ NAMES = [
     "product_transitions", "next_product_top", "product_run_sequences", "cross_category_runs", "category_funnel",
     "product_time_by_brand", "top_products_per_day", "bucketing_in_sql", "session_funnel", "abandoned_carts", "cohort_retention",
     "product_dwell_percentiles", "product_time_and_sales", "conform_events", "purchase_journeys",
-    "identify_anonymous_events", "session_rule_check", "products_viewed_together",
+    "identify_anonymous_events", "session_rule_check", "products_viewed_together", "account_groups",
 ]
 
 
