@@ -17,12 +17,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwell.llm.tables import held_out, labelled_sample
+from dwell.llm.tables import held_out, labelled_sample, written
 from dwell.llm.text import slices, span_hashes, utf8, word_spans
 
 # Insults in plain English that vote without any label.
@@ -31,6 +30,7 @@ INSULTS = ("bastard", "bitch", "clown", "disgusting", "dumb", "garbage", "idiot"
 STEM_BYTES = (4, 5, 6)
 _STEM_SALT = np.uint64(0x5DEECE66D)
 _TABLE_BITS = 20
+COVER = 4  # mined terms that a toxic text should hit
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -143,62 +143,92 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def _covering(hits: np.ndarray, lift: np.ndarray, times: int = 4) -> np.ndarray:
+def _covering(term: np.ndarray, text: np.ndarray, lift: np.ndarray, times: int = COVER) -> list[int]:
     """Terms picked one by one for the toxic texts that fewer than ``times`` picked terms hit.
 
-    Words that merely share a text with an insult add no cover, and so stay out.
+    ``term`` and ``text`` number the terms and the toxic texts they occur in. Words that
+    merely share a text with an insult add no cover, and so stay out.
     """
-    need, picked = np.full(len(hits), float(times)), []
-    while hits.shape[1]:
-        gain = ((need > 0) @ hits) * lift
-        best = int(gain.argmax())
-        if (need > 0) @ hits[:, best] < 3 or best in picked:
+    need, picked, left = np.full(text.max(initial=-1) + 1, times), [], np.ones(len(lift), bool)
+    while left.any():
+        open_hits = np.bincount(term, need[text] > 0, len(lift))
+        best = int((open_hits * lift * left).argmax())
+        if open_hits[best] < 3 or not left[best]:
             break
         picked.append(best)
-        need -= hits[:, best]
-        hits[:, best] = 0
-    return np.array(picked, int)
+        left[best] = False
+        need[text[term == best]] -= 1
+    return picked
 
 
-def fit_toxicity(texts: list[str], labels: np.ndarray, max_candidates: int = 3000) -> ToxicityModel:
-    """Learn voters, label model and classifier from a labelled sample.
+def text_terms(sample: DataFrame) -> DataFrame:
+    """``(id, label, insults, shouts, terms)`` for every different text of ``(text, label)`` rows.
 
-    Without any toxic example the model gives every text the same low score.
+    Copies count once, as they would make their chance words look telling; where their labels
+    differ, the text is clean. ``terms`` are the distinct terms of the whole text.
     """
-    kept = {}  # copies of a text would make its chance words look telling
-    for text, label in zip(texts, labels):
-        kept.setdefault(text, label)
-    texts, labels = list(kept), np.array(list(kept.values()), int)
+    text = F.coalesce("text", F.lit(""))
+    marks = F.length("text") - F.length(F.translate("text", "!", ""))
+    once = (sample.groupBy(text.alias("text")).agg(F.min("label").alias("label"))
+            .select(F.xxhash64("text").alias("id"), "label", F.lower("text").rlike("you are a |you're a |you are so |shut up").alias("insults"),
+                    (marks > 0.02 * F.length("text")).alias("shouts"), "text"))
+    kept = ["id", "label", "insults", "shouts"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            terms, rows = _terms(batch.column("text"))
+            order = np.lexsort((terms, rows))
+            terms, rows = terms[order], rows[order]
+            new = np.ones(len(terms), bool)
+            new[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
+            bounds = np.searchsorted(rows[new], np.arange(batch.num_rows + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(terms[new].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], [*kept, "terms"])
+
+    return once.mapInArrow(run, "id long, label int, insults boolean, shouts boolean, terms array<long>")
+
+
+def fit_toxicity(sample: DataFrame) -> ToxicityModel:
+    """Learn voters, label model and classifier from a labelled sample of ``(text, label)``.
+
+    Terms are counted by Spark. Only those that tell toxic texts reach this process, with the
+    numbers of the texts that hold them. Without any toxic example the model gives every text
+    the same low score.
+    """
+    texts = written(text_terms(sample), "labelled-terms")
+    facts = texts.drop("terms").orderBy("id").toPandas()
+    labels = facts["label"].to_numpy()
     if not labels.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -3.0)
-    parts, offset = [], 0
-    for batch in slices([pa.record_batch([pa.array(texts, pa.string())], ["text"])]):
-        terms, rows = _terms(batch.column(0))
-        parts.append(np.unique(np.rec.fromarrays([terms, rows + offset], names="term,row")))
-        offset += batch.num_rows
-    found = np.concatenate(parts)
-    term, where = np.unique(found["term"], return_inverse=True)
-    toxic = np.bincount(where, labels[found["row"]] == 1, len(term))
-    clean = np.bincount(where, labels[found["row"]] == 0, len(term))
-    n1, n0 = max(1, (labels == 1).sum()), max(1, (labels == 0).sum())
-    lift = np.log((toxic + 0.5) / (n1 + 1)) - np.log((clean + 0.5) / (n0 + 1))
-    good = np.flatnonzero((toxic >= 3) & (lift > np.log(12)))
-    good = np.sort(good[np.argsort(-toxic[good] * lift[good], kind="stable")][:max_candidates])
-    mined = _covering(_presence(found["term"], found["row"], term[good], len(texts))[labels == 1]
-                      if len(good) else np.zeros((n1, 0), np.float32), lift[good])
-    lexicon = np.unique(np.concatenate([term[good][mined], np.array([word_term(w) for w in INSULTS], np.uint64)]))
-    hits = _presence(found["term"], found["row"], lexicon, len(texts))
-    lower = [(t or "").lower() for t in texts]
-    patterns = np.array([[any(p in t for p in ("you are a ", "you're a ", "you are so ", "shut up")),
-                          t.count("!") > 0.02 * len(t) > 0] for t in lower], np.float32)
-    votes = np.column_stack([hits, patterns, hits.sum(1) == 0]).astype(np.float64)
+    toxic, clean = int(labels.sum()), max(1, int((1 - labels).sum()))
+    pairs = texts.select("id", "label", F.explode("terms").alias("term"))
+    lift = F.log((F.sum("label") + 0.5) / (toxic + 1)) - F.log((F.sum(1 - F.col("label")) + 0.5) / (clean + 1))
+    telling = (pairs.groupBy("term").agg(F.sum("label").alias("toxic"), lift.alias("lift"))
+               .where((F.col("toxic") >= 3) & (F.col("lift") > float(np.log(12)))))
+    # a text needs COVER hits at most, so of terms with the same texts no more than that can be picked
+    alike = Window.partitionBy("ids").orderBy("term")
+    mined = (pairs.join(telling, "term").groupBy("term").agg(F.sort_array(F.collect_set("id")).alias("ids"), F.min("lift").alias("lift"))
+             .withColumn("nth", F.row_number().over(alike)).where(F.col("nth") <= COVER).drop("nth").orderBy("term").toPandas())
+    given = np.unique(np.array([word_term(w) for w in INSULTS], np.uint64))
+    given_hits = pairs.where(F.col("term").isin(given.view(np.int64).tolist())).select("term", "id").toPandas()
+
+    sizes = mined["ids"].str.len().to_numpy(np.int64)
+    term = np.repeat(np.arange(len(mined)), sizes)
+    text = np.searchsorted(facts["id"].to_numpy(), np.concatenate([np.zeros(0, np.int64), *mined["ids"]]).astype(np.int64))
+    bad = labels[text] == 1
+    picked = np.isin(term, _covering(term[bad], text[bad], mined["lift"].to_numpy(float)))
+    found = np.append(mined["term"].to_numpy(np.int64)[term[picked]], given_hits["term"].to_numpy(np.int64)).view(np.uint64)
+    owner = np.append(text[picked], np.searchsorted(facts["id"].to_numpy(), given_hits["id"].to_numpy(np.int64)))
+    lexicon = np.union1d(found, given)
+    hits = _presence(found, owner, lexicon, len(facts))
+    votes = np.column_stack([hits, facts[["insults", "shouts"]].to_numpy(np.float32), hits.sum(1) == 0]).astype(np.float64)
     model = LabelModel.fit(votes, np.where(labels == 1, 0.95, 0.05))
     w = _logistic(hits, model.posterior(votes))
     return ToxicityModel(lexicon, w[:-1], float(w[-1] - _cut(hits @ w[:-1] + w[-1], labels)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """``documents`` with ``score`` and ``predicted`` for every whole text; null counts as empty."""
+    """``(doc_id, score, predicted)`` for every whole text of ``documents``; null counts as empty."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,6 +243,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
 def toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 3000, seed: int = 11) -> DataFrame:
     """Fit on up to ``per_class`` labelled training documents of each class and score all."""
-    sample: pd.DataFrame = labelled_sample(documents, labels, "toxic", per_class, seed).toPandas()
-    model = fit_toxicity(sample["text"].fillna("").tolist(), sample["label"].to_numpy())
+    model = fit_toxicity(labelled_sample(documents, labels, "toxic", per_class, seed))
     return score_toxicity(documents, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")

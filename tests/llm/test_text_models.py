@@ -41,3 +41,27 @@ def test_scores_see_the_whole_text(spark):
     good = " ".join(WORDS * 400)
     whole, spoilt = model.scores(pa.array([good, good + " house%%% river%%% walks%%%" * 20]))
     assert spoilt < whole
+
+
+def test_terms_come_once_for_each_different_text(spark, odd_documents):
+    sample = odd_documents.selectExpr("text", "cast(doc_id % 2 as int) AS label")
+    rows = toxicity.text_terms(sample).collect()
+    assert len(rows) == odd_documents.selectExpr("coalesce(text, '')").distinct().count()
+    by_id = {r["id"]: r for r in rows}
+    ids = {r["text"]: r["id"] for r in odd_documents.selectExpr("coalesce(text, '') AS text", "xxhash64(coalesce(text, '')) AS id").collect()}
+    assert by_id[ids[""]]["terms"] == [] and all(len(set(r["terms"])) == len(r["terms"]) for r in rows)
+    word = int(np.uint64(toxicity.word_term("word")).view(np.int64))
+    assert by_id[ids["word " * 30000]]["terms"] == [word]
+    base = next(t for t in ids if t.startswith("the quick") and t.endswith("wall"))
+    assert by_id[ids[base]]["label"] == 0  # one of its copies is labelled clean
+
+
+def test_many_telling_terms_leave_room_for_rare_ones(spark):
+    """Made-up insults: thousands of words share texts with the common one, and few texts have the rare one."""
+    rows = [(f"calm text number {i} about rivers", 0) for i in range(300)]
+    rows += [("blorf " + " ".join(f"chance{i % 20}x{j}" for j in range(300)), 1) for i in range(100)]
+    rows += [(f"calm text number {i} about zwick rivers", 1) for i in range(12)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
+    import pyarrow as pa
+    scores = model.scores(pa.array(["a zwick by the rivers", "a calm day by the rivers", None]))
+    assert scores[0] > 0.5 > scores[1] and scores[2] < 0.5
