@@ -199,6 +199,22 @@ def _unpacked(table: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint8), *parts]).view(kind)
 
 
+def settled(seed: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Anchors known to be shared by two documents, but for two that tell others so.
+
+    Of every hash found in several rows, one anchor in the first and one in the last row are left out.
+    """
+    order = np.lexsort((row, seed))
+    seed, row = seed[order], row[order]
+    opens = np.flatnonzero(np.append(True, seed[1:] != seed[:-1])) if len(seed) else np.zeros(0, int)
+    ends = np.append(opens[1:], len(seed))[:len(opens)]
+    sure = np.repeat(row[opens] < row[ends - 1], ends - opens)
+    sure[opens] = sure[ends - 1] = False
+    out = np.empty_like(sure)
+    out[order] = sure
+    return out
+
+
 _NO_ID = 2**63 - 1
 
 
@@ -236,19 +252,22 @@ def repeated_spans(documents: DataFrame, width: int = 50) -> DataFrame:
                 size += len(at)
             if held and (batch is None or size > 1 << 20):
                 seed, row, at = (np.concatenate(x) for x in zip(*held))
+                # a common hash needn't gather all its anchors: the settled ones are dealt out by document
+                bucket = np.where(settled(seed, row), buckets + row % buckets, (seed % np.uint64(buckets)).astype(np.int64))
                 # half a hash is enough to tell anchors apart within a bucket
-                yield _packed(seed % np.uint64(buckets), {"seed": (seed >> np.uint64(32)).astype(np.uint32), "row": row, "at": at}, "bucket")
+                yield _packed(bucket, {"seed": (seed >> np.uint64(32)).astype(np.uint32), "row": row, "at": at}, "bucket")
                 held, size = [], 0
 
     def shared(key: tuple, table: pa.Table) -> pa.Table:
         seed, row, at = (_unpacked(table, c, k) for c, k in (("seed", "u4"), ("row", "i8"), ("at", "u4")))
-        order = np.argsort(seed, kind="stable")
-        seed, row, at = seed[order], row[order], at[order]
-        opens = np.flatnonzero(np.append(True, seed[1:] != seed[:-1])) if len(seed) else np.zeros(0, int)
-        several = np.zeros(0, bool)
-        if len(opens):
-            several = np.repeat(np.minimum.reduceat(row, opens) < np.maximum.reduceat(row, opens), np.diff(np.append(opens, len(seed))))
-        seed, row, at = seed[several], row[several], at[several]
+        if key[0].as_py() < buckets:
+            order = np.argsort(seed, kind="stable")
+            seed, row, at = seed[order], row[order], at[order]
+            opens = np.flatnonzero(np.append(True, seed[1:] != seed[:-1])) if len(seed) else np.zeros(0, int)
+            several = np.zeros(0, bool)
+            if len(opens):
+                several = np.repeat(np.minimum.reduceat(row, opens) < np.maximum.reduceat(row, opens), np.diff(np.append(opens, len(seed))))
+            seed, row, at = seed[several], row[several], at[several]
         order = np.lexsort((at, row))  # a document's anchors together
         seed, row, at = seed[order], row[order], at[order]
         return pa.Table.from_batches([_packed(row % groups, {"row": row, "at": at, "seed": seed}, "part")])
@@ -289,7 +308,8 @@ def repeated_spans(documents: DataFrame, width: int = 50) -> DataFrame:
         first[order] = np.repeat(order[opens], np.diff(np.append(opens, len(order))))
         known = (doc > doc[first]) & (left == before) & (right == width) & (left[first] == before) & (right[first] == width)
         known[known] = (context[known] == context[first[known]]).all(axis=1)
-        bucket = (seed % np.uint32(8 * buckets)).astype(np.int64)
+        # what is known already needs no comparison, so it doesn't gather with the others of its hash
+        bucket = np.where(known, row % (8 * buckets), (seed % np.uint32(8 * buckets)).astype(np.int64))
         sent = ~known
         new = _packed(bucket[sent], {"seed": seed[sent], "doc": doc[sent].view(np.uint64), "row": row[sent], "at": at[sent].astype(np.uint32),
                                      "context": context[sent], "left": left[sent], "right": right[sent]}, "bucket")

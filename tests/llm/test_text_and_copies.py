@@ -151,3 +151,25 @@ def test_differing_bits_never_outnumber_differing_members():
     i, j = map(np.array, zip(*combinations(range(len(sets)), 2)))
     apart = shingle_join.differing_bits(bits, i, j)
     assert all(d <= len(np.setxor1d(sets[a], sets[b])) for d, a, b in zip(apart, i, j))
+
+
+def test_a_common_passage_gathers_two_anchors_only():
+    rng = np.random.default_rng(8)
+    seed = np.append(np.full(5000, 7, np.uint64), rng.integers(10, 400, 1000, dtype=np.uint64))
+    row = rng.integers(-50, 50, 6000)
+    order = rng.permutation(6000)
+    seed, row = seed[order], row[order]
+    sure = substrings.settled(seed, row)
+    for s in np.unique(seed):
+        own = row[seed == s]
+        left = own[~sure[seed == s]]
+        assert len(left) == 2 and set(left) == {own.min(), own.max()} if own.min() < own.max() else len(left) == len(own)
+    assert not len(substrings.settled(seed[:0], row[:0]))
+
+
+def test_strings_that_all_documents_share_match_brute_force(spark):
+    rng = random.Random(10)
+    shared = "made-up notice that stands in every document, longer than the width"
+    docs = spark.createDataFrame([(i, "".join(rng.choice("xyz ") for _ in range(rng.randrange(60))) + shared * rng.randrange(1, 3)
+                                   + "".join(rng.choice("uvw ") for _ in range(rng.randrange(60)))) for i in range(80)], "doc_id long, text string")
+    assert sorted(map(tuple, substrings.repeat_report(docs.repartition(5)).collect())) == brute_repeats(docs.collect(), 50)
