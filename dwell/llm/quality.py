@@ -9,15 +9,17 @@ place, so applying them is a sum of table look-ups.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwell.llm.tables import held_out, labelled_sample
+from dwell.llm.tables import held_out, labelled_sample, written
 from dwell.llm.text import slices, utf8
 
 WIDTH = 5
@@ -77,61 +79,92 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(logit.astype(np.float64), -30, 30)))
 
 
-def fit_quality(texts: list[str], labels: np.ndarray, seed: int = 5, epochs: int = 12,
-                rate: float = 0.02) -> QualityModel:
-    """Train by Adam on the log loss; gradients reach each filter's strongest places only.
+class Training:
+    """A model under training by Adam on the log loss: parameters and the moments of their gradients."""
 
-    Every epoch reads all chunks of all texts, as scoring does. With one class only, the
-    score is constant.
+    def __init__(self, seed: int) -> None:
+        rng = np.random.default_rng(seed)
+        size = WIDTH * 257 * FILTERS
+        self.step = 0.0
+        self.values = np.zeros((3, size + 2 * FILTERS + 1), np.float32)  # parameters, first and second moments
+        self.values[0, :size] = rng.normal(0, 0.15, size)
+        self.values[0, size:-1] = rng.normal(0, 0.3, 2 * FILTERS)
+
+    def model(self) -> QualityModel:
+        parameters = self.values[0]
+        return QualityModel(parameters[:-1 - 2 * FILTERS].reshape(WIDTH, 257, FILTERS), parameters[-1 - 2 * FILTERS:-1], float(parameters[-1]))
+
+    def learn(self, texts: pa.Array, labels: np.ndarray, rate: float) -> None:
+        """One step on all chunks of some texts; gradients reach each filter's strongest places only."""
+        model = self.model()
+        data, bounds = utf8(texts)
+        data = data.astype(np.int16)
+        starts, counts = chunk_starts(bounds)
+        ends = np.repeat(bounds[1:], counts)
+        strongest = []
+        for j in range(0, len(starts), 256):
+            response = model.responses(chunk_bytes(data, starts[j:j + 256], ends[j:j + 256]))
+            place = response.argmax(axis=1)
+            strongest.append((place, np.take_along_axis(response, place[:, None], 1)[:, 0]))
+        place, top = map(np.concatenate, zip(*strongest))
+        feats = model.features(top, counts)
+        p = 1 / (1 + np.exp(-np.clip(feats @ model.weights + model.bias, -30, 30)))
+        err = (p - labels) / len(labels)
+        back = err[:, None] * model.weights
+        squashed = np.tanh(top)
+        owner = np.repeat(np.arange(len(labels)), counts)
+        is_max = squashed == feats[owner, :FILTERS]
+        d_top = (back[owner, :FILTERS] * is_max + back[owner, FILTERS:] / counts[owner, None]) * (1 - squashed**2)
+        d_filters = np.zeros_like(model.filters)
+        f = np.broadcast_to(np.arange(FILTERS), place.shape)
+        padded = np.append(data, np.int16(256))
+        for k in range(WIDTH):
+            at = starts[:, None] + place + k
+            np.add.at(d_filters[k], (padded[np.where(at < ends[:, None], at, len(data))], f), d_top)
+        gradient = np.concatenate([d_filters.ravel(), feats.T @ err + 1e-4 * model.weights, [err.sum()]])
+        self.step += 1
+        parameters, m, v = self.values
+        m += 0.1 * (gradient - m)
+        v += 0.001 * (gradient**2 - v)
+        parameters -= rate * (m / (1 - 0.9**self.step)) / (np.sqrt(v / (1 - 0.999**self.step)) + 1e-8)
+
+
+def fit_quality(sample: DataFrame, seed: int = 5, parts: int = 4, epochs: int = 12, rate: float = 0.02,
+                texts_per_step: int = 16) -> QualityModel:
+    """Train on all chunks of ``(text, label)`` rows; null texts count as empty.
+
+    The texts stay on the executors, dealt into ``parts``. In every epoch each part goes once
+    over its texts, starting from the mean of what the parts had learned before, and sends
+    back its parameters alone. With one class only, or no rows, the score is constant.
     """
-    rng = np.random.default_rng(seed)
-    labels = np.asarray(labels, np.float32)
-    model = QualityModel(rng.normal(0, 0.15, (WIDTH, 257, FILTERS)).astype(np.float32),
-                         rng.normal(0, 0.3, 2 * FILTERS).astype(np.float32), 0.0)
-    if not len(texts) or labels.min() == labels.max():
+    training = Training(seed)
+    classes = {r["label"] for r in sample.select("label").distinct().collect()}
+    if len(classes) < 2:
+        model = training.model()
         model.weights[:] = 0
-        model.bias = 3.0 if len(texts) and labels.max() else (-3.0 if len(texts) else 0.0)
+        model.bias = {(): 0.0, (0,): -3.0, (1,): 3.0}[tuple(classes)]
         return model
-    encoded = [np.frombuffer((t or "").encode(), np.uint8) for t in texts]
-    params = [model.filters, model.weights, np.zeros(1, np.float32)]
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    step = 0
+    dealt = (sample.select(F.coalesce("text", F.lit("")).alias("text"), "label").repartition(parts, F.xxhash64("text"))
+             .sortWithinPartitions(F.xxhash64(F.lit(seed), "text"), "label").persist(StorageLevel.DISK_ONLY))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, step_rate = pickle.loads(shared.value)
+        rows = 0
+        for batch in slices(batches):
+            for i in range(0, batch.num_rows, texts_per_step):
+                some = batch.slice(i, texts_per_step)
+                own.learn(some.column("text"), some.column("label").to_numpy(), step_rate)
+            rows += batch.num_rows
+        yield pa.RecordBatch.from_arrays([pa.array([rows]), pa.array([pickle.dumps(own)])], ["rows", "training"])
+
     for epoch in range(epochs):
-        order = rng.permutation(len(texts))
-        for i in range(0, len(order), 64):
-            batch = order[i:i + 64]
-            data = np.concatenate([encoded[j] for j in batch])
-            bounds = np.append(0, np.cumsum([len(encoded[j]) for j in batch]))
-            starts, counts = chunk_starts(bounds)
-            ends = np.repeat(bounds[1:], counts)
-            strongest = []
-            for j in range(0, len(starts), 256):
-                response = model.responses(chunk_bytes(data, starts[j:j + 256], ends[j:j + 256]))
-                place = response.argmax(axis=1)
-                strongest.append((place, np.take_along_axis(response, place[:, None], 1)[:, 0]))
-            place, top = map(np.concatenate, zip(*strongest))
-            feats = model.features(top, counts)
-            p = 1 / (1 + np.exp(-np.clip(feats @ model.weights + params[2][0], -30, 30)))
-            err = (p - labels[batch]) / len(batch)
-            back = err[:, None] * model.weights
-            squashed = np.tanh(top)
-            owner = np.repeat(np.arange(len(batch)), counts)
-            is_max = squashed == feats[owner, :FILTERS]
-            d_top = (back[owner, :FILTERS] * is_max + back[owner, FILTERS:] / counts[owner, None]) * (1 - squashed**2)
-            d_filters = np.zeros_like(model.filters)
-            f = np.broadcast_to(np.arange(FILTERS), place.shape)
-            for k in range(WIDTH):
-                at = starts[:, None] + place + k
-                codes = np.where(at < ends[:, None], data[np.minimum(at, len(data) - 1)], np.int16(256)) if len(data) else np.full(at.shape, 256)
-                np.add.at(d_filters[k], (codes, f), d_top)
-            step += 1
-            lr = rate * (1 - 0.9 * epoch / epochs)
-            for p_, (m, v), g in zip(params, moments, (d_filters, feats.T @ err + 1e-4 * model.weights, err.sum(keepdims=True))):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                p_ -= (lr * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)).astype(np.float32)
-    model.bias = float(params[2][0])
-    return model
+        shared = sample.sparkSession.sparkContext.broadcast(pickle.dumps((training, rate * (1 - 0.9 * epoch / epochs))))
+        learned = [(r["rows"], pickle.loads(r["training"])) for r in dealt.mapInArrow(run, "rows long, training binary").collect()]
+        total = sum(n for n, _ in learned)
+        training.values = sum(t.values * np.float32(n / total) for n, t in learned)
+        training.step = sum(t.step * n / total for n, t in learned)
+    dealt.unpersist()
+    return training.model()
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
@@ -150,8 +183,7 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
 
 def train_quality(documents: DataFrame, labels: DataFrame, per_class: int = 1500, seed: int = 7) -> QualityModel:
     """Fit on up to ``per_class`` labelled training documents of each class."""
-    sample = labelled_sample(documents, labels, "quality", per_class, seed).toPandas()
-    return fit_quality(sample["text"].fillna("").tolist(), sample["label"].to_numpy())
+    return fit_quality(written(labelled_sample(documents, labels, "quality", per_class, seed), "labelled-texts"))
 
 
 def quality(documents: DataFrame, labels: DataFrame, per_class: int = 1500, seed: int = 7) -> DataFrame:

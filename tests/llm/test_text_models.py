@@ -34,15 +34,23 @@ def test_held_out_accuracy(spark, odd_documents, run, label, bad):
 
 def test_scores_see_the_whole_text(spark):
     docs, labels = corpus(spark, lambda rng, words: [w + "%%%" for w in words], "quality", 300)
-    truth = {r["doc_id"]: r["quality"] for r in labels.collect()}
-    rows = docs.collect()
-    model = quality.fit_quality([r["text"] for r in rows], np.array([truth[r["doc_id"]] for r in rows]))
+    model = quality.train_quality(docs, labels)
     import pyarrow as pa
     good = " ".join(WORDS * 400)
     whole, spoilt = model.scores(pa.array([good, good + " house%%% river%%% walks%%%" * 20]))
     assert spoilt < whole
 
 
+def test_quality_is_learned_alike_from_any_order_of_rows(spark):
+    docs, labels = corpus(spark, lambda rng, words: [w + "%%%" for w in words], "quality", 300)
+    sample = docs.join(labels, "doc_id").selectExpr("text", "cast(quality AS int) AS label")
+    sample = sample.union(spark.createDataFrame([(None, 0), ("", 0), ("word " * 30000, 1)], sample.schema))
+    first = quality.fit_quality(sample, epochs=2)
+    again = quality.fit_quality(sample.repartition(5).orderBy("label"), epochs=2)
+    assert np.array_equal(first.filters, again.filters) and first.bias == again.bias
+    assert np.isfinite(first.filters).all() and np.isfinite(first.weights).all()
+
+
 def test_terms_come_once_for_each_different_text(spark, odd_documents):
     sample = odd_documents.selectExpr("text", "cast(doc_id % 2 as int) AS label")
     rows = toxicity.text_terms(sample).collect()
