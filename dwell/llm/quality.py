@@ -144,22 +144,31 @@ def fit_quality(sample: DataFrame, seed: int = 5, parts: int = 4, epochs: int =
         model.weights[:] = 0
         model.bias = {(): 0.0, (0,): -3.0, (1,): 3.0}[tuple(classes)]
         return model
-    dealt = (sample.select(F.coalesce("text", F.lit("")).alias("text"), "label").repartition(parts, F.xxhash64("text"))
-             .sortWithinPartitions(F.xxhash64(F.lit(seed), "text"), "label").persist(StorageLevel.DISK_ONLY))
+    text = F.coalesce("text", F.lit(""))
+    dealt = (sample.select(text.alias("text"), "label", F.pmod(F.xxhash64(text), F.lit(parts)).alias("part"))
+             .repartitionByRange(parts, "part").sortWithinPartitions("part", F.xxhash64(F.lit(seed), "text"), "label")
+             .persist(StorageLevel.DISK_ONLY))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, step_rate = pickle.loads(shared.value)
-        rows = 0
+        start, step_rate = shared.value
+        learned: dict[int, tuple[Training, int]] = {}  # a task may hold several parts
         for batch in slices(batches):
-            for i in range(0, batch.num_rows, texts_per_step):
-                some = batch.slice(i, texts_per_step)
-                own.learn(some.column("text"), some.column("label").to_numpy(), step_rate)
-            rows += batch.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array([rows]), pa.array([pickle.dumps(own)])], ["rows", "training"])
+            part = batch.column("part").to_numpy()
+            for number in np.unique(part).tolist():
+                own, rows = learned.get(number) or (pickle.loads(start), 0)
+                texts = batch.filter(pa.array(part == number))
+                for i in range(0, texts.num_rows, texts_per_step):
+                    some = texts.slice(i, texts_per_step)
+                    own.learn(some.column("text"), some.column("label").to_numpy(), step_rate)
+                learned[number] = own, rows + texts.num_rows
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(learned), pa.int64()), pa.array([n for _, n in learned.values()], pa.int64()),
+             pa.array([pickle.dumps(own) for own, _ in learned.values()], pa.binary())], ["part", "rows", "training"])
 
     for epoch in range(epochs):
-        shared = sample.sparkSession.sparkContext.broadcast(pickle.dumps((training, rate * (1 - 0.9 * epoch / epochs))))
-        learned = [(r["rows"], pickle.loads(r["training"])) for r in dealt.mapInArrow(run, "rows long, training binary").collect()]
+        shared = sample.sparkSession.sparkContext.broadcast((pickle.dumps(training), rate * (1 - 0.9 * epoch / epochs)))
+        found = dealt.mapInArrow(run, "part long, rows long, training binary").collect()
+        learned = [(r["rows"], pickle.loads(r["training"])) for r in sorted(found, key=lambda r: r["part"])]
         total = sum(n for n, _ in learned)
         training.values = sum(t.values * np.float32(n / total) for n, t in learned)
         training.step = sum(t.step * n / total for n, t in learned)
