@@ -58,7 +58,8 @@ def _differs(a: Column, b: Column) -> Column:
 NO_SECOND = -(2 ** 63)
 
 
-def _user_key() -> Column:
+def user_key() -> Column:
+    """``userId`` as text that is never null, different for every user and for none."""
     return F.concat(F.when(F.col("userId").isNull(), F.lit("N")).otherwise(F.lit("V")),
                     F.coalesce(F.col("userId"), F.lit("")))
 
@@ -81,7 +82,7 @@ def run_rows(events: DataFrame, with_run_key: bool = True,
     w_sec = Window.partitionBy("__uk", "__sk").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     rows = (
         events.withColumn("__sec", epoch_seconds("eventTime"))
-        .withColumn("__uk", _user_key())
+        .withColumn("__uk", user_key())
         .withColumn("__sk", F.coalesce(F.col("__sec"), F.lit(NO_SECOND).cast("bigint")))
         .withColumn("__key", key)
         .withColumn("__rn", F.row_number().over(w_sec))

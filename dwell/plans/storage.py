@@ -24,7 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Bumped whenever the layout or meaning of stored tables changes, so jobs never
 # resume from state written by an incompatible version.
-LAYOUT = "layout-5"
+LAYOUT = "layout-6"
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:

@@ -134,6 +134,17 @@ def read_all(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return read_partitions(spark, table_dir, versions) if versions else None
 
 
+def read_since_full(spark: SparkSession, table_dir: str, schema: str) -> DataFrame | None:
+    """Rows of the newest full version and of all later ones: for tables written as changes."""
+    versions = _since_full(committed_versions(spark, table_dir))
+    return read_partitions(spark, table_dir, versions, schema) if versions else None
+
+
+def piled_up(spark: SparkSession, table_dir: str, every: int = COMPACT_EVERY) -> bool:
+    """Whether more than ``every`` versions must be read for the current state."""
+    return len(_since_full(committed_versions(spark, table_dir))) > every
+
+
 def compact_partitions(spark: SparkSession, table_dir: str, partition_col: str,
                        every: int = COMPACT_EVERY) -> bool:
     """Write the current state as one full version once ``every`` versions piled up.
@@ -141,7 +152,7 @@ def compact_partitions(spark: SparkSession, table_dir: str, partition_col: str,
     Readers then start from that version, so listing work stays bounded
     however many batches the table has seen. Older versions stay on disk.
     """
-    if len(_since_full(committed_versions(spark, table_dir))) <= every:
+    if not piled_up(spark, table_dir, every):
         return False
     current = read_latest_partitions(spark, table_dir, partition_col)
     if current is None:
