@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwell.llm.tables import written
 from dwell.llm.vectors import finite, matrix
 
 FAN_IN = 32
@@ -55,9 +56,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, qu
     squares of that unit. Vectors that are null, empty or hold null or non-finite
     components take no part; rows without ``vec_id`` neither. Repeated rows count once.
     """
-    rows = (vectors.where(finite() & F.col("vec_id").isNotNull())
+    # written, as counts, queries and candidates start from it
+    rows = written(vectors.where(finite() & F.col("vec_id").isNotNull())
             .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v"),
-                    is_query.alias("is_query")).dropDuplicates(["vec_id", "v"]))
+                    is_query.alias("is_query")).dropDuplicates(["vec_id", "v"]), "scaled-vectors")
     total, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
     tiles, query_tiles = max(1, -(-total // vector_tile)), max(1, -(-asked // query_tile))
     at = F.xxhash64("vec_id")
