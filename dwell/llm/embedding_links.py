@@ -25,6 +25,13 @@ from dwell.llm.vectors import finite, matrix
 
 NEIGHBOURS = 12
 LAYER_SHARE = 16
+PROBES = 256
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1, by their largest component first, so that squares neither vanish nor overflow."""
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def _best_columns(sims: np.ndarray, k: int) -> np.ndarray:
@@ -175,12 +182,20 @@ class SmallWorld:
                 yield self.within(q, start, slack) if len(start) else start
 
 
-def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float, recall: float, sample: int = 64) -> int:
-    """The smallest beam, doubling from 16, whose links on a sample reach ``recall`` of the exact ones."""
-    probe = queries[np.linspace(0, len(queries) - 1, min(sample, len(queries))).astype(int)]
-    exact = (probe @ graph.vectors.T >= least).sum()
-    beam = 16
-    while beam < len(graph.vectors) and sum(map(len, graph.linked(probe, least, beam))) < recall * exact:
+def audited_beam(graph: SmallWorld, probes: np.ndarray, least: float, recall: float) -> int:
+    """The smallest beam, doubling from 16, that finds the share ``recall`` of a probe's exact links.
+
+    The share is a mean over the probes that have links, so large groups weigh no more than
+    small ones. A probe doesn't count as its own link.
+    """
+    sims = probes @ graph.vectors.T
+    exact = (sims >= least) & (sims < 1 - 1e-6)
+    linked = exact.any(axis=1)
+    probes, exact, beam = probes[linked], exact[linked], 16
+    while beam < len(graph.vectors) and len(probes):
+        found = [hits[at].sum() / hits.sum() for hits, at in zip(exact, graph.linked(probes, least, beam))]
+        if np.mean(found) >= recall:
+            break
         beam *= 2
     return beam
 
@@ -241,13 +256,16 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, recall: float = 0.99
     total = single.count()
     shards, blocks = max(1, -(-total // shard_rows)), max(1, -(-total // query_rows))
 
+    # every shard is audited with the same probes from all shards, beside some of its own
+    probes = [r["v"] for r in single.orderBy(F.xxhash64(F.lit(2), "vec_id")).limit(PROBES).collect()]
+
     def build(key: tuple, table: pa.Table) -> pa.Table:
         ids, copies, x = table["vec_id"].to_numpy(), table["n"].to_numpy(), matrix(table["v"])
         order = np.random.default_rng(17).permutation(len(ids))
-        x = (x / np.abs(x).max(axis=1, keepdims=True))[order]
-        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        x = _unit(x[order])
         graph = SmallWorld.build(x.astype(np.float32))
-        beam = audited_beam(graph, graph.vectors, least, recall)
+        shared_probes = _unit(np.array([p for p in probes if len(p) == x.shape[1]]).reshape(-1, x.shape[1])).astype(np.float32)
+        beam = audited_beam(graph, np.vstack([shared_probes, graph.vectors[:PROBES]]), least, recall)
         return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()),
                          "graph": pa.array([pickle.dumps((ids[order], copies[order], x, graph.links, beam), 5)], pa.binary())})
 
@@ -262,9 +280,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, recall: float = 0.99
             return pa.table({n: pa.array([], pa.int64()) for n in ("vec_id", "n_links", "a", "b")})
         ids, copies, x, links, beam = pickle.loads(right["graph"][0].as_py())
         graph = SmallWorld(x.astype(np.float32), links)
-        own, q = left["vec_id"].to_numpy(), matrix(left["v"])
-        q = q / np.abs(q).max(axis=1, keepdims=True)
-        q /= np.linalg.norm(q, axis=1, keepdims=True)
+        own, q = left["vec_id"].to_numpy(), _unit(matrix(left["v"]))
         counts, spanning = np.zeros(len(own), np.int64), Spanning([own[:0]], [own[:0]])
         for i, found in enumerate(graph.linked(q.astype(np.float32), least, beam)):
             found = found[(x[found] @ q[i] >= least) & (ids[found] != own[i])]

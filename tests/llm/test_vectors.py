@@ -64,3 +64,18 @@ def test_links_of_a_large_group_are_cut_to_a_spanning_set():
         assert spanning.pending <= 250
     a, b = spanning.links()
     assert a.tolist() == list(range(1, 50)) and set(b) == {0}
+
+
+def test_the_audit_weighs_small_groups_like_large_ones():
+    """Made-up vectors: one group of 600 near copies and 60 pairs; a graph that lost the pairs' links must widen its beam."""
+    rng = np.random.default_rng(3)
+    near = lambda x, n: x + 0.02 * rng.normal(size=(n, x.shape[-1]))
+    pairs = rng.normal(size=(60, 32))
+    x = np.vstack([near(rng.normal(size=32), 600), pairs, near(pairs, 60)])
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    graph = embedding_links.SmallWorld.build(x)
+    assert embedding_links.audited_beam(graph, x, 0.9, 0.9) <= 32
+    for links in graph.links:
+        links[600:] = -1
+        links[links >= 600] = -1
+    assert embedding_links.audited_beam(graph, x, 0.9, 0.9) > 32
