@@ -2,16 +2,16 @@
 
 Vectors are dealt into shards, and each shard builds a hierarchical graph: every
 vector is linked to close and diverse neighbours on the bottom layer, and ever smaller
-random subsets form the layers above. All vectors query every shard: the search walks
-down the layers with a beam, then spreads over every neighbour within the wanted
-cosine. A sample of queries is audited against the shard's exact answer, and the beam
+random subsets form the layers above. All vectors query every shard. They stream past
+the graph in the task that built it, so no graph is stored, sent or copied, and a task
+holds one graph and a few queries at a time. The search walks down the layers with a
+beam, then spreads over every neighbour within the wanted cosine. A sample of queries is audited against the shard's exact answer, and the beam
 doubles until enough links are found. Links are counted where they are found; only a
 spanning set of them leaves a task to be joined into components.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -239,8 +239,20 @@ class Spanning:
         return node[node != low], low[node != low]
 
 
-def near_duplicates(vectors: DataFrame, least: float = 0.9, recall: float = 0.99, shard_rows: int = 32768,
-                    query_rows: int = 8192) -> DataFrame:
+def _answers(graph: SmallWorld, exact: np.ndarray, ids: np.ndarray, copies: np.ndarray, own: np.ndarray, queries: np.ndarray,
+             least: float, beam: int) -> pa.RecordBatch:
+    """``(vec_id, n_links, a, b)``: each query's links to the graph's vectors, then a spanning set of those links."""
+    counts, spanning = np.zeros(len(own), np.int64), Spanning([own[:0]], [own[:0]])
+    for i, found in enumerate(graph.linked(queries.astype(np.float32), least, beam)):
+        found = found[(exact[found] @ queries[i] >= least) & (ids[found] != own[i])]
+        counts[i] = copies[found].sum()
+        spanning.add(own[i], ids[found])
+    a, b = spanning.links()
+    return pa.RecordBatch.from_pydict({"vec_id": np.append(own, a), "n_links": np.append(counts, np.zeros(len(a), np.int64)),
+                                       "a": np.append(own, a), "b": np.append(own, b)})
+
+
+def near_duplicates(vectors: DataFrame, least: float = 0.9, recall: float = 0.99, shard_rows: int = 32768) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every vector, linked at cosine ``least`` or more.
 
     Cosines are verified in double precision. Vectors that are null, zero or hold null
@@ -250,48 +262,42 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, recall: float = 0.99
     """
     every = vectors.where("vec_id is not null")
     usable = finite() & F.exists("embedding", lambda x: x != 0)
-    rows = written(every.where(usable).select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
+    rows = written(every.where(usable).select("vec_id", F.col("embedding").alias("v"))
                    .dropDuplicates(["vec_id"]), "vectors")
     single = written(rows.groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.count("vec_id").alias("n")), "distinct")
-    total = single.count()
-    shards, blocks = max(1, -(-total // shard_rows)), max(1, -(-total // query_rows))
+    shards = max(1, -(-single.count() // shard_rows))
 
     # every shard is audited with the same probes from all shards, beside some of its own
     probes = [r["v"] for r in single.orderBy(F.xxhash64(F.lit(2), "vec_id")).limit(PROBES).collect()]
 
-    def build(key: tuple, table: pa.Table) -> pa.Table:
-        ids, copies, x = table["vec_id"].to_numpy(), table["n"].to_numpy(), matrix(table["v"])
-        order = np.random.default_rng(17).permutation(len(ids))
-        x = _unit(x[order])
-        graph = SmallWorld.build(x.astype(np.float32))
-        shared_probes = _unit(np.array([p for p in probes if len(p) == x.shape[1]]).reshape(-1, x.shape[1])).astype(np.float32)
-        beam = audited_beam(graph, np.vstack([shared_probes, graph.vectors[:PROBES]]), least, recall)
-        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()),
-                         "graph": pa.array([pickle.dumps((ids[order], copies[order], x, graph.links, beam), 5)], pa.binary())})
-
-    graphs = written(single.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-                     .groupBy("shard").applyInArrow(build, "shard int, graph binary"), "graphs")
-    asked = single.select("vec_id", "v", F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(blocks)).cast("int").alias("block"),
-                        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    shared = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-    def query(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        if not left.num_rows or not right.num_rows:
-            return pa.table({n: pa.array([], pa.int64()) for n in ("vec_id", "n_links", "a", "b")})
-        ids, copies, x, links, beam = pickle.loads(right["graph"][0].as_py())
-        graph = SmallWorld(x.astype(np.float32), links)
-        own, q = left["vec_id"].to_numpy(), _unit(matrix(left["v"]))
-        counts, spanning = np.zeros(len(own), np.int64), Spanning([own[:0]], [own[:0]])
-        for i, found in enumerate(graph.linked(q.astype(np.float32), least, beam)):
-            found = found[(x[found] @ q[i] >= least) & (ids[found] != own[i])]
-            counts[i] = copies[found].sum()
-            spanning.add(own[i], ids[found])
-        a, b = spanning.links()
-        return pa.table({"vec_id": np.append(own, a), "n_links": np.append(counts, np.zeros(len(a), np.int64)),
-                         "a": np.append(own, a), "b": np.append(own, b)})
-
-    found = written(asked.groupBy("shard", "block").cogroup(shared.groupBy("shard", "block"))
-                    .applyInArrow(query, "vec_id long, n_links long, a long, b long"), "links")
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One shard: first its own vectors, which make up the graph, then all vectors as queries."""
+        members, graph = [], None
+        for batch in batches:
+            asks = batch["asks"].to_numpy(zero_copy_only=False)
+            if not asks.all():
+                members.append(batch.filter(pa.array(~asks)))
+            if not asks.any():
+                continue
+            if graph is None:
+                if not members:
+                    return  # a shard without vectors has nothing to link with
+                table = pa.Table.from_batches(members)
+                order = np.random.default_rng(17).permutation(table.num_rows)
+                ids, copies = table["vec_id"].to_numpy()[order], table["n"].to_numpy()[order]
+                x = _unit(matrix(table["v"])[order])
+                members, table = [], None
+                graph = SmallWorld.build(x.astype(np.float32))
+                shared = _unit(np.array([p for p in probes if len(p) == x.shape[1]]).reshape(-1, x.shape[1])).astype(np.float32)
+                beam = audited_beam(graph, np.vstack([shared, graph.vectors[:PROBES]]), least, recall)
+            queries = batch.filter(pa.array(asks))
+            yield _answers(graph, x, ids, copies, queries["vec_id"].to_numpy(), _unit(matrix(queries["v"])), least, beam)
+
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    dealt = (single.withColumn("shard", shard).withColumn("asks", F.lit(False))
+             .unionByName(single.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumn("asks", F.lit(True)))
+             .repartitionById(shards, F.col("shard")).sortWithinPartitions("asks"))
+    found = written(dealt.mapInArrow(link, "vec_id long, n_links long, a long, b long"), "links")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("near"))
     joined = components(found.select("a", "b")).withColumnRenamed("id", "vec_id")
     groups = (single.join(counts, "vec_id").join(joined, "vec_id", "left")

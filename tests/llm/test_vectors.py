@@ -79,3 +79,10 @@ def test_the_audit_weighs_small_groups_like_large_ones():
         links[600:] = -1
         links[links >= 600] = -1
     assert embedding_links.audited_beam(graph, x, 0.9, 0.9) > 32
+
+
+def test_no_graph_leaves_the_task_that_built_it(spark, monkeypatch):
+    stored, written = [], embedding_links.written
+    monkeypatch.setattr(embedding_links, "written", lambda df, name: stored.append(df.dtypes) or written(df, name))
+    assert embedding_links.near_duplicates(table(spark, made_up()), shard_rows=150).count() == 400
+    assert stored and "binary" not in {kind for columns in stored for _, kind in columns}
