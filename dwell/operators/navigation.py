@@ -43,7 +43,7 @@ def run_sequences(run_rows: DataFrame) -> DataFrame:
     starts = run_rows.where(F.col("isStart") & F.col("sessionStart").isNotNull()
                             & F.col("userId").isNotNull())
     seq = (starts.groupBy("userId", utc_date_of_seconds("sessionStart").alias("runDate"))
-           .agg(F.array_sort(F.collect_list(F.struct(F.col("runKey").alias("k"),
+           .agg(F.array_sort(F.collect_list(F.struct(F.col("run").alias("k"),
                                                      F.col("product").alias("p")))).alias("__s")))
     return seq.select("userId", "runDate", F.transform("__s", lambda s: s["p"]).alias("products"),
                       F.size("__s").cast("bigint").alias("runs"))
@@ -54,18 +54,18 @@ def cross_category_runs(run_rows: DataFrame) -> DataFrame:
 
     Per non-null product: ``runs`` (such mixed runs), ``users`` (their distinct
     users, a null user counting once) and ``categories`` (distinct non-null
-    categories over them). A run is identified by its user and ``runKey``.
+    categories over them). A run is identified by its user and number.
     """
-    per_run = (run_rows.where(F.col("product").isNotNull())
-               .groupBy("userId", "runKey", "product")
-               .agg(F.collect_set("category").alias("cats"))
-               .where(F.size("cats") >= 2))
+    labels = (run_rows.where(F.col("product").isNotNull() & F.col("category").isNotNull())
+              .select("product", "userId", "run", "category").distinct())
+    of_run = Window.partitionBy("userId", "run", "product").orderBy("category")
     # one row for each category of each run; the first one stands for the run
-    return (per_run.select("product", "userId", F.posexplode("cats").alias("nth", "category"))
-            .groupBy("product").agg(
-                F.count(F.when(F.col("nth") == 0, 1)).alias("runs"),
-                F.count_distinct(F.coalesce(F.col("userId"), F.lit("\u0000null"))).alias("users"),
-                F.count_distinct("category").alias("categories")))
+    mixed = (labels.withColumn("nth", F.row_number().over(of_run)).withColumn("more", F.lead(F.lit(1)).over(of_run).isNotNull())
+             .where("nth > 1 or more"))
+    return (mixed.groupBy("product").agg(
+        F.count(F.when(F.col("nth") == 1, 1)).alias("runs"),
+        F.count_distinct(F.coalesce(F.col("userId"), F.lit("\u0000null"))).alias("users"),
+        F.count_distinct("category").alias("categories")))
 
 
 def time_by_brand(totals: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -14,17 +14,15 @@ begins with a null time (those rows come first) has a null start.
 How it scales
 -------------
 Ordering one user's rows in a single task breaks on a heavy account, so the
-work is split by (userId, whole second):
-
-1. A window partitioned by (userId, second) orders the rows inside each second
-   and marks run starts that fall inside it. A second holds few rows even for
-   the heaviest user.
-2. Each second is reduced to a summary row (first and last product, whether a
-   run starts inside). A user's summaries are bounded by the time span.
-3. A window over a user's summaries links each second to the previous one:
+work is split into stretches of a few hours (userId, stretch):
+
+1. A window over a stretch orders its rows and marks the run starts inside it.
+2. Each stretch is reduced to a summary row: first and last product, and where
+   its runs start and end. A user has a few summaries a day at most.
+3. A window over a user's summaries links each stretch to the previous one:
    whether its first row starts a run, the start carried in from earlier
-   seconds, and where the run ends.
-4. Rows get their start and end through an equi-join on (userId, second), whose
+   stretches, and where the run ends.
+4. Rows get their start and end through an equi-join on (userId, stretch), whose
    row side is already partitioned by step 1.
 """
 
@@ -36,8 +34,6 @@ from pyspark.sql import functions as F
 from dwell.functions.measures import rank_desc
 from dwell.functions.timecols import epoch_seconds
 
-# Equal event times are ordered by these columns (ascending, nulls first).
-DEFAULT_TIE_BREAK = ("product", "category", "eventType")
 DEFAULT_TOP = 10
 
 
@@ -50,12 +46,12 @@ def _differs(a: Column, b: Column) -> Column:
     return a.isNull() | b.isNull() | (a != b)
 
 
-# Non-null stand-ins for the grouping keys, so that the window, the per-second
-# aggregate and the join back all partition on the same plain columns (a
-# null-safe join would hash other expressions and shuffle the rows again).
-# The user key prefixes a null flag to the text, which keeps it one-to-one;
-# seconds of rows without time map below every real second.
+# Non-null stand-ins for the grouping keys, so that the window, the summaries and the
+# join back all partition on the same plain columns (a null-safe join would hash other
+# expressions and shuffle the rows again). The user key prefixes a null flag to the text,
+# which keeps it one-to-one; rows without time are a stretch of their own before all others.
 NO_SECOND = -(2 ** 63)
+STRETCH_SECONDS = 6 * 3600
 
 
 def user_key() -> Column:
@@ -64,103 +60,72 @@ def user_key() -> Column:
                     F.coalesce(F.col("userId"), F.lit("")))
 
 
-def run_rows(events: DataFrame, with_run_key: bool = True,
-             tie_break: tuple[str, ...] = DEFAULT_TIE_BREAK) -> DataFrame:
+def run_rows(events: DataFrame, tie_break: tuple[str, ...] = ("product",)) -> DataFrame:
     """Rows with their run data, for the run-based reports.
 
     Adds ``sessionStart``, ``sessionEnd``, ``prevProduct`` (product of the
     previous row in the user's order, null for the first row), ``isStart``
-    (the row opens a run) and ``runKey`` (the ordering key of the row that
-    opened the row's run; unique per run of a non-null product). The run key
-    needs struct-valued aggregates, which Spark evaluates with a sort-based
-    aggregate, so ``with_run_key=False`` leaves it out where it is not used.
+    (the row opens a run) and ``run`` (the number of the row's run among the user's).
+
+    ``tie_break`` orders events with equal ``eventTime`` within a user. Rows of equal time
+    and product belong to the same run in any order, so further columns need no sorting.
     """
-    cols = events.columns
-    unb = Window.unboundedPreceding
-    order = _order(tie_break)
-    key = F.struct(*[F.col(c).alias(c) for c in order])
-    w_sec = Window.partitionBy("__uk", "__sk").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    in_order = Window.partitionBy("__uk", "__at").orderBy(*[F.col(c).asc_nulls_first() for c in _order(tie_break)])
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    first_row, leading = F.col("__nth") == 1, F.col("__starts") == 0
     rows = (
         events.withColumn("__sec", epoch_seconds("eventTime"))
         .withColumn("__uk", user_key())
-        .withColumn("__sk", F.coalesce(F.col("__sec"), F.lit(NO_SECOND).cast("bigint")))
-        .withColumn("__key", key)
-        .withColumn("__rn", F.row_number().over(w_sec))
-        .withColumn("__prev", F.lag("product").over(w_sec))
-        .withColumn("__isLast", F.lead(F.lit(1)).over(w_sec).isNull())
-        .withColumn("__inner", (F.col("__rn") > 1) & _differs(F.col("product"), F.col("__prev")))
-        .withColumn("__afterStart",
-                    F.max(F.col("__inner").cast("int")).over(w_sec.rowsBetween(unb, 0)) == 1)
+        .withColumn("__at", F.coalesce(F.floor(F.col("__sec") / STRETCH_SECONDS).cast("bigint"), F.lit(NO_SECOND).cast("bigint")))
+        .withColumn("__nth", F.row_number().over(in_order))
+        .withColumn("__prev", F.lag("product").over(in_order))
+        .withColumn("__isLast", F.lead(F.lit(1)).over(in_order).isNull())
+        .withColumn("__inner", ~first_row & _differs(F.col("product"), F.col("__prev")))
+        .withColumn("__starts", F.count(F.when(F.col("__inner"), 1)).over(so_far))
+        # the second in which the row's run starts, if that is in this stretch
+        .withColumn("__start", F.coalesce(F.max(F.when(F.col("__inner"), F.col("__sec"))).over(so_far), F.min("__sec").over(so_far)))
     )
-    if with_run_key:
-        rows = rows.withColumn(
-            "__innerKey", F.max(F.when(F.col("__inner"), F.col("__key"))).over(w_sec.rowsBetween(unb, 0)))
-    # One summary row per (userId, second); rows are already partitioned this way.
-    key_aggs = [F.max(F.when(F.col("__rn") == 1, F.col("__key"))).alias("firstKey"),
-                F.max(F.when(F.col("__inner"), F.col("__key"))).alias("lastInnerKey")] if with_run_key else []
-    seconds = rows.groupBy("__uk", "__sk").agg(
-        F.max("__sec").alias("__sec"),
-        F.max(F.when(F.col("__rn") == 1, F.col("product"))).alias("firstProduct"),
-        F.max(F.when(F.col("__rn") == 1, F.col("product").isNull())).alias("firstNull"),
+    stretches = rows.groupBy("__uk", "__at").agg(
+        F.max(F.when(first_row, F.col("product"))).alias("firstProduct"),
         F.max(F.when(F.col("__isLast"), F.col("product"))).alias("lastProduct"),
-        F.max(F.when(F.col("__isLast"), F.col("product").isNull())).alias("lastNull"),
-        F.max(F.col("__inner")).alias("innerStart"),
-        *key_aggs,
-    )
-    w_user = Window.partitionBy("__uk").orderBy("__sk")
-    prev_exists = F.lag(F.lit(1)).over(w_user).isNotNull()
-    prev_last = F.lag("lastProduct").over(w_user)
-    prev_null = F.lag("lastNull").over(w_user)
-    starts_first = (~prev_exists) | F.col("firstNull") | prev_null | (F.col("firstProduct") != prev_last)
-    timeline = (
-        seconds
-        .withColumn("startsFirst", starts_first)
-        .withColumn("prevLast", prev_last)
-        .withColumn("hasStart", F.col("startsFirst") | F.col("innerStart"))
-        .withColumn("prevSec", F.lag("__sec").over(w_user))
+        F.max("__starts").alias("inner"),
+        F.max("__start").alias("lastStart"),
+        F.max("__sec").alias("lastSec"),
+        F.max(F.when(leading, F.col("__sec"))).alias("leadEnd"),
     )
-    if with_run_key:
-        timeline = timeline.withColumn("lastStartKey", F.coalesce(
-            F.col("lastInnerKey"), F.when(F.col("startsFirst"), F.col("firstKey"))))
-    # The next second holding a run start, found with a growing frame over the
-    # seconds in descending order: Spark updates such a frame row by row,
-    # whereas a frame reaching to the partition's end is recomputed per row.
-    w_back = Window.partitionBy("__uk").orderBy(F.col("__sk").desc())
-    next_start = F.last(
-        F.when(F.col("hasStart"),
-               F.struct(F.col("__sec").alias("s"), F.col("startsFirst").alias("f"),
-                        F.col("prevSec").alias("p"))),
-        ignorenulls=True).over(w_back.rowsBetween(Window.unboundedPreceding, -1))
-    last_sec = F.max("__sec").over(w_user.rowsBetween(unb, Window.unboundedFollowing))
-    before = w_user.rowsBetween(unb, -1)
-    if with_run_key:
-        timeline = timeline.withColumn("leadKey", F.max("lastStartKey").over(before))
+    by_user = Window.partitionBy("__uk").orderBy("__at")
+    before = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    has_start = F.col("startsFirst") | (F.col("inner") > 0)
+    # The next stretch holding a run start, found with a growing frame over the stretches in
+    # descending order: Spark updates such a frame row by row.
+    after = Window.partitionBy("__uk").orderBy(F.col("__at").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    next_start = F.last(F.when(has_start, F.struct(F.when(F.col("startsFirst"), F.col("prevSec")).otherwise(F.col("leadEnd")).alias("end"))),
+                        ignorenulls=True).over(after)
     timeline = (
-        timeline
-        .withColumn("leadStart", F.max(F.when(F.col("hasStart"), F.col("__sec"))).over(before))
-        .withColumn("__next", next_start)
-        # End of the run group that is open at the end of this second.
-        .withColumn("openEnd",
-                    F.when(F.col("__next").isNull(), last_sec)
-                    .when(~F.col("__next.f"), F.col("__next.s"))
-                    .otherwise(F.col("__next.p")))
-        .select(F.col("__uk").alias("__tu"), F.col("__sk").alias("__ts"),
-                "startsFirst", "hasStart", "leadStart", "openEnd", "prevLast",
-                *(["firstKey", "leadKey"] if with_run_key else []))
+        stretches
+        .withColumn("prevLast", F.lag("lastProduct").over(by_user))
+        .withColumn("prevSec", F.lag("lastSec").over(by_user))
+        .withColumn("startsFirst", _differs(F.col("firstProduct"), F.col("prevLast")))
+        .withColumn("leadStart", F.max(F.when(has_start, F.col("lastStart"))).over(before))
+        .withColumn("runsBefore", F.coalesce(F.sum(F.col("inner") + F.col("startsFirst").cast("int")).over(before), F.lit(0)))
+        .withColumn("next", next_start)
+        # end of the runs that are open at the end of this stretch
+        .withColumn("openEnd", F.when(F.col("next").isNull(), F.greatest("lastSec", F.max("lastSec").over(after))).otherwise(F.col("next.end")))
+        .select(F.col("__uk").alias("__tu"), F.col("__at").alias("__ta"), "startsFirst", "inner", "lastStart", "leadEnd",
+                "prevLast", "leadStart", "runsBefore", "openEnd")
     )
-    own = F.col("startsFirst") | F.col("__afterStart")
-    joined = rows.join(timeline, on=[F.col("__uk") == F.col("__tu"), F.col("__sk") == F.col("__ts")])
-    first_row = F.col("__rn") == 1
-    run_key = [F.when(F.col("__afterStart"), F.col("__innerKey"))
-               .when(F.col("startsFirst"), F.col("firstKey"))
-               .otherwise(F.col("leadKey")).alias("runKey")] if with_run_key else []
+    joined = (rows.withColumn("__end", F.max("__sec").over(Window.partitionBy("__uk", "__at", "__start")))
+              .join(timeline, on=[F.col("__uk") == F.col("__tu"), F.col("__at") == F.col("__ta")]))
+    carried = leading & ~F.col("startsFirst")
     return joined.select(
-        *cols,
-        F.when(own, F.col("__sec")).otherwise(F.col("leadStart")).alias("sessionStart"),
-        F.when(own | ~F.col("hasStart"), F.col("openEnd")).otherwise(F.col("__sec")).alias("sessionEnd"),
+        *events.columns,
+        F.when(carried, F.col("leadStart")).otherwise(F.col("__start")).alias("sessionStart"),
+        F.when(carried & (F.col("inner") > 0), F.col("leadEnd"))
+        .when(F.col("__start").eqNullSafe(F.col("lastStart")), F.col("openEnd"))
+        .otherwise(F.col("__end")).alias("sessionEnd"),
         F.when(first_row, F.col("prevLast")).otherwise(F.col("__prev")).alias("prevProduct"),
         (F.col("__inner") | (first_row & F.col("startsFirst"))).alias("isStart"),
-        *run_key,
+        (F.col("runsBefore") + F.col("startsFirst").cast("int") + F.col("__starts")).alias("run"),
     )
 
 
@@ -170,7 +135,7 @@ def product_runs(events: DataFrame, tie_break: tuple[str, ...] = ("product",)) -
     ``tie_break`` orders events with equal ``eventTime`` within a user. Rows of equal time
     and product have the same bounds in any order, so further columns need no sorting.
     """
-    return run_rows(events, with_run_key=False, tie_break=tie_break).select(
+    return run_rows(events, tie_break).select(
         *events.columns, "sessionStart", "sessionEnd")
 
 

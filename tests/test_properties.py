@@ -134,3 +134,13 @@ def test_run_join_reuses_the_first_shuffle(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange") <= 4
+
+
+def test_runs_are_numbered_across_a_users_days(spark):
+    """Made-up rows, one every five hours: three on a product, then three on another."""
+    at = lambda i: datetime(2024, 3, 1, tzinfo=timezone.utc) + timedelta(hours=5 * i)
+    rows = [("garden", "RH"[i // 3 % 2], user, at(i), "view", at(i)) for i in range(30) for user in ("U1", None)]
+    got = P.run_rows(spark.createDataFrame(rows, LANDED_SCHEMA)).collect()
+    start = lambda r: int(at(int((r["eventTime"].timestamp() - at(0).timestamp()) // 54000) * 3).timestamp())
+    assert len(got) == 60 and all(r["sessionStart"] == start(r) and r["sessionEnd"] == start(r) + 36000 for r in got)
+    assert all(r["run"] == 1 + (r["sessionStart"] - int(at(0).timestamp())) // 54000 for r in got)
