@@ -1,9 +1,13 @@
 """Model jobs against brute-force versions and held-out accuracy."""
 
+from datetime import datetime, timedelta, timezone
+
 import numpy as np
+import pytest
 
 from dwell.operators import models as M
 from dwell.plans import reports
+from dwell.sources.events import LANDED_SCHEMA
 
 
 def brute_force_rank(edges, damping=0.85, rounds=500):
@@ -85,3 +89,15 @@ def test_recommendations_are_ten_known_products_per_user(spark):
     assert all(sorted(x.rank for x in v) == [1, 2, 3, 4, 5] for v in per_user.values())
     top = [x.product for x in per_user["a0"] if x.rank <= 3]
     assert all(p.startswith("p") for p in top)
+
+
+def test_propensity_features_come_from_one_timeline(spark):
+    """Made-up session: of its first three rows one is a purchase, and another one follows."""
+    at = lambda sec: datetime(2024, 3, 1, 5, tzinfo=timezone.utc) + timedelta(seconds=sec)
+    rows = [("garden", p, "U1", at(s), kind, at(s)) for p, s, kind in
+            (("Hose", 9, "purchase"), ("Rake", 0, "view"), (None, 0, None), ("Rake", 5, "purchase"), ("Rake", 400, "view"))]
+    features = M.propensity_features(spark.createDataFrame(rows, LANDED_SCHEMA))
+    assert "Join" not in features._jdf.queryExecution().executedPlan().toString()
+    first, second = features.orderBy("startSec").collect()
+    assert (first.n_view, first.n_purchase, first.n_other, first.products, first.spanSec, first.opening, first.hour, first.label) == (1, 1, 1, 1, 5, 3, 5, 1)
+    assert (second.n_view, second.opening, second.label) == (1, 1, 0)
