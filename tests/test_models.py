@@ -101,3 +101,10 @@ def test_propensity_features_come_from_one_timeline(spark):
     first, second = features.orderBy("startSec").collect()
     assert (first.n_view, first.n_purchase, first.n_other, first.products, first.spanSec, first.opening, first.hour, first.label) == (1, 1, 1, 1, 5, 3, 5, 1)
     assert (second.n_view, second.opening, second.label) == (1, 1, 0)
+
+
+@pytest.mark.parametrize(("job", "model"), [("product_recommendations", "recommend_products")])
+def test_models_read_stored_inputs(spark, data_root, monkeypatch, job, model):
+    monkeypatch.setattr(M, model, lambda inputs: inputs)
+    files = getattr(reports, job)(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and all("model_inputs" in f for f in files)
