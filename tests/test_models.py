@@ -103,7 +103,7 @@ def test_propensity_features_come_from_one_timeline(spark):
     assert (second.n_view, second.opening, second.label) == (1, 1, 0)
 
 
-@pytest.mark.parametrize(("job", "model"), [("product_recommendations", "recommend_products"), ("user_time_clusters", "user_time_clusters")])
+@pytest.mark.parametrize(("job", "model"), [("product_recommendations", "recommend_products"), ("product_transition_rank", "transition_rank"), ("user_time_clusters", "user_time_clusters")])
 def test_models_read_stored_inputs(spark, data_root, monkeypatch, job, model):
     monkeypatch.setattr(M, model, lambda inputs: inputs)
     files = getattr(reports, job)(spark, f"{data_root}/sf0.001").inputFiles()
