@@ -37,13 +37,14 @@ def conform_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every row with ``category`` and ``product`` spelled as in the catalog, and its ``productId``.
 
     Texts without a match stay as they are. Of catalog rows with one name and category, the least id counts.
+    The catalog and the spellings to repair are small and go to every task, so the events stay where they are.
     """
     columns, out = events.columns, events
     for column in ("category", "product"):
-        out = (out.join(repaired_spellings(events, catalog, column), column, "left")
+        out = (out.join(F.broadcast(repaired_spellings(events, catalog, column)), column, "left")
                .withColumn(column, F.coalesce("repaired", column)).drop("repaired"))
     ids = catalog.groupBy("product", "category").agg(F.min("productId").alias("productId"))
-    return out.join(ids, ["product", "category"], "left").select(*columns, "productId")
+    return out.join(F.broadcast(ids), ["product", "category"], "left").select(*columns, "productId")
 
 
 def time_and_sales(totals: DataFrame, events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -37,3 +37,13 @@ def test_cross_channel_sessions_match_reference_sql_after_a_rerun(spark, data_ro
     for _ in range(2):
         df = cross_channel_sessions(spark, f"{data_root}/{scale}")
     assert_same_rows(rows_of_spark(df), rows_of_duck(duck(f"{data_root}/{scale}"), R.CROSS_CHANNEL_SESSIONS_SQL, df.columns))
+
+
+def test_conforming_leaves_the_events_where_they_are(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        plan = reports.conform_events(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "LeftOuter" in line]
+    assert len(joins) == 3 and all("BroadcastHashJoin" in line for line in joins)
