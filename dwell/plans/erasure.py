@@ -17,6 +17,16 @@ from dwell.operators import sessions as S
 from dwell.plans import versioned as V
 
 
+PARTS = 32
+
+
+def without_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """``rows`` but those of ``users``. Each user's rows are dealt into parts, so that no task gets all of a heavy account."""
+    parts = users.select("userId", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"))
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(PARTS))
+    return rows.withColumn("part", part).join(parts, ["userId", "part"], "left_anti").select(*rows.columns)
+
+
 class ErasableTable:
     """A published table, partitioned by ``partition_col``, that users can be erased from."""
 
@@ -37,7 +47,7 @@ class ErasableTable:
         versions = [f"{self.table_dir}/{v}" for v in V.committed_versions(self.spark, self.table_dir)]
         if not versions:
             return []
-        rows = self.spark.read.option("basePath", self.table_dir).parquet(*versions).select("userId", F.input_file_name().alias("file"))
+        rows = self.spark.read.option("basePath", self.table_dir).parquet(*versions).select("userId", F.input_file_name().alias("file")).distinct()
         files = rows.join(users, "userId", "left_semi").select(F.regexp_extract("file", r"(v=[^/]+/[^/]+)/[^/]+$", 1).alias("part")).distinct()
         return sorted(r["part"] for r in files.collect())
 
@@ -53,7 +63,7 @@ class ErasableTable:
         stale = [p for p in holding if newest.get(p.split("/", 1)[1]) == p.split("/", 1)[0]]
         if stale:
             rows = V.read_partitions(self.spark, self.table_dir, stale)
-            self._made.add(V.write_version(rows.join(users, "userId", "left_anti"), self.table_dir, [self.partition_col]))
+            self._made.add(V.write_version(without_users(rows, users), self.table_dir, [self.partition_col]))
         left = []
         for part in holding:
             version = f"{self.table_dir}/{part.split('/', 1)[0]}"

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dwell.operators import sessions as S
-from dwell.plans.erasure import ErasableTable, publish_and_erase
+from dwell.plans.erasure import ErasableTable, publish_and_erase, without_users
 from dwell.sources.events import read_shop_events
 from helpers import rows_of_spark
 
@@ -50,3 +50,11 @@ def test_publishing_refuses_to_end_while_older_runs_hold_the_user(spark, data_ro
     publish_and_erase(events, events.where("false"), str(tmp_path))
     with pytest.raises(RuntimeError, match="earlier runs"):
         publish_and_erase(events, events.select("userId").distinct(), str(tmp_path))
+
+
+def test_rows_of_a_heavy_account_are_dealt_out(spark):
+    """Made-up rows: one account that stays has nearly all of them."""
+    rows = spark.range(5000).selectExpr("if(id < 4990, 'heavy', 'gone') AS userId", "id")
+    left = without_users(rows, spark.createDataFrame([("gone",)], "userId string"))
+    assert left.count() == 4990 and left.columns == ["userId", "id"]
+    assert "part" in left._jdf.queryExecution().executedPlan().toString()
