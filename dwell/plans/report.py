@@ -38,15 +38,13 @@ def build_report(events: DataFrame, gap_seconds: int = S.SESSION_GAP_SECONDS,
                  low: float = LOW_MINUTES, high: float = HIGH_MINUTES,
                  top: int = P.DEFAULT_TOP) -> ReportOutputs:
     """Lazy outputs of the analysis over one events DataFrame."""
-    bounds = S.session_bounds_by_second(S.second_timeline(events, gap_seconds))
-    return outputs_from(events, bounds, low, high, top)
+    return outputs_from(events, S.session_durations(events, gap_seconds), gap_seconds, low, high, top)
 
 
-def outputs_from(events: DataFrame, bounds: DataFrame, low: float = LOW_MINUTES,
-                 high: float = HIGH_MINUTES, top: int = P.DEFAULT_TOP) -> ReportOutputs:
-    """The outputs over events and their per-second session bounds."""
-    sessions = S.sessionize_events(events, bounds=bounds)
-    durations = S.durations_from_bounds(events, bounds)
+def outputs_from(events: DataFrame, durations: DataFrame, gap_seconds: int = S.SESSION_GAP_SECONDS,
+                 low: float = LOW_MINUTES, high: float = HIGH_MINUTES, top: int = P.DEFAULT_TOP) -> ReportOutputs:
+    """The outputs over events and the durations of their sessions."""
+    sessions = S.sessionize_events(events, gap_seconds)
     duration = E.category_session_duration(durations)
     buckets = E.user_bucket_counts(E.user_time_buckets(E.user_time_spent(durations), low, high))
     ranked = P.rank_products(P.product_time_spent(P.product_run_durations(P.product_runs(events))))
@@ -74,20 +72,20 @@ def run_session_report(spark: SparkSession, tables_dir: str, preview_rows: int =
                        **params) -> ReportOutputs:
     """Run the analysis once over the event table and keep the top products.
 
-    The events, and the per-second session bounds that both the sessionized
-    rows and the durations use, are persisted (memory, spilling to disk) while
-    the four outputs are computed, and released at the end. The returned
+    The events, and the session durations that two outputs start from, are
+    persisted (memory, spilling to disk) while the four outputs are computed,
+    and released at the end. The returned
     ``top_products`` is checkpointed first, so it stays valid without the cache.
     """
     gap = params.pop("gap_seconds", S.SESSION_GAP_SECONDS)
     events = read_shop_events(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    bounds = S.session_bounds_by_second(S.second_timeline(events, gap)).persist(StorageLevel.MEMORY_AND_DISK)
+    durations = S.session_durations(events, gap).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        outputs = outputs_from(events, bounds, **params)
+        outputs = outputs_from(events, durations, gap, **params)
         outputs.top_products = outputs.top_products.checkpoint(eager=True)
         preview(outputs, preview_rows)
     finally:
-        bounds.unpersist()
+        durations.unpersist()
         events.unpersist()
     return outputs
 
