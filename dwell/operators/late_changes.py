@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwell.functions.measures import null_safe_join
-from dwell.functions.timecols import epoch_seconds, utc_date
-from dwell.operators.sessions import SESSION_GAP_SECONDS, SESSION_KEYS
+from dwell.functions.spread import deal_out
+from dwell.functions.timecols import utc_date
+from dwell.operators.sessions import SESSION_GAP_SECONDS, SESSION_KEYS, joined_intervals, stretch_intervals
 
 CHANGES = ["created", "extended", "filled", "bridged"]
 
@@ -19,34 +19,28 @@ def late_session_changes(events: DataFrame, since: date, gap_seconds: int = SESS
 
     A session that holds new rows is compared with those that its older rows formed: none
     (created), two or more (bridged), or one, whose first or last time moved (extended) or not
-    (filled). All days are answered at once: the seconds of a user are laid out for each day that
-    brings the user new rows, and one pass over them forms the sessions before and after. So a
-    day costs the timelines of the users it touches, not those of all.
+    (filled). Rows are first reduced to intervals, the sessions of one arrival day's rows within
+    an hour. All intervals together form groups, and whatever a day changes stays inside one group.
+    So all days are answered at once: a group is laid out for each day that brought it new rows.
     """
     arrived = F.when(utc_date("ingestTime") >= F.lit(since), utc_date("ingestTime"))  # null: before all batches
-    timed = events.where(F.col("eventTime").isNotNull())
-    seconds = timed.groupBy(*SESSION_KEYS, epoch_seconds("eventTime").alias("sec"), arrived.alias("arrived")).agg(
-        F.min("eventTime").alias("firstTime"), F.max("eventTime").alias("lastTime"))
-    touched = timed.select(*SESSION_KEYS, arrived.alias("batchDate")).where(F.col("batchDate").isNotNull()).distinct()
-    touched = touched.groupBy(*SESSION_KEYS).agg(F.collect_set("batchDate").alias("days"))
-    old = F.col("arrived").isNull() | (F.col("arrived") < F.col("batchDate"))
-    known = (null_safe_join(seconds, touched, SESSION_KEYS).withColumn("batchDate", F.explode("days"))
+    size = events.count()
+    parts = stretch_intervals(events.withColumn("arrived", arrived), gap_seconds, [*SESSION_KEYS, "arrived"], size)
+    group = [*SESSION_KEYS, "groupSec"]
+    groups = joined_intervals(deal_out(parts.drop("events"), size // 2, *SESSION_KEYS), gap_seconds)
+    known = (groups.withColumn("days", F.collect_set("arrived").over(Window.partitionBy(*group)))
+             .withColumn("batchDate", F.explode("days"))
              .where(F.col("arrived").isNull() | (F.col("arrived") <= F.col("batchDate")))
-             .groupBy("batchDate", *SESSION_KEYS, "sec")
-             .agg(F.min("firstTime").alias("firstTime"), F.max("lastTime").alias("lastTime"),
-                  F.min(F.when(old, F.col("firstTime"))).alias("oldFirst"), F.max(F.when(old, F.col("lastTime"))).alias("oldLast"),
-                  F.max(~old).alias("isNew")))
-    order = Window.partitionBy("batchDate", *SESSION_KEYS).orderBy("sec")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    old_sec = F.when(F.col("oldFirst").isNotNull(), F.col("sec"))
-    opens = lambda last: last.isNull() | (F.col("sec") - last >= gap_seconds)
-    start = F.max(F.when(F.col("opens"), F.col("sec"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    sessions = (known.withColumn("opens", opens(F.lag("sec").over(order)))
-                .withColumn("oldOpens", old_sec.isNotNull() & opens(F.max(old_sec).over(before)))
-                .withColumn("startSec", start)
-                .groupBy("batchDate", *SESSION_KEYS, "startSec")
-                .agg(F.max("isNew").alias("isNew"), F.count(F.when(F.col("oldOpens"), 1)).alias("olds"),
-                     ((F.min("firstTime") < F.min("oldFirst")) | (F.max("lastTime") > F.max("oldLast"))).alias("moved"))
+             .withColumn("isNew", F.col("arrived").eqNullSafe(F.col("batchDate"))))
+    order = Window.partitionBy("batchDate", *group).orderBy("startSec", "endSec")
+    before, so_far = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(Window.unboundedPreceding, 0)
+    if_old = lambda c: F.when(~F.col("isNew"), F.col(c))
+    opens = lambda furthest: furthest.isNull() | (F.col("startSec") - furthest >= gap_seconds)
+    sessions = (known.withColumns({"furthest": F.max("endSec").over(before), "oldFurthest": F.max(if_old("endSec")).over(before)})
+                .withColumn("sessionSec", F.max(F.when(opens(F.col("furthest")), F.col("startSec"))).over(so_far))
+                .groupBy("batchDate", *group, "sessionSec")
+                .agg(F.max("isNew").alias("isNew"), F.count(F.when(~F.col("isNew") & opens(F.col("oldFurthest")), 1)).alias("olds"),
+                     ((F.min("firstTime") < F.min(if_old("firstTime"))) | (F.max("lastTime") > F.max(if_old("lastTime")))).alias("moved"))
                 .where("isNew"))
     change = (F.when(F.col("olds") == 0, "created").when(F.col("olds") > 1, "bridged").when(F.col("moved"), "extended").otherwise("filled"))
     untimed = events.where(F.col("eventTime").isNull() & arrived.isNotNull()).select(arrived.alias("batchDate"), F.lit("created").alias("change"))
