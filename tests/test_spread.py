@@ -39,6 +39,20 @@ def test_more_rows_take_more_tasks(visits, monkeypatch, step):
         conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.mark.parametrize("step", [P.product_runs, S.sessionize_events, S.stretch_intervals])
+def test_partitions_are_not_joined_up_into_overfull_tasks(visits, monkeypatch, step):
+    conf = visits.sparkSession.conf
+    usual = conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    conf.set("spark.sql.shuffle.partitions", "50")  # more than the rows need, so none would be added
+    try:
+        assert step(visits).rdd.getNumPartitions() >= 50
+    finally:
+        conf.set("spark.sql.shuffle.partitions", usual)
+        conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_sessions_run_on_over_hours(visits):
     found = S.sessionize_events(visits.where("category = 'toys' and userId = 'U1' and eventTime is not null"))
     bounds = {(r.sessionStartTime, r.sessionEndTime) for r in found.collect()}
