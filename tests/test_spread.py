@@ -53,6 +53,16 @@ def test_partitions_are_not_joined_up_into_overfull_tasks(visits, monkeypatch, s
         conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_session_durations_take_more_tasks_for_more_rows(visits, monkeypatch):
+    conf = visits.sparkSession.conf
+    columns = ["category", "userId", "sessionId", "sessionDurationSec"]
+    want = rows_of_spark(S.session_table(visits), columns)
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    many = S.session_durations(visits)
+    assert many.rdd.getNumPartitions() > 2 * int(conf.get("spark.sql.shuffle.partitions"))
+    assert rows_of_spark(many, columns) == want
+
+
 def test_sessions_run_on_over_hours(visits):
     found = S.sessionize_events(visits.where("category = 'toys' and userId = 'U1' and eventTime is not null"))
     bounds = {(r.sessionStartTime, r.sessionEndTime) for r in found.collect()}
