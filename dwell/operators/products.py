@@ -54,6 +54,7 @@ def _differs(a: Column, b: Column) -> Column:
 # which keeps it one-to-one; rows without time are a stretch of their own before all others.
 NO_SECOND = -(2 ** 63)
 STRETCH_SECONDS = 3600
+STRETCH = ("__uk", "__at")  # the columns by which rows are dealt out
 
 
 def user_key() -> Column:
@@ -67,7 +68,8 @@ def _user_of(key: str) -> Column:
     return F.when(F.col(key).startswith("V"), F.expr(f"substring({key}, 2)"))
 
 
-def run_rows(events: DataFrame, tie_break: tuple[str, ...] = ("product",), size: int | None = None) -> DataFrame:
+def run_rows(events: DataFrame, tie_break: tuple[str, ...] = ("product",), size: int | None = None,
+             keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows with their run data, for the run-based reports.
 
     Adds ``sessionStart``, ``sessionEnd``, ``prevProduct`` (product of the
@@ -77,6 +79,7 @@ def run_rows(events: DataFrame, tie_break: tuple[str, ...] = ("product",), size:
     ``tie_break`` orders events with equal ``eventTime`` within a user. Rows of equal time
     and product belong to the same run in any order, so further columns need no sorting.
     ``size`` is the number of rows, or a bound of it, where counting them would cost a join.
+    ``keep`` names further columns of this step to return, such as those of ``STRETCH``.
     """
     size = events.count() if size is None else size
     in_order = Window.partitionBy("__uk", "__at").orderBy(*[F.col(c).asc_nulls_first() for c in _order(tie_break)])
@@ -138,31 +141,50 @@ def run_rows(events: DataFrame, tie_break: tuple[str, ...] = ("product",), size:
         F.when(first_row, F.col("prevLast")).otherwise(F.col("__prev")).alias("prevProduct"),
         (F.col("__inner") | (first_row & F.col("startsFirst"))).alias("isStart"),
         (F.col("runsBefore") + F.col("startsFirst").cast("int") + F.col("__starts")).alias("run"),
+        *keep,
     )
 
 
-def product_runs(events: DataFrame, tie_break: tuple[str, ...] = ("product",), size: int | None = None) -> DataFrame:
+def product_runs(events: DataFrame, tie_break: tuple[str, ...] = ("product",), size: int | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Every input row plus ``sessionStart`` and ``sessionEnd`` (bigint epoch seconds).
 
     ``tie_break`` orders events with equal ``eventTime`` within a user. Rows of equal time
     and product have the same bounds in any order, so further columns need no sorting.
-    ``size`` is as in ``run_rows``.
+    ``size`` and ``keep`` are as in ``run_rows``.
     """
-    return run_rows(events, tie_break, size).select(
-        *events.columns, "sessionStart", "sessionEnd")
+    return run_rows(events, tie_break, size, keep).select(
+        *events.columns, "sessionStart", "sessionEnd", *keep)
 
 
-def product_run_durations(runs: DataFrame, count_repeats: bool = False) -> DataFrame:
+def distinct_values(runs: DataFrame, columns: list, size: int | None = None) -> DataFrame:
+    """The different values of ``columns`` among the rows of ``runs``.
+
+    With ``size``, the number of rows, ``runs`` must have kept ``STRETCH``. Repeats within a
+    stretch then go before anything is moved, and the rest takes more tasks the more rows there are.
+    """
+    if size is None:
+        return runs.select(*columns).distinct()
+    values = runs.select(*STRETCH, *columns).distinct().drop(*STRETCH)
+    return deal_out(values, size // 2, *values.columns).distinct()
+
+
+def product_run_durations(runs: DataFrame, count_repeats: bool = False, size: int | None = None) -> DataFrame:
     """Distinct run lengths per (category, product, userId).
 
     By default two runs of one user on one product with equal length count once
     (the combination is distinct on the length only). ``count_repeats=True``
     keeps ``sessionStart`` in the key, so every run start counts.
+    ``size`` is as in ``distinct_values``.
     """
     dur = (F.col("sessionEnd") - F.col("sessionStart")).alias("sessionDurationSec")
-    if count_repeats:
-        return runs.select("category", "product", "userId", "sessionStart", dur).distinct()
-    return runs.select("category", "product", "userId", dur).distinct()
+    return distinct_values(runs, ["category", "product", "userId", *["sessionStart"] * count_repeats, dur], size)
+
+
+def durations_of(events: DataFrame, count_repeats: bool = False) -> DataFrame:
+    """``product_run_durations`` of the runs of ``events``, which are counted once for both steps."""
+    size = events.count()
+    return product_run_durations(product_runs(events, size=size, keep=STRETCH), count_repeats, size)
 
 
 def product_time_spent(durations: DataFrame) -> DataFrame:

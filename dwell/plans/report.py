@@ -47,7 +47,7 @@ def outputs_from(events: DataFrame, durations: DataFrame, gap_seconds: int = S.S
     sessions = S.sessionize_events(events, gap_seconds)
     duration = E.category_session_duration(durations)
     buckets = E.user_bucket_counts(E.user_time_buckets(E.user_time_spent(durations), low, high))
-    ranked = P.rank_products(P.product_time_spent(P.product_run_durations(P.product_runs(events))))
+    ranked = P.rank_products(P.product_time_spent(P.durations_of(events)))
     return ReportOutputs(sessions, duration, buckets, P.top_products(ranked, top))
 
 

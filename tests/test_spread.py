@@ -8,6 +8,7 @@ from dwell.functions import spread
 from dwell.operators import products as P
 from dwell.operators import sessions as S
 from dwell.operators.late_changes import late_session_changes
+from dwell.plans import core
 from dwell.sources.events import LANDED_SCHEMA
 from tests.helpers import rows_of_spark
 
@@ -76,3 +77,17 @@ def test_late_rows_are_compared_within_their_group(spark):
     rows = [event(0, first), event(4, second), event(8, first), *[event(60 + 4 * i, first) for i in range(30)], event(70, second), event(400, second)]
     got = {tuple(r) for r in late_session_changes(spark.createDataFrame(rows, LANDED_SCHEMA), date(2024, 3, 21)).collect()}
     assert got == {(date(2024, 3, 21), 1, 0, 1, 1)}
+
+
+@pytest.mark.parametrize("job, column", [
+    (core.top_products, "sessionDurationSec"),
+])
+def test_run_lengths_take_more_tasks_for_more_rows(visits, monkeypatch, tmp_path, job, column):
+    """The different run lengths are found in tasks of their own number, with the same result."""
+    visits.write.parquet(f"{tmp_path}/shop_events.parquet")
+    want = rows_of_spark(job(visits.sparkSession, str(tmp_path)))
+    dealt = []
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(P, "deal_out", lambda rows, number, *keys: dealt.extend(keys) or spread.deal_out(rows, number, *keys))
+    assert rows_of_spark(job(visits.sparkSession, str(tmp_path))) == want
+    assert column in dealt
