@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwell.functions.measures import null_safe_join, rank_desc
 from dwell.functions.timecols import utc_date_of_seconds
-from dwell.operators.products import DEFAULT_TOP, rank_products
+from dwell.operators.products import DEFAULT_TOP, distinct_values, rank_products
 from dwell.operators.sessions import SESSION_KEYS, second_timeline
 
 NEXT_TOP = 3
@@ -78,12 +78,14 @@ def time_by_brand(totals: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.when(F.col("__hit").isNull(), 1)).alias("unmatched"))
 
 
-def daily_top_products(runs: DataFrame, top: int = DEFAULT_TOP) -> DataFrame:
-    """Top products per (run date, category) by distinct run lengths that start that day."""
+def daily_top_products(runs: DataFrame, top: int = DEFAULT_TOP, size: int | None = None) -> DataFrame:
+    """Top products per (run date, category) by distinct run lengths that start that day.
+
+    ``size`` is as in ``products.distinct_values``.
+    """
     dur = (F.col("sessionEnd") - F.col("sessionStart")).alias("d")
-    distinct = (runs.where(F.col("sessionStart").isNotNull())
-                .select(utc_date_of_seconds("sessionStart").alias("runDate"),
-                        "category", "product", "userId", dur).distinct())
+    distinct = distinct_values(runs.where(F.col("sessionStart").isNotNull()),
+                               [utc_date_of_seconds("sessionStart").alias("runDate"), "category", "product", "userId", dur], size)
     totals = distinct.groupBy("runDate", "category", "product").agg(F.sum("d").alias("totalTimeSpent"))
     return (rank_products(totals, ["runDate", "category"]).where(F.col("rank") <= top)
             .select("runDate", "category", "product", "totalTimeSpent", "rank"))

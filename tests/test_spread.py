@@ -8,7 +8,7 @@ from dwell.functions import spread
 from dwell.operators import products as P
 from dwell.operators import sessions as S
 from dwell.operators.late_changes import late_session_changes
-from dwell.plans import core
+from dwell.plans import core, reports
 from dwell.sources.events import LANDED_SCHEMA
 from tests.helpers import rows_of_spark
 
@@ -81,6 +81,7 @@ def test_late_rows_are_compared_within_their_group(spark):
 
 @pytest.mark.parametrize("job, column", [
     (core.top_products, "sessionDurationSec"),
+    (reports.top_products_per_day, "runDate"),
 ])
 def test_run_lengths_take_more_tasks_for_more_rows(visits, monkeypatch, tmp_path, job, column):
     """The different run lengths are found in tasks of their own number, with the same result."""
