@@ -37,12 +37,14 @@ def duration_percentiles(sessions: DataFrame) -> DataFrame:
 def product_dwell_percentiles(runs: DataFrame) -> DataFrame:
     """Exact p50, p90, p99 of how long users stay on each product, per category; every run counts.
 
-    Expects one row per run, as ``product_run_durations`` gives with ``count_repeats``. Memory per
-    product is one counter for each different length.
+    Expects one row per run, as ``product_run_durations`` gives with ``count_repeats``. Runs are counted
+    per length first, so memory per product is one counter for each different length.
     """
-    p = F.percentile("sessionDurationSec", F.array(*[F.lit(x) for x in PERCENTILES]))
-    return (runs.where(F.col("sessionDurationSec").isNotNull()).groupBy("category", "product")
-            .agg(F.count(F.lit(1)).alias("runs"), p.alias("__p"))
+    counts = (runs.where(F.col("sessionDurationSec").isNotNull())
+              .groupBy("category", "product", "sessionDurationSec").agg(F.count(F.lit(1)).alias("__n")))
+    p = F.percentile("sessionDurationSec", F.array(*[F.lit(x) for x in PERCENTILES]), F.col("__n"))
+    return (counts.groupBy("category", "product")
+            .agg(F.sum("__n").alias("runs"), p.alias("__p"))
             .select("category", "product", "runs", *[F.col("__p")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
