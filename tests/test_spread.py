@@ -85,6 +85,7 @@ def test_late_rows_are_compared_within_their_group(spark):
     (core.top_products_repeats, "sessionStart"),
     (reports.product_dwell_percentiles, "sessionStart"),
     (core.product_run_durations, "sessionDurationSec"),
+    (core.product_run_durations_repeats, "sessionStart"),
 ])
 def test_run_lengths_take_more_tasks_for_more_rows(visits, monkeypatch, tmp_path, job, column):
     """The different run lengths are found in tasks of their own number, with the same result."""
